@@ -33,21 +33,21 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str],
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.select("*", F.row_number().over(within).alias("_lpos"),
                           *[F.sum(c).over(upto).alias(f"_lcum_{c}") for c in sums])
-    parts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
+    parts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n__pos"),
                                         *[F.sum(c).alias(f"_s_{c}") for c in sums])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding,
                                                      Window.unboundedFollowing)
     offsets = parts.select(
         "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_n__pos").over(before), F.lit(0)).alias("_off__pos"),
         *[F.sum(f"_s_{c}").over(before).alias(f"_off_{c}") for c in sums],
         *[F.sum(f"_s_{c}").over(everything).alias(f"all_{c}") for c in sums],
     )
     joined = local.join(F.broadcast(offsets), "_part")
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_off_n") + F.col("_lpos")).cast("int").alias(position),
+        (F.col("_off__pos") + F.col("_lpos")).cast("int").alias(position),
         *[(F.coalesce(F.col(f"_off_{c}"), F.lit(0)) + F.col(f"_lcum_{c}")).alias(f"cum_{c}")
           for c in sums],
         *[F.col(f"all_{c}") for c in sums],
