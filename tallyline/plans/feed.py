@@ -130,3 +130,26 @@ def fill_record_array_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosted records with nested fields lifted to columns."""
     return flatten_structs(read_table(spark, data_dir, "agency_records"))
+
+
+def export_records(records: DataFrame, base: str, run_date, run_time) -> DataFrame:
+    """Write the hosted records, lists made safe, as gzipped JSON lines; return them read back."""
+    from ..sources.sinks import write_jsonl_extract
+
+    safe = safe_lists(records)
+    path = write_jsonl_extract(safe, base, "agency_records", run_date, run_time)
+    schema = records.schema.add("dt", "string").add("ts", "string")
+    back = records.sparkSession.read.schema(schema).json(path)
+    this_run = (F.col("dt") == run_date.isoformat()) & (F.col("ts") == run_time.strftime("%H:%M:%S"))
+    return back.where(this_run).select(*records.columns)
+
+
+def export_records_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the hosted agency records as gzipped JSON lines and read them back."""
+    import datetime as dt
+
+    from ..session import run_dir
+
+    base = f"{run_dir(spark, 'records-extract')}/hosted"
+    return export_records(read_table(spark, data_dir, "agency_records"), base,
+                          dt.date(2024, 6, 1), dt.time(12, 0, 0))
