@@ -98,12 +98,17 @@ def pair_periods(long: DataFrame, keys: Sequence[str], this_year: int, last_year
     finite) and ``unbounded``.  Per (keys, metric) present this period, the
     smallest finite value and whether any value is unbounded, for both periods.
     Entities of a ``gate`` group (an agency) present in only one period are left
-    out.  The pairing is one conditional aggregation; the gate is a window over
-    the aggregated rows, whose per-agency size is the number of modes and metrics.
+    out.  The gate is a window over the gate column and the pairing one
+    conditional aggregation; when ``long`` is already partitioned by the gate
+    column neither shuffles again.
     """
     year = F.col("fiscal_year")
     cur, prev = year == F.lit(this_year), year == F.lit(last_year)
-    g = long.where(cur | prev).groupBy(*keys, "metric").agg(
+    per_gate = Window.partitionBy(gate)
+    gated = (long.where(cur | prev)
+             .withColumn("_gate", F.max(cur).over(per_gate) & F.max(prev).over(per_gate))
+             .where(F.col("_gate")))
+    g = gated.groupBy(*keys, "metric").agg(
         F.min(F.when(cur, F.col("value"))).alias("cur_value"),
         F.max(cur & F.col("unbounded")).alias("cur_unbounded"),
         F.max(cur).alias("cur_present"),
@@ -111,11 +116,7 @@ def pair_periods(long: DataFrame, keys: Sequence[str], this_year: int, last_year
         F.max(prev & F.col("unbounded")).alias("prev_unbounded"),
         F.max(prev).alias("prev_present"),
     )
-    per_gate = Window.partitionBy(gate)
-    g = (g.withColumn("_gate_cur", F.max("cur_present").over(per_gate))
-          .withColumn("_gate_prev", F.max("prev_present").over(per_gate)))
-    return g.where(F.col("cur_present") & F.col("_gate_cur") & F.col("_gate_prev")).drop(
-        "_gate_cur", "_gate_prev")
+    return g.where(F.col("cur_present"))
 
 
 def _state(value: Column, unbounded: Column, present: Column | None) -> tuple[Column, Column]:

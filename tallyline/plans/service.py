@@ -45,28 +45,38 @@ def service_panel(service: DataFrame, expenses: DataFrame, finance: DataFrame, r
 
     This year joins on the DBA too (null matches null, so a DBA that differs
     between sheets drops the row); last year joins without it and takes the
-    first non-null DBA of the three sheets.  All joins are inner, so rows
-    without a partner drop and several partners multiply rows.
+    first non-null DBA of the three sheets.  Both years go through the same
+    two joins, the DBA condition applying to this year's rows only.  All joins
+    are inner, so rows without a partner drop and several partners multiply rows.
     """
     years = F.col("fiscal_year").isin(this_year, last_year)
     svc = roster_semi_join(latest_revision(service.where(years)), roster)
     exp = latest_revision(expenses.where(years)).select(
-        "org", "dba", "fiscal_year", "mode", "kind", "mode_expenses")
+        F.col("org").alias("e_org"), F.col("dba").alias("e_dba"), F.col("fiscal_year").alias("e_year"),
+        F.col("mode").alias("e_mode"), "kind", "mode_expenses")
     fin = latest_revision(finance.where(years)).select(
-        "org", "dba", "fiscal_year", "kind", "fare_revenues")
-
-    cur_year = F.col("fiscal_year") == this_year
-    cur = keyed_join(svc.where(cur_year), exp.where(cur_year), ["org", "dba", "fiscal_year", "mode"],
-                     null_safe=["dba"])
-    cur = keyed_join(cur, fin.where(cur_year), ["org", "dba", "fiscal_year", "kind"], null_safe=["dba"])
-
-    prev_year = F.col("fiscal_year") == last_year
-    prev = svc.where(prev_year).join(
-        exp.where(prev_year).withColumnRenamed("dba", "_exp_dba"), ["org", "fiscal_year", "mode"])
-    prev = prev.join(fin.where(prev_year).withColumnRenamed("dba", "_fin_dba"),
-                     ["org", "fiscal_year", "kind"])
-    prev = prev.withColumn("dba", F.coalesce("dba", "_exp_dba", "_fin_dba"))
-    return cur.select(*PANEL_COLUMNS).unionByName(prev.select(*PANEL_COLUMNS))
+        F.col("org").alias("f_org"), F.col("dba").alias("f_dba"), F.col("fiscal_year").alias("f_year"),
+        F.col("kind").alias("f_kind"), "fare_revenues")
+
+    last = F.col("fiscal_year") == last_year
+    with_exp = svc.join(exp, (F.col("org") == F.col("e_org")) & (F.col("fiscal_year") == F.col("e_year"))
+                        & (F.col("mode") == F.col("e_mode"))
+                        & (last | F.col("dba").eqNullSafe(F.col("e_dba"))))
+    joined = with_exp.join(fin, (F.col("org") == F.col("f_org")) & (F.col("fiscal_year") == F.col("f_year"))
+                           & (F.col("kind") == F.col("f_kind"))
+                           & (last | F.col("dba").eqNullSafe(F.col("f_dba"))))
+    dba = F.when(last, F.coalesce("dba", "e_dba", "f_dba")).otherwise(F.col("dba"))
+    return joined.select(*[dba.alias("dba") if c == "dba" else F.col(c) for c in PANEL_COLUMNS])
+
+
+def by_agency(panel: DataFrame) -> DataFrame:
+    """The panel hash-partitioned by agency, shared by every check that reads it.
+
+    A panel holds a handful of rows per agency (modes by kinds), so the
+    missing-data aggregate, the ratio windows and the pairing of years all
+    reuse this one partitioning instead of shuffling again.
+    """
+    return panel.repartition("org")
 
 
 def operating_rows(panel: DataFrame) -> DataFrame:
@@ -156,7 +166,7 @@ def validate_service_frames(service: DataFrame, expenses: DataFrame, finance: Da
                             roster: DataFrame, this_year: int = THIS_YEAR,
                             last_year: int = LAST_YEAR) -> DataFrame:
     """All service findings with a ``check`` column naming the check that produced each row."""
-    panel = service_panel(service, expenses, finance, roster, this_year, last_year)
+    panel = by_agency(service_panel(service, expenses, finance, roster, this_year, last_year))
     missing = missing_service(panel).select(F.lit("check_missing_service").alias("check"), "*")
     return missing.unionByName(period_checks(panel, SERVICE_RULES, this_year, last_year))
 
@@ -179,7 +189,7 @@ def build_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    panel = service_panel(*_inputs(spark, data_dir))
+    panel = by_agency(service_panel(*_inputs(spark, data_dir)))
     return as_findings(period_checks(panel, [RULES_BY_NAME[name]]))
 
 
