@@ -90,3 +90,19 @@ SELECT agency, city, state, organization_type, reporter_type, report_year AS yea
   over_300_vehicles, heavy_maintenance_facilities, total_facilities
 FROM facilities WHERE len({_LABELS}) = 1
 """
+
+PREPARED_COLUMNS = ["agency", "city", "state", "organization_type", "reporter_type", "year", "mode", "tos",
+                    "ownerships", "under_200_vehicles", "vehicles_200_to_300", "over_300_vehicles",
+                    "heavy_maintenance_facilities", "total_facilities"]
+_COUNTS = ["under_200_vehicles", "vehicles_200_to_300", "over_300_vehicles", "heavy_maintenance_facilities",
+           "total_facilities"]
+
+VALIDATE_A10_CONTRACT_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT '{c}' AS column_name, 'not_null' AS "check", CAST(NULL AS VARCHAR) AS failure_case,
+  agency, year, mode, tos FROM ({PREPARE_FACILITIES_SQL}) WHERE {c} IS NULL""" for c in PREPARED_COLUMNS]
+    + [f"""SELECT 'state', 'equals', state, agency, year, mode, tos FROM ({PREPARE_FACILITIES_SQL})
+  WHERE state IS NOT NULL AND state <> 'CA'""",
+       f"""SELECT 'year', 'in_range', CAST(year AS VARCHAR), agency, year, mode, tos FROM ({PREPARE_FACILITIES_SQL})
+  WHERE year IS NOT NULL AND NOT (year BETWEEN 2022 AND 2023)"""]
+    + [f"""SELECT '{c}', 'min_value', CAST({c} AS VARCHAR), agency, year, mode, tos FROM ({PREPARE_FACILITIES_SQL})
+  WHERE {c} IS NOT NULL AND {c} < 0""" for c in _COUNTS])
