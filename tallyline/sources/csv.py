@@ -18,7 +18,8 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, index_column:
     """
     fields = ([T.StructField("_index", T.StringType())] if index_column else []) + list(schema.fields)
     df = (spark.read.schema(T.StructType(fields)).option("header", True).option("encoding", "UTF-8")
-          .option("multiLine", True).option("escape", '"').csv(path))
+          .option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.drop("_index") if index_column else df
 
 
@@ -32,4 +33,5 @@ def write_indexed_csv(df: DataFrame, path: str) -> None:
 
     indexed = df.select(F.monotonically_increasing_id().alias("﻿"), *df.columns)
     (indexed.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))

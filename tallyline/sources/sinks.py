@@ -45,13 +45,15 @@ def read_history(spark: SparkSession, history: str, columns: Sequence[str]) -> D
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; fields with commas, quotes or line breaks are quoted, nulls left empty."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` with a declared schema."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("nullValue", "").csv(path))
+            .option("multiLine", True).option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_findings_report(findings: DataFrame, root: str, run_date: dt.date,
