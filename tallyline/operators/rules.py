@@ -53,7 +53,9 @@ class PeriodRule:
 
     ``test`` is ``ratio`` (relative change of a possibly undefined ratio) or
     ``level`` (a switch to or from zero, then the ratio branches if a threshold
-    is given).  ``report_change`` controls whether ``pct_change`` is filled.
+    is given), or ``missing`` (a blank in a required value in either period,
+    read from a ``blank`` flag).  ``report_change`` controls whether
+    ``pct_change`` is filled.
     """
 
     name: str
@@ -66,6 +68,8 @@ class PeriodRule:
     def reasons(self) -> list[str | None]:
         """The reason codes this rule can produce; None is a pass."""
         codes: list[str | None] = [None]
+        if self.test == "missing":
+            return [None, "missing_data"]
         if self.test == "level":
             codes.append("zero_flip")
         if self.test == "ratio":
@@ -77,6 +81,9 @@ class PeriodRule:
     def describe(self, reason: str | None) -> str:
         """Message text for a branch, in plain words."""
         label = self.metric.replace("_", " ")
+        if self.test == "missing":
+            return ("service data has a blank in revenue miles, hours, trips or peak vehicles"
+                    if reason == "missing_data" else "service data is complete")
         if reason is None:
             return f"{label} is consistent with last year"
         if reason == "undefined_ratio":
@@ -119,6 +126,23 @@ def pair_periods(long: DataFrame, keys: Sequence[str], this_year: int, last_year
     return g.where(F.col("cur_present"))
 
 
+RULE_SCHEMA = ("metric string, check string, test string, threshold double, check_id string, "
+               "report_change boolean")
+TEXT_SCHEMA = "t_metric string, t_reason string, description string"
+
+
+def rule_tables(spark: SparkSession, rules: Sequence[PeriodRule]) -> tuple[DataFrame, DataFrame]:
+    """The rules and their message texts as two small tables (one row per rule, per rule branch)."""
+    by_metric = {r.metric: r for r in rules}
+    if len(by_metric) != len(rules):
+        raise ValueError("one rule per metric")
+    params = spark.createDataFrame(
+        [(r.metric, r.name, r.test, r.threshold, r.check_id, r.report_change) for r in rules], RULE_SCHEMA)
+    texts = spark.createDataFrame(
+        [(r.metric, code, r.describe(code)) for r in rules for code in r.reasons()], TEXT_SCHEMA)
+    return params, texts
+
+
 def _state(value: Column, unbounded: Column, present: Column | None) -> tuple[Column, Column]:
     """(finite value rounded to cents or null, state) where state is finite/unbounded/undefined."""
     finite = round_half_even(value, 2)
@@ -139,55 +163,41 @@ def period_findings(paired: DataFrame, rules: Sequence[PeriodRule], keys: Sequen
     an unbounded prior passes; a zero prior fails when ``|cur| >= t``
     (from_zero); otherwise ``|(prev - cur) / prev| >= t`` fails (pct_change).
     Level test: exactly one side rounding to a whole 0 fails (zero_flip); with
-    no threshold the rest pass, else the ratio branches follow.
+    no threshold the rest pass, else the ratio branches follow.  Missing test:
+    fails on a blank.  Rule parameters and texts are joined from two broadcast
+    tables whose size is the number of rules.
     """
-    by_metric = {r.metric: r for r in rules}
-    if len(by_metric) != len(rules):
-        raise ValueError("one rule per metric")
+    params, texts = rule_tables(paired.sparkSession, rules)
+    has_blank = "blank" in paired.columns
     cur, cur_state = _state(F.col("cur_value"), F.col("cur_unbounded"), None)
     prev, prev_state = _state(F.col("prev_value"), F.col("prev_unbounded"), F.col("prev_present"))
-    cur_fin, prev_fin = cur_state == "finite", prev_state == "finite"
+    step = paired.join(F.broadcast(params), "metric").select(
+        *keys, "metric", "check", "test", "threshold", "check_id", "report_change",
+        (F.col("blank") if has_blank else F.lit(False)).alias("blank"),
+        cur.alias("cur"), cur_state.alias("cur_state"), prev.alias("prev"), prev_state.alias("prev_state"))
+
+    c, p, t = F.col("cur"), F.col("prev"), F.col("threshold")
+    cur_fin, prev_fin = F.col("cur_state") == "finite", F.col("prev_state") == "finite"
     both_fin = cur_fin & prev_fin
-    change = relative_change(cur, prev)
-
-    def rule_expr(pick):
-        expr = None
-        for r in rules:
-            v = pick(r)
-            expr = (F.when(F.col("metric") == r.metric, v) if expr is None
-                    else expr.when(F.col("metric") == r.metric, v))
-        return expr
-
-    threshold = rule_expr(lambda r: literal_or_null(r.threshold, "double"))
-    is_level = rule_expr(lambda r: F.lit(r.test == "level"))
-    ratio_branches = (
-        F.when(cur_state.eqNullSafe("unbounded") & prev_fin, F.lit("undefined_ratio"))
-        .when((cur_state == "undefined") | (prev_state != "finite"), F.lit(None).cast("string"))
-        .when(threshold.isNull(), F.lit(None).cast("string"))
-        .when((prev == 0) & (F.abs(cur) >= threshold), F.lit("from_zero"))
-        .when((prev != 0) & (change >= threshold), F.lit("pct_change"))
-    )
-    zero_flip = both_fin & exactly_one(F.rint(cur) == 0, F.rint(prev) == 0)
-    reason = F.when(is_level & zero_flip, F.lit("zero_flip")).otherwise(ratio_branches)
-    status = F.when(reason.isNull(), F.lit("pass")).otherwise(F.lit("fail"))
-
-    description = None
-    for r in rules:
-        for code in r.reasons():
-            cond = (F.col("metric") == r.metric) & (
-                F.col("reason").isNull() if code is None else F.col("reason") == code)
-            text = F.lit(r.describe(code))
-            description = F.when(cond, text) if description is None else description.when(cond, text)
-
-    reports_change = rule_expr(lambda r: F.lit(r.report_change))
-    pct = F.when(reports_change & both_fin & (prev != 0), round_half_even(change * 100, 1))
-    out = paired.select(
-        *keys, "metric",
-        rule_expr(lambda r: F.lit(r.name)).alias("check"),
-        rule_expr(lambda r: literal_or_null(r.check_id)).alias("check_id"),
-        status.alias("status"), reason.alias("reason"),
-        F.when(cur_fin, cur).alias("value"),
-        F.when(prev_fin, prev).alias("compared_to"),
-        pct.alias("pct_change"),
+    change = relative_change(c, p)
+    missing = F.col("test") == "missing"
+    zero_flip = (F.col("test") == "level") & both_fin & exactly_one(F.rint(c) == 0, F.rint(p) == 0)
+    reason = (
+        F.when(missing, F.when(F.col("blank"), F.lit("missing_data")))
+        .when(zero_flip, F.lit("zero_flip"))
+        .when((F.col("cur_state") == "unbounded") & prev_fin, F.lit("undefined_ratio"))
+        .when((F.col("cur_state") == "undefined") | ~prev_fin | t.isNull(), F.lit(None).cast("string"))
+        .when((p == 0) & (F.abs(c) >= t), F.lit("from_zero"))
+        .when((p != 0) & (change >= t), F.lit("pct_change"))
     )
-    return out.withColumn("description", description)
+    pct = F.when(F.col("report_change") & both_fin & (p != 0) & ~missing, round_half_even(change * 100, 1))
+    decided = step.select(
+        *keys, "metric", "check", "check_id", reason.alias("reason"),
+        F.when(cur_fin & ~missing, c).alias("value"), F.when(prev_fin & ~missing, p).alias("compared_to"),
+        pct.alias("pct_change"))
+    described = decided.join(F.broadcast(texts), (F.col("metric") == F.col("t_metric"))
+                             & F.col("reason").eqNullSafe(F.col("t_reason")), "left")
+    return described.select(
+        *keys, "metric", "check", "check_id",
+        F.when(F.col("reason").isNull(), F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+        "reason", "value", "compared_to", "pct_change", "description")

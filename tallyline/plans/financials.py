@@ -37,7 +37,18 @@ def funding_sums(finance: DataFrame) -> DataFrame:
     """Per (org, fiscal_year): the sum of the distinct non-null amounts of each funding variable."""
     latest = latest_revision(finance)
     return latest.groupBy("org", "fiscal_year").agg(
-        *[F.coalesce(F.sum_distinct(v), F.lit(0.0)).alias(v) for v in FUNDING_VARIABLES])
+        *[F.coalesce(_distinct_sum(F.col(v)), F.lit(0.0)).alias(v) for v in FUNDING_VARIABLES])
+
+
+def _distinct_sum(values: Column) -> Column:
+    """Sum of the distinct non-null values of a group.
+
+    After the latest revision an agency-year holds a row or two per kind, so
+    the set is tiny; summing it avoids the row expansion Spark plans for
+    several ``sum(DISTINCT ...)`` aggregates at once.
+    """
+    return F.aggregate(F.collect_set(values), F.lit(None).cast("double"),
+                       lambda acc, x: F.coalesce(acc, F.lit(0.0)) + x)
 
 
 def agency_finance(fin: DataFrame, this_year: int, last_year: int) -> DataFrame:
@@ -48,87 +59,84 @@ def agency_finance(fin: DataFrame, this_year: int, last_year: int) -> DataFrame:
     funding = sum((F.col(c) for c in CAPITAL_FUNDING[1:]), F.col(CAPITAL_FUNDING[0]))
     aggs: list[Column] = [F.max(cur).alias("has_cur"), F.max(prev).alias("has_prev")]
     for v in FUNDING_VARIABLES:
-        aggs.append(F.sum_distinct(F.when(cur, F.col(v))).alias(f"cur_{v}"))
-        aggs.append(F.sum_distinct(F.when(prev, F.col(v))).alias(f"prev_{v}"))
+        aggs.append(round_half_even(_distinct_sum(F.when(cur, F.col(v)))).alias(f"cur_{v}"))
+        aggs.append(round_half_even(_distinct_sum(F.when(prev, F.col(v)))).alias(f"prev_{v}"))
     aggs.append(F.min(F.when(operating, F.struct(F.col("revenues_expended").alias("a"),
                                                   F.col("total_expenses").alias("b")))).alias("op"))
     aggs.append(F.min(F.when(capital, F.struct(F.col("total_expenses").alias("a"),
                                                 funding.alias("b")))).alias("cap"))
-    out = fin.groupBy("org").agg(*aggs)
-    for v in FUNDING_VARIABLES:
-        out = (out.withColumn(f"cur_{v}", round_half_even(F.col(f"cur_{v}")))
-                  .withColumn(f"prev_{v}", round_half_even(F.col(f"prev_{v}"))))
-    return out
+    return fin.groupBy("org").agg(*aggs)
 
 
-def _finding(org, metric, status, reason, value, compared_to, description, check_id=None):
-    """Findings columns of an agency-level rule (no mode, no percentage)."""
-    return [org.alias("org"), F.lit(None).cast("string").alias("mode"),
-            (F.lit(check_id) if check_id else F.lit(None)).cast("string").alias("check_id"),
-            metric.alias("metric"), status.alias("status"), reason.cast("string").alias("reason"),
-            value.cast("double").alias("value"), compared_to.cast("double").alias("compared_to"),
-            F.lit(None).cast("double").alias("pct_change"), description.alias("description")]
+def _finding(check: str, metric, status, reason, value, compared_to, description, check_id=None,
+             when: Column | None = None) -> Column:
+    """One finding of an agency-level rule as a struct, or null when ``when`` is false."""
+    item = F.struct(
+        F.lit(check).alias("check"), F.col("org").alias("org"), F.lit(None).cast("string").alias("mode"),
+        F.lit(check_id).cast("string").alias("check_id"), F.lit(metric).cast("string").alias("metric"),
+        status.cast("string").alias("status"), reason.cast("string").alias("reason"),
+        value.cast("double").alias("value"), compared_to.cast("double").alias("compared_to"),
+        F.lit(None).cast("double").alias("pct_change"), description.cast("string").alias("description"))
+    return item if when is None else F.when(when, item)
 
 
-def required_funding(agg: DataFrame) -> DataFrame:
+def required_funding(check: str = "check_required_funding") -> list[Column]:
     """RR20F-070: fail when this year's rural formula grants are 0."""
     cur = F.col("cur_rural_grants")
     fail = cur == 0
-    return agg.where("has_cur").select(*_finding(
-        F.col("org"), F.lit("rural_grants"), F.when(fail, "fail").otherwise("pass"),
-        F.when(fail, "no_funds"), cur, F.lit(None),
-        F.when(fail, "no rural formula grant funds reported this year")
-         .otherwise("rural formula grant funds reported"), "RR20F-070"))
-
+    return [_finding(check, "rural_grants", F.when(fail, "fail").otherwise("pass"), F.when(fail, "no_funds"),
+                     cur, F.lit(None),
+                     F.when(fail, "no rural formula grant funds reported this year")
+                      .otherwise("rural formula grant funds reported"), "RR20F-070", F.col("has_cur"))]
 
-def _per_variable(agg: DataFrame, with_prev: bool) -> DataFrame:
-    items = [F.struct(F.lit(v).alias("metric"), F.col(f"cur_{v}").alias("cur"),
-                      F.col(f"prev_{v}").alias("prev")) for v in FUNDING_VARIABLES]
-    rows = agg.where("has_cur and has_prev" if with_prev else "has_cur")
-    return rows.select("org", F.inline(F.array(*items)))
 
-
-def rounded_amount(agg: DataFrame) -> DataFrame:
+def rounded_amount(check: str = "check_rounded_amount") -> list[Column]:
     """Fail when this year's amount is a non-zero multiple of 1000."""
-    rows = _per_variable(agg, with_prev=False)
-    fail = (F.col("cur") != 0) & is_multiple_of(F.col("cur"), 1000)
-    return rows.select(*_finding(
-        F.col("org"), F.col("metric"), F.when(fail, "fail").otherwise("pass"), F.when(fail, "rounded"),
-        F.col("cur"), F.lit(None),
-        F.when(fail, "amount is an exact multiple of 1,000 and may be an estimate")
-         .otherwise("amount is not rounded to thousands")))
+    out = []
+    for v in FUNDING_VARIABLES:
+        cur = F.col(f"cur_{v}")
+        fail = (cur != 0) & is_multiple_of(cur, 1000)
+        out.append(_finding(check, v, F.when(fail, "fail").otherwise("pass"), F.when(fail, "rounded"), cur,
+                            F.lit(None),
+                            F.when(fail, "amount is an exact multiple of 1,000 and may be an estimate")
+                             .otherwise("amount is not rounded to thousands"), None, F.col("has_cur")))
+    return out
 
 
 def _repeated(cur: Column, prev: Column) -> Column:
     return (F.abs(cur) == F.abs(prev)) & (cur != 0) & (prev != 0)
 
 
-def funding_zero_flip(agg: DataFrame) -> DataFrame:
+def funding_zero_flip(check: str = "check_funding_zero_flip") -> list[Column]:
     """Fail on a switch to or from zero (other directly generated funds exempt), else on a repeat."""
-    rows = _per_variable(agg, with_prev=True)
-    cur, prev = F.col("cur"), F.col("prev")
-    flip = exactly_one(cur == 0, prev == 0) & ~F.col("metric").isin(*ZERO_FLIP_EXEMPT)
-    reason = F.when(flip, "zero_flip").when(_repeated(cur, prev), "repeated_amount")
-    return rows.select(*_finding(
-        F.col("org"), F.col("metric"), F.when(reason.isNull(), "pass").otherwise("fail"), reason,
-        cur, prev,
-        F.when(flip, "amount switched to or from zero since last year")
-         .when(_repeated(cur, prev), "amount equals last year's amount")
-         .otherwise("amount changed plausibly since last year")))
-
-
-def repeated_amount(agg: DataFrame) -> DataFrame:
+    out = []
+    for v in FUNDING_VARIABLES:
+        cur, prev = F.col(f"cur_{v}"), F.col(f"prev_{v}")
+        flip = exactly_one(cur == 0, prev == 0) & F.lit(v not in ZERO_FLIP_EXEMPT)
+        reason = F.when(flip, "zero_flip").when(_repeated(cur, prev), "repeated_amount")
+        text = (F.when(flip, "amount switched to or from zero since last year")
+                .when(_repeated(cur, prev), "amount equals last year's amount")
+                .otherwise("amount changed plausibly since last year"))
+        out.append(_finding(check, v, F.when(reason.isNull(), "pass").otherwise("fail"), reason, cur, prev,
+                            text, None, F.col("has_cur") & F.col("has_prev")))
+    return out
+
+
+def repeated_amount(check: str = "check_repeated_amount") -> list[Column]:
     """Fail when this year's amount equals last year's in absolute value, both non-zero."""
-    rows = _per_variable(agg, with_prev=True)
-    cur, prev = F.col("cur"), F.col("prev")
-    fail = _repeated(cur, prev)
-    return rows.select(*_finding(
-        F.col("org"), F.col("metric"), F.when(fail, "fail").otherwise("pass"),
-        F.when(fail, "repeated_amount"), cur, prev,
-        F.when(fail, "amount equals last year's amount").otherwise("amount differs from last year")))
+    out = []
+    for v in FUNDING_VARIABLES:
+        cur, prev = F.col(f"cur_{v}"), F.col(f"prev_{v}")
+        fail = _repeated(cur, prev)
+        out.append(_finding(check, v, F.when(fail, "fail").otherwise("pass"), F.when(fail, "repeated_amount"),
+                            cur, prev,
+                            F.when(fail, "amount equals last year's amount")
+                             .otherwise("amount differs from last year"), None,
+                            F.col("has_cur") & F.col("has_prev")))
+    return out
 
 
-def _balance(agg: DataFrame, row: str, metric: str, check_id: str, what: str) -> DataFrame:
+def _balance(check: str, row: str, metric: str, check_id: str, what: str) -> list[Column]:
     a, b = F.col(f"{row}.a"), F.col(f"{row}.b")
     missing = F.col(row).isNull()
     balanced = round_half_even(a) == round_half_even(b)
@@ -137,18 +145,17 @@ def _balance(agg: DataFrame, row: str, metric: str, check_id: str, what: str) ->
     text = (F.when(missing, f"no {what} row reported this year")
             .when(balanced, f"{what} totals balance")
             .otherwise(f"{what} totals do not balance"))
-    return agg.where("has_cur").select(*_finding(F.col("org"), F.lit(metric), status, reason, a, b,
-                                                 text, check_id))
+    return [_finding(check, metric, status, reason, a, b, text, check_id, F.col("has_cur"))]
 
 
-def operating_balance(agg: DataFrame) -> DataFrame:
+def operating_balance(check: str = "check_operating_balance") -> list[Column]:
     """RR20F-001OA: operating revenues expended equal operating expenses by mode."""
-    return _balance(agg, "op", "operating_balance", "RR20F-001OA", "Operating")
+    return _balance(check, "op", "operating_balance", "RR20F-001OA", "Operating")
 
 
-def capital_balance(agg: DataFrame) -> DataFrame:
+def capital_balance(check: str = "check_capital_balance") -> list[Column]:
     """RR20F-001C: capital expenses by mode equal the sum of capital funding sources."""
-    return _balance(agg, "cap", "capital_balance", "RR20F-001C", "Capital")
+    return _balance(check, "cap", "capital_balance", "RR20F-001C", "Capital")
 
 
 def current_inventory(vehicles: DataFrame) -> DataFrame:
@@ -163,9 +170,12 @@ def new_fleet(vehicles: DataFrame, this_year: int) -> DataFrame:
     return inventory.groupBy("org").agg(F.count_if(F.coalesce(new, F.lit(False))).alias("n_new"))
 
 
-def new_fleet_capital(agg: DataFrame, fleet_counts: DataFrame) -> DataFrame:
-    """RR20F-182: agencies with new public vehicles must report capital expenses."""
-    rows = agg.where("has_cur").join(fleet_counts, "org")
+def new_fleet_capital(check: str = "check_new_fleet_capital") -> list[Column]:
+    """RR20F-182: agencies with new public vehicles must report capital expenses.
+
+    Reads ``n_new`` from the inventory counts joined to the agency row; agencies
+    without inventory rows (``n_new`` null) get no finding.
+    """
     n, cap = F.col("n_new"), F.col("cap.a")
     missing = F.col("cap").isNull()
     status = (F.when(missing, "warning").when((n > 0) & (cap != 0), "pass")
@@ -176,31 +186,39 @@ def new_fleet_capital(agg: DataFrame, fleet_counts: DataFrame) -> DataFrame:
             .when((n > 0) & (cap != 0), "new public vehicles and capital expenses reported")
             .when(n > 0, "new public vehicles in service but no capital expenses reported")
             .otherwise("no new publicly owned vehicles in service this year"))
-    return rows.select(*_finding(F.col("org"), F.lit("new_fleet_capital"), status, reason, n, cap,
-                                 text, "RR20F-182"))
-
-
+    return [_finding(check, "new_fleet_capital", status, reason, n, cap, text, "RR20F-182",
+                     F.col("has_cur") & n.isNotNull())]
+
+
+RULES = {
+    "check_required_funding": required_funding,
+    "check_rounded_amount": rounded_amount,
+    "check_funding_zero_flip": funding_zero_flip,
+    "check_repeated_amount": repeated_amount,
+    "check_operating_balance": operating_balance,
+    "check_capital_balance": capital_balance,
+    "check_new_fleet_capital": new_fleet_capital,
+}
 FINANCIAL_CHECKS = ["check_required_funding", "check_rounded_amount", "check_funding_zero_flip",
                     "check_operating_balance", "check_capital_balance", "check_new_fleet_capital"]
 
 
+def financial_findings(agg: DataFrame, checks: list[str], fleet_counts: DataFrame | None = None) -> DataFrame:
+    """Findings of the named checks, all from one pass over the per-agency rows.
+
+    Each agency row yields an array of finding structs (null where a rule does
+    not apply), exploded once, so adding a check adds no scan or shuffle.
+    """
+    rows = agg.join(fleet_counts, "org", "left") if fleet_counts is not None else agg
+    items = [item for name in checks for item in RULES[name](name)]
+    return rows.select(F.inline(F.array_compact(F.array(*items))))
+
+
 def validate_financials_frames(finance: DataFrame, vehicles: DataFrame, this_year: int = THIS_YEAR,
                                last_year: int = LAST_YEAR) -> DataFrame:
     """All financial findings, with a ``check`` column."""
     agg = agency_finance(finance_current(finance, (this_year, last_year)), this_year, last_year)
-    parts = {
-        "check_required_funding": required_funding(agg),
-        "check_rounded_amount": rounded_amount(agg),
-        "check_funding_zero_flip": funding_zero_flip(agg),
-        "check_operating_balance": operating_balance(agg),
-        "check_capital_balance": capital_balance(agg),
-        "check_new_fleet_capital": new_fleet_capital(agg, new_fleet(vehicles, this_year)),
-    }
-    out = None
-    for name in FINANCIAL_CHECKS:
-        part = parts[name].select(F.lit(name).alias("check"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return financial_findings(agg, FINANCIAL_CHECKS, new_fleet(vehicles, this_year))
 
 
 # ---- entry points over a folder of stored tables -------------------------------------------
@@ -210,40 +228,44 @@ def _agg(spark: SparkSession, data_dir: str) -> DataFrame:
     return agency_finance(fin, THIS_YEAR, LAST_YEAR)
 
 
+def _single(spark: SparkSession, data_dir: str, name: str, fleet_counts: DataFrame | None = None) -> DataFrame:
+    return as_findings(financial_findings(_agg(spark, data_dir), [name], fleet_counts))
+
+
 def check_required_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """RR20F-070: agencies reporting no rural formula grant funds this year."""
-    return as_findings(required_funding(_agg(spark, data_dir)))
+    return _single(spark, data_dir, "check_required_funding")
 
 
 def check_rounded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding amounts that are exact multiples of one thousand."""
-    return as_findings(rounded_amount(_agg(spark, data_dir)))
+    return _single(spark, data_dir, "check_rounded_amount")
 
 
 def check_funding_zero_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding that switched to or from zero, or repeats last year's amount."""
-    return as_findings(funding_zero_flip(_agg(spark, data_dir)))
+    return _single(spark, data_dir, "check_funding_zero_flip")
 
 
 def check_repeated_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding equal to last year's amount in absolute value."""
-    return as_findings(repeated_amount(_agg(spark, data_dir)))
+    return _single(spark, data_dir, "check_repeated_amount")
 
 
 def check_operating_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """RR20F-001OA: operating revenues expended against operating expenses by mode."""
-    return as_findings(operating_balance(_agg(spark, data_dir)))
+    return _single(spark, data_dir, "check_operating_balance")
 
 
 def check_capital_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """RR20F-001C: capital expenses by mode against the capital funding sources."""
-    return as_findings(capital_balance(_agg(spark, data_dir)))
+    return _single(spark, data_dir, "check_capital_balance")
 
 
 def check_new_fleet_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """RR20F-182: new publicly owned vehicles require capital expenses."""
     counts = new_fleet(read_table(spark, data_dir, "vehicles"), THIS_YEAR)
-    return as_findings(new_fleet_capital(_agg(spark, data_dir), counts))
+    return _single(spark, data_dir, "check_new_fleet_capital", counts)
 
 
 def group_sum_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ..sources.sinks import read_csv, write_csv, write_findings_report
 from ..sources.tables import read_table
 from .facilities import validate_facilities_frames
 from .financials import validate_financials_frames
-from .service import operating_rows, service_metrics, service_panel, validate_service_frames
+from .service import service_metrics, service_panel, validate_service_frames
 
 THIS_YEAR, LAST_YEAR = 2023, 2022
 RUN_SCHEMA = T.StructType([T.StructField("family", T.StringType()), T.StructField("check", T.StringType()),
@@ -120,11 +120,3 @@ def publish_findings_report(spark: SparkSession, data_dir: str,
     back = spark.read.parquet(root).where(F.col("run_date") == F.lit(run_date))
     return back.select("run_date", "section", *[c for c in RUN_COLUMNS if c != "family"],
                        "agency_response", "response_date")
-
-
-def operating_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operating rows of the service panel with blanks set to zero."""
-    def read(name):
-        return read_table(spark, data_dir, name)
-
-    return operating_rows(service_panel(read("service"), read("expenses"), read("finance"), read("roster")))

@@ -9,13 +9,13 @@ revision aggregates, the panel joins and the pairing, all keyed by agency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import is_unbounded, is_undefined, safe_ratio
 from ..operators.joins import keyed_join, roster_semi_join
 from ..operators.revisions import latest_revision
-from ..operators.rules import PeriodRule, as_findings, pair_periods, period_findings
+from ..operators.rules import PeriodRule, as_findings, period_findings
 from ..sources.tables import read_table
 
 THIS_YEAR, LAST_YEAR = 2023, 2022
@@ -35,7 +35,11 @@ SERVICE_RULES = [
     PeriodRule("check_trips_per_hour", "trips_per_hr", "ratio", 0.30, None),
     PeriodRule("check_vehicles_zero_flip", "voms", "level", None, None, report_change=False),
 ]
-RULES_BY_NAME = {r.name: r for r in SERVICE_RULES}
+# The missing-data check, run in the same pass as the year-over-year rules.
+MISSING_RULE = PeriodRule("check_missing_service", "missing_service", "missing", None, "RR20F-179",
+                          report_change=False)
+ALL_SERVICE_RULES = [MISSING_RULE, *SERVICE_RULES]
+RULES_BY_NAME = {r.name: r for r in ALL_SERVICE_RULES}
 RATIO_METRICS = ["cost_per_hr", "miles_per_veh", "fare_rev_per_trip", "rev_speed", "trips_per_hr"]
 
 
@@ -117,58 +121,97 @@ def service_metrics(panel: DataFrame) -> DataFrame:
     return m.select("org", "dba", "fiscal_year", "mode", *RATIO_METRICS, unbounded.alias("unbounded"))
 
 
-def metrics_long(panel: DataFrame, metrics: list[str]) -> DataFrame:
-    """One row per operating panel row and metric: value (null unless finite) and unbounded."""
-    m = with_metrics(operating_rows(panel))
+def service_long(panel: DataFrame, rules: list[PeriodRule]) -> DataFrame:
+    """Long rows for the given rules: one per operating panel row and metric, one per panel row for
+    the missing-data check (all kinds, blanks as they are).
+
+    Operating-only sums run over the whole agency partition with the other kinds
+    masked out, so the panel is read once for every rule.
+    """
+    filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in PANEL_VALUES}
+    operating = F.col("kind") == "Operating"
+
+    def op_sum(c: str, window: Window) -> Column:
+        return F.sum(F.when(operating, filled[c])).over(window)
+
+    per_mode = Window.partitionBy("org", "dba", "mode", "fiscal_year")
+    per_org = Window.partitionBy("org", "dba", "fiscal_year")
+    panel = panel.select("*", op_sum("vrm", per_mode).alias("_vrm_per_mode"),
+                         op_sum("fare_revenues", per_org).alias("_fares_per_agency"))
+    ratios = {
+        "cost_per_hr": (filled["mode_expenses"], filled["vrh"]),
+        "miles_per_veh": (F.col("_vrm_per_mode"), filled["voms"]),
+        "fare_rev_per_trip": (F.col("_fares_per_agency"), filled["upt"]),
+        "rev_speed": (filled["vrm"], filled["vrh"]),
+        "trips_per_hr": (filled["upt"], filled["vrh"]),
+    }
+    blank = F.lit(False)
+    for c in REQUIRED_SERVICE:
+        blank = blank | F.col(c).isNull()
+
+    def item(metric, mode, value, unbounded, is_blank, is_metric):
+        return F.struct(F.lit(metric).alias("metric"), mode.cast("string").alias("mode"),
+                        value.cast("double").alias("value"), unbounded.alias("unbounded"),
+                        is_blank.alias("blank"), F.lit(is_metric).alias("is_metric"))
+
     items = []
-    for name in metrics:
-        if name in RATIO_METRICS:
-            items.append(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"),
-                                  F.col(f"{name}_unbounded").alias("unbounded")))
+    for r in rules:
+        if r.test == "missing":
+            items.append(item(r.metric, F.lit(None), F.lit(None), F.lit(False), blank, False))
+        elif r.metric in ratios:
+            num, den = ratios[r.metric]
+            items.append(F.when(operating, item(r.metric, F.col("mode"), safe_ratio(num, den),
+                                                is_unbounded(num, den), F.lit(False), True)))
         else:
-            items.append(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"),
-                                  F.lit(False).alias("unbounded")))
-    return m.select("org", "mode", "fiscal_year", F.inline(F.array(*items)))
+            items.append(F.when(operating, item(r.metric, F.col("mode"), filled[r.metric], F.lit(False),
+                                                F.lit(False), True)))
+    return panel.select("org", "fiscal_year", F.inline(F.array_compact(F.array(*items))))
+
+
+def pair_service(long: DataFrame, this_year: int, last_year: int) -> DataFrame:
+    """Pair both years per (org, mode, metric) in one aggregation.
+
+    Year-over-year metrics keep agencies with operating rows in both years and
+    modes present this year; missing-data rows keep every agency of the panel.
+    """
+    year = F.col("fiscal_year")
+    cur, prev = year == F.lit(this_year), year == F.lit(last_year)
+    is_metric = F.col("is_metric")
+    per_org = Window.partitionBy("org")
+    gate = F.max(cur & is_metric).over(per_org) & F.max(prev & is_metric).over(per_org)
+    gated = long.where(cur | prev).withColumn("_gate", gate).where(~is_metric | F.col("_gate"))
+    g = gated.groupBy("org", "mode", "metric").agg(
+        F.min(F.when(cur, F.col("value"))).alias("cur_value"),
+        F.max(cur & F.col("unbounded")).alias("cur_unbounded"),
+        F.max(cur).alias("cur_present"),
+        F.min(F.when(prev, F.col("value"))).alias("prev_value"),
+        F.max(prev & F.col("unbounded")).alias("prev_unbounded"),
+        F.max(prev).alias("prev_present"),
+        F.max("blank").alias("blank"),
+        F.max(is_metric).alias("is_metric"),
+    )
+    return g.where(~F.col("is_metric") | F.col("cur_present"))
 
 
 def period_checks(panel: DataFrame, rules: list[PeriodRule], this_year: int = THIS_YEAR,
                   last_year: int = LAST_YEAR) -> DataFrame:
-    """Findings of the given year-over-year rules, with a ``check`` column, in one pass."""
-    long = metrics_long(panel, [r.metric for r in rules])
-    paired = pair_periods(long, ["org", "mode"], this_year, last_year)
+    """Findings of the given service rules, with a ``check`` column, from one pass over the panel."""
+    paired = pair_service(service_long(by_agency(panel), rules), this_year, last_year)
     found = period_findings(paired, rules, ["org", "mode"])
     return found.select("check", *as_findings(found).columns)
 
 
 def missing_service(panel: DataFrame) -> DataFrame:
     """RR20F-179: per agency, fail when any panel row of either year has a blank required value."""
-    blank = F.lit(False)
-    for c in REQUIRED_SERVICE:
-        blank = blank | F.col(c).isNull()
-    per_org = panel.groupBy("org").agg(F.max(blank).alias("_blank"))
-    fail = F.col("_blank")
-    return as_findings(per_org.select(
-        "org",
-        F.lit(None).cast("string").alias("mode"),
-        F.lit("RR20F-179").alias("check_id"),
-        F.lit("missing_service").alias("metric"),
-        F.when(fail, "fail").otherwise("pass").alias("status"),
-        F.when(fail, "missing_data").alias("reason"),
-        F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("double").alias("compared_to"),
-        F.lit(None).cast("double").alias("pct_change"),
-        F.when(fail, "service data has a blank in revenue miles, hours, trips or peak vehicles")
-         .otherwise("service data is complete").alias("description"),
-    ))
+    return as_findings(period_checks(panel, [MISSING_RULE]))
 
 
 def validate_service_frames(service: DataFrame, expenses: DataFrame, finance: DataFrame,
                             roster: DataFrame, this_year: int = THIS_YEAR,
                             last_year: int = LAST_YEAR) -> DataFrame:
     """All service findings with a ``check`` column naming the check that produced each row."""
-    panel = by_agency(service_panel(service, expenses, finance, roster, this_year, last_year))
-    missing = missing_service(panel).select(F.lit("check_missing_service").alias("check"), "*")
-    return missing.unionByName(period_checks(panel, SERVICE_RULES, this_year, last_year))
+    panel = service_panel(service, expenses, finance, roster, this_year, last_year)
+    return period_checks(panel, ALL_SERVICE_RULES, this_year, last_year)
 
 
 # ---- entry points over a folder of stored tables -------------------------------------------
@@ -189,7 +232,7 @@ def build_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    panel = by_agency(service_panel(*_inputs(spark, data_dir)))
+    panel = service_panel(*_inputs(spark, data_dir))
     return as_findings(period_checks(panel, [RULES_BY_NAME[name]]))
 
 

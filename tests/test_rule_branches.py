@@ -108,17 +108,20 @@ def test_funding_rules(spark):
     ]
     fin = financials.finance_current(fin_rows(spark, rows), (2023, 2022))
     agg = financials.agency_finance(fin, 2023, 2022)
-    flip = {(r.org, r.metric): r for r in financials.funding_zero_flip(agg).collect()}
+    def run(name):
+        return financials.financial_findings(agg, [name]).collect()
+
+    flip = {(r.org, r.metric): r for r in run("check_funding_zero_flip")}
     assert flip["a", "fare_revenues"].reason == "zero_flip"
     assert flip["a", "other_direct_funds"].status == "pass"
     assert flip["a", "rural_grants"].reason == "repeated_amount"
-    rounded = {(r.org, r.metric): r for r in financials.rounded_amount(agg).collect()}
+    rounded = {(r.org, r.metric): r for r in run("check_rounded_amount")}
     assert rounded["b", "fare_revenues"].reason == "rounded"
     assert rounded["b", "other_direct_funds"].status == "pass"
     assert rounded["b", "rural_grants"].status == "pass"
-    required = {r.org: r for r in financials.required_funding(agg).collect()}
+    required = {r.org: r for r in run("check_required_funding")}
     assert required["b"].value == 500.0 and required["b"].status == "pass"
-    cap = {r.org: r for r in financials.capital_balance(agg).collect()}
+    cap = {r.org: r for r in run("check_capital_balance")}
     assert cap["a"].reason == "missing_row" and cap["a"].status == "warning"
 
 
@@ -131,8 +134,8 @@ def test_balance_rounding(spark):
         ("b", None, 2023, "Capital", None, 30.0, 0.0, 10.0, 21.0, 0.0, None, 0.0, t),
     ]
     agg = financials.agency_finance(financials.finance_current(fin_rows(spark, rows), (2023, 2022)), 2023, 2022)
-    op = {r.org: r.status for r in financials.operating_balance(agg).collect()}
-    cap = {r.org: r.status for r in financials.capital_balance(agg).collect()}
+    op = {r.org: r.status for r in financials.financial_findings(agg, ["check_operating_balance"]).collect()}
+    cap = {r.org: r.status for r in financials.financial_findings(agg, ["check_capital_balance"]).collect()}
     assert op == {"a": "pass", "b": "fail"} and cap == {"a": "pass", "b": "fail"}
 
 
