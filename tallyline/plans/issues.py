@@ -259,3 +259,16 @@ def extract_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent coarse templates, over 1% of all issues each."""
     return heavy_hitters(_issues(spark, data_dir))
+
+
+def yearly_mean(issues: DataFrame) -> DataFrame:
+    """Per check, the mean number of issues per year over the years it was raised."""
+    from ..operators.tables import group_mean
+
+    per_year_counts = with_check(issues).groupBy("check_id", "year").agg(F.count(F.lit(1)).alias("n"))
+    return group_mean(per_year_counts, ["check_id"], "n", "mean_per_year")
+
+
+def issues_yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean issues per year of each check."""
+    return yearly_mean(_issues(spark, data_dir))

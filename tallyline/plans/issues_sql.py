@@ -120,3 +120,9 @@ TEMPLATE_HEAVY_HITTERS_SQL = f"""
 SELECT check_id, template, CAST(n AS DOUBLE) AS n_est FROM ({ISSUES_BY_TEMPLATE_GREEDY_SQL})
 WHERE n > 0.01 * (SELECT count(*) FROM issues WHERE check_id IS NOT NULL)
 """
+
+ISSUES_YEARLY_MEAN_SQL = """
+SELECT check_id, avg(n) AS mean_per_year
+FROM (SELECT check_id, year, count(*) AS n FROM issues WHERE check_id IS NOT NULL GROUP BY ALL)
+GROUP BY check_id
+"""

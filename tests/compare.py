@@ -8,6 +8,8 @@ from decimal import Decimal
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, Decimal):
         v = float(v)
     if isinstance(v, float):

@@ -82,3 +82,18 @@ def test_normalize_name_examples():
     assert normalize_name("Unit #") == "Unit_num"
     assert normalize_name("Avg. Expected Service Years When New") == "Avg__Expected_Service_Years_When_New"
     assert normalize_name(" Sub-Total ") == "SubTotal"
+
+
+def test_table_operators(spark):
+    from tallyline.operators.tables import attach_labels, except_keys, group_mean, ratio_column, top_k
+
+    df = spark.createDataFrame([("a", "m", 2.0, 1.0), ("a", "m", 4.0, 2.0), ("b", "m", 1.0, 0.0)],
+                               "org string, mode string, x double, y double")
+    r = {(row.org, row.y): row.r for row in ratio_column(df, "x", "y", "r", ["org", "mode"]).collect()}
+    assert r == {("a", 1.0): 6.0, ("a", 2.0): 3.0, ("b", 0.0): None}
+    labels = spark.createDataFrame([("a", "A")], "org string, short string")
+    got = {row.org: row.short for row in attach_labels(df, labels, "org", "short", "org").collect()}
+    assert got == {"a": "A", "b": "b"}
+    assert [tuple(x) for x in except_keys(df, labels, ["org"]).collect()] == [("b",)]
+    assert {row.org: row.mean for row in group_mean(df, ["org"], "x").collect()} == {"a": 3.0, "b": 1.0}
+    assert [row.org for row in top_k(df, [F.col("x").desc()], 1).collect()] == ["a"]
