@@ -1,0 +1,112 @@
+"""Reading named sheets from a folder of spreadsheet workbooks (.xlsx) in parallel.
+
+Spark has no workbook reader, so each file is decoded inside its task: the
+``binaryFile`` source hands every workbook to ``mapInPandas`` as one row, the
+zip container and sheet XML are parsed with the standard library, and each
+sheet row comes out keyed by its normalized header name.  Work is spread one
+file per task; nothing passes through the driver.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.names import normalize_name
+
+SHEET_ROWS_SCHEMA = "path string, sheet string, row_number int, cells map<string,string>"
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _column_index(letters: str) -> int:
+    index = 0
+    for ch in letters:
+        index = index * 26 + (ord(ch) - ord("A") + 1)
+    return index - 1
+
+
+def _sheet_paths(book: zipfile.ZipFile) -> dict[str, str]:
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+    out = {}
+    for sheet in workbook.findall("m:sheets/m:sheet", _NS):
+        target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
+        out[sheet.get("name")] = target if target.startswith("xl/") else f"xl/{target}"
+    return out
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ET.fromstring(book.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+    value = cell.find("m:v", _NS)
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    return value.text
+
+
+def read_sheet_rows(content: bytes, sheet: str, header_rows: int = 1) -> list[tuple[int, dict[str, str]]]:
+    """Rows of one sheet as (row number, {normalized header: cell text}); blank cells are absent."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    paths = _sheet_paths(book)
+    if sheet not in paths:
+        return []
+    shared = _shared_strings(book)
+    grid: list[tuple[int, dict[int, str]]] = []
+    for row in ET.fromstring(book.read(paths[sheet])).iter(f"{{{_NS['m']}}}row"):
+        cells = {}
+        for cell in row.findall("m:c", _NS):
+            text = _cell_text(cell, shared)
+            if text is not None:
+                cells[_column_index(_CELL_REF.match(cell.get("r")).group(1))] = text
+        grid.append((int(row.get("r")), cells))
+    if len(grid) < header_rows:
+        return []
+    header = {i: normalize_name(v) for i, v in grid[header_rows - 1][1].items()}
+    return [(n, {header[i]: v for i, v in cells.items() if i in header}) for n, cells in grid[header_rows:]]
+
+
+def scan_workbooks(spark: SparkSession, path: str, sheet: str, header_rows: int = 1) -> DataFrame:
+    """Every row of sheet ``sheet`` in the ``.xlsx`` files under ``path``, one file per task."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", True).load(path).select("path", "content"))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for file_path, content in zip(batch["path"], batch["content"]):
+                for number, cells in read_sheet_rows(bytes(content), sheet, header_rows):
+                    out.append((file_path, sheet, number, cells))
+            yield pd.DataFrame(out, columns=["path", "sheet", "row_number", "cells"])
+
+    return files.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInPandas(decode, SHEET_ROWS_SCHEMA)
+
+
+def typed_rows(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Project sheet rows to typed columns by normalized header name; absent cells are null.
+
+    Names match without regard to case, as Spark resolves column names.
+    """
+    cells = F.transform_keys("cells", lambda k, _v: F.lower(k))
+    return rows.select("path", "row_number",
+                       *[cells[name.lower()].try_cast(dtype).alias(name) for name, dtype in columns.items()])
