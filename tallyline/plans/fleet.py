@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import round_half_even
+from ..operators.joins import mark_membership
 from ..operators.revisions import latest_revision, latest_rows
 from ..sources.tables import read_table
 
@@ -29,10 +30,9 @@ def active_inventory_keys(vehicles: DataFrame) -> DataFrame:
 
 def vins_full(fleet: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each distinct A-30 (org, vin) with Y when active in that agency's latest inventory, else N."""
-    a30 = fleet.select(F.col("organization").alias("org"), "vin").distinct()
-    active = active_inventory_keys(vehicles).withColumn("_hit", F.lit(True))
-    joined = a30.join(active, ["org", "vin"], "left")
-    return joined.select("org", "vin", F.when(F.col("_hit"), "Y").otherwise("N").alias("in_inventory"))
+    a30 = fleet.select(F.col("organization").alias("org"), "vin")
+    flagged = mark_membership(a30, active_inventory_keys(vehicles), ["org", "vin"], "active")
+    return flagged.select("org", "vin", F.when(F.col("active"), "Y").otherwise("N").alias("in_inventory"))
 
 
 def vins_unmatched(fleet: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def approx_fleet_counts(fleet: DataFrame, vehicles: DataFrame, rsd: float = 0.01
     a = (fleet.groupBy(F.col("organization").alias("org"))
          .agg(F.approx_count_distinct("vin", rsd).cast("double").alias("a_est")))
     latest = latest_rows(vehicles, ["org"])
-    i = (latest.where(F.col("status") == "Active").groupBy("org")
-         .agg(F.approx_count_distinct("vin", rsd).cast("double").alias("i_est")))
+    active_vin = F.when(F.col("status") == "Active", F.col("vin"))
+    i = latest.groupBy("org").agg(F.approx_count_distinct(active_vin, rsd).cast("double").alias("i_est"))
     both = a.join(i, "org", "full")
     return both.select("org", F.coalesce("a_est", F.lit(0.0)).alias("a_est"),
                        F.coalesce("i_est", F.lit(0.0)).alias("i_est"))

@@ -61,13 +61,16 @@ def write_findings_report(findings: DataFrame, root: str, run_date: dt.date,
     """Publish findings for ``run_date`` partitioned by run date and section.
 
     Adds blank agency-response columns; rows within a section are written in
-    agency order.  Only the run date's partition is replaced on a rewrite.
+    agency order (each file sorted, files covering disjoint agency ranges).
+    Only the run date's partition is replaced on a rewrite.
     """
     report = findings.select(
         F.lit(run_date).cast("date").alias("run_date"), F.col(section_col).alias("section"), "*",
         F.lit(None).cast("string").alias("agency_response"),
         F.lit(None).cast("date").alias("response_date"))
-    ordered = report.repartition("run_date", "section").sortWithinPartitions("section", "org")
+    # Range partitioning splits a large section across tasks, each writing a sorted, disjoint
+    # range of agencies, instead of sending a whole section to one task.
+    ordered = report.repartitionByRange("section", "org").sortWithinPartitions("section", "org")
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "section").parquet(root))
 

@@ -170,3 +170,34 @@ def test_pending_pairs_and_rerun(spark):
                                 ledger.LEDGER_SCHEMA)
     pending = ledger.pending_pairs(service, led)
     assert {r.org for r in pending.collect()} == {"b"} and pending.count() == len(ledger.SERVICE_CHECKS)
+
+
+def test_report_files_sorted_by_agency(spark):
+    root = os.path.join(scratch(), "report")
+    rows = [("service", "c", f"org{i:04d}", "pass") for i in range(500)]
+    df = spark.createDataFrame(rows, "family string, check string, org string, status string").repartition(5)
+    write_findings_report(df, root, dt.date(2024, 6, 1))
+    folder = os.path.join(root, "run_date=2024-06-01", "section=service")
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    orgs = [[r.org for r in spark.read.parquet(os.path.join(folder, f)).collect()] for f in files]
+    assert all(o == sorted(o) for o in orgs)
+    assert sorted(x for o in orgs for x in o) == [r[2] for r in rows]
+
+
+def test_incremental_validation_rerun_finds_nothing(spark):
+    folder = scratch()
+    t1, t2 = dt.datetime(2024, 2, 1), dt.datetime(2024, 4, 1)
+    service = spark.createDataFrame(
+        [("a", None, 2023, "M", 1.0, 1.0, 1.0, 1.0, 1.0, t1), ("b", None, 2023, "M", 1.0, 1.0, 1.0, 1.0, 1.0, t2)],
+        ingest.HISTORY_SCHEMA)
+    ledger_path = os.path.join(folder, "ledger")
+    spark.createDataFrame([("a", c, t1) for c in ledger.SERVICE_CHECKS], ledger.LEDGER_SCHEMA).write.parquet(ledger_path)
+    findings = spark.createDataFrame([(c, o, "pass") for c in ledger.SERVICE_CHECKS for o in ("a", "b")],
+                                     "check string, org string, status string")
+
+    def run():
+        pending = ledger.pending_pairs(service, spark.read.parquet(ledger_path))
+        return ledger.validate_pending(findings, pending, ledger_path, os.path.join(folder, "findings")).count()
+
+    assert run() == len(ledger.SERVICE_CHECKS)
+    assert run() == 0

@@ -206,3 +206,13 @@ def test_vins_match_exactly_and_only_latest_upload(spark):
         spark.createDataFrame(fl, FLEET), spark.createDataFrame(veh, VEH)).collect()}
     assert out == {("a", "V1"): "N", ("a", "V2"): "Y", ("a", "v2"): "N", ("a", "V2 "): "N",
                    ("a", "V3"): "N", ("a", "V4"): "N"}
+
+
+def test_approx_counts_cover_agencies_without_active_vehicles(spark):
+    t = dt.datetime(2024, 1, 1)
+    veh = [("a", f"V{k}", "Active", None, None, None, None, None, None, t) for k in range(50)]
+    veh += [("r", "R1", "Retired", None, None, None, None, None, None, t)]
+    fl = [("a", f"V{k}") for k in range(40)] + [("f", "F1")]
+    out = {r.org: (r.a_est, r.i_est) for r in fleet.approx_fleet_counts(
+        spark.createDataFrame(fl, FLEET), spark.createDataFrame(veh, VEH)).collect()}
+    assert out == {"a": (40.0, 50.0), "r": (0.0, 0.0), "f": (1.0, 0.0)}
