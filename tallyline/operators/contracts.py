@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .joins import salted_join
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
 
@@ -84,7 +86,7 @@ def duplicate_values(df: DataFrame, columns: Sequence[str], carry: Sequence[str]
     long = df.select(*carry, F.inline(cells)).where(F.col("value").isNotNull())
     counts = (long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= 2))
-    return long.join(counts, ["column_name", "value"]).select("column_name", "value", *carry, "n")
+    return salted_join(long, counts, ["column_name", "value"]).select("column_name", "value", *carry, "n")
 
 
 def structure_failures(df: DataFrame, declared: dict[str, str], strict: bool = True) -> DataFrame:

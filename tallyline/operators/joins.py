@@ -44,6 +44,27 @@ def anti_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.select(*keys), list(keys), "left_anti")
 
 
+SALT_BUCKETS = 16
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join a large table to a table holding one row per key, spreading hot keys over ``buckets`` tasks.
+
+    Each large-side row gets a salt from a hash of all of its columns, which is
+    deterministic, so a retried task salts its rows the same way; the small side
+    is replicated once per salt.  A key holding a third of the rows is then
+    joined by ``buckets`` tasks instead of one.  Keys match null-safely.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                                                F.lit(buckets)).cast("int"))
+    renamed = small.withColumnsRenamed({k: f"_s_{k}" for k in keys}).withColumn(
+        "_salt_r", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys] + [F.col("_salt") == F.col("_salt_r")]
+    joined = salted_big.join(renamed, cond, how)
+    return joined.drop("_salt", "_salt_r", *[f"_s_{k}" for k in keys] if how not in ("left_semi", "left_anti") else [])
+
+
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """Stack tables by column name; duplicates kept, missing columns null."""
     out = frames[0]

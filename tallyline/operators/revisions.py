@@ -12,18 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import salted_join
+
 
 def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "uploaded_at") -> DataFrame:
     """Rows at the greatest non-null ``stamp`` of each key; all rows of an unstamped key.
 
     Written as a grouped ``max`` joined back on the key rather than a window:
-    the aggregate is combined map-side, so a key holding a large share of the
-    rows never lands whole in one task, and the join back is broadcast or
-    skew-split by adaptive execution.
+    the aggregate is combined map-side, and the join back is salted, so a key
+    holding a large share of the rows never lands whole in one task.
     """
-    latest = (df.groupBy(*keys).agg(F.max(stamp).alias("_latest_stamp"))
-              .withColumnsRenamed({k: f"_latest_{k}" for k in keys}))
-    joined = df.join(latest, [F.col(k).eqNullSafe(F.col(f"_latest_{k}")) for k in keys], "inner")
+    latest = df.groupBy(*keys).agg(F.max(stamp).alias("_latest_stamp"))
+    joined = salted_join(df, latest, keys)
     keep = (F.col(stamp) == F.col("_latest_stamp")) | F.col("_latest_stamp").isNull()
     return joined.where(keep).select(*df.columns)
 
