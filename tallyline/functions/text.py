@@ -50,7 +50,3 @@ def strip_reporter_prefix(reporter: Column) -> Column:
     """Remove the first ``NNNNN - `` from a reporter name, leaving the rest as is."""
     return F.regexp_replace(reporter, r"(?s)^(.*?)" + REPORTER_PREFIX, "$1")
 
-
-def trimmed(c: Column) -> Column:
-    """Leading and trailing spaces removed."""
-    return F.trim(c)

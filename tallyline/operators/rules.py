@@ -37,16 +37,6 @@ def as_findings(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FINDINGS_SCHEMA.fields])
 
 
-def empty_findings(spark: SparkSession, extra: Sequence[str] = ()) -> DataFrame:
-    """An empty findings table, optionally with leading string columns."""
-    fields = [T.StructField(c, T.StringType()) for c in extra] + list(FINDINGS_SCHEMA.fields)
-    return spark.createDataFrame([], T.StructType(fields))
-
-
-def literal_or_null(value, dtype: str = "string") -> Column:
-    return F.lit(value).cast(dtype) if value is not None else F.lit(None).cast(dtype)
-
-
 @dataclass(frozen=True)
 class PeriodRule:
     """One year-over-year test of a metric.

@@ -7,7 +7,6 @@ DataFrame write, whatever the number of agencies.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +36,6 @@ def append_revision(rows: DataFrame, history: str, uploaded_at: dt.datetime,
     stamped.write.mode("append").partitionBy(partition_by).parquet(history)
 
 
-def read_history(spark: SparkSession, history: str, columns: Sequence[str]) -> DataFrame:
-    """The history table with its columns in the given order."""
-    return spark.read.parquet(history).select(*columns)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; fields with commas, quotes or line breaks are quoted, nulls left empty."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')

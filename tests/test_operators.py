@@ -97,3 +97,25 @@ def test_table_operators(spark):
     assert [tuple(x) for x in except_keys(df, labels, ["org"]).collect()] == [("b",)]
     assert {row.org: row.mean for row in group_mean(df, ["org"], "x").collect()} == {"a": 3.0, "b": 1.0}
     assert [row.org for row in top_k(df, [F.col("x").desc()], 1).collect()] == ["a"]
+
+
+def test_sort_findings_and_anti_join(spark):
+    from tallyline.operators.joins import anti_join_keys
+    from tallyline.operators.tables import sort_findings
+
+    df = spark.createDataFrame([("b", "c1", None), ("a", "c2", "M"), ("a", "c1", "M")],
+                               "org string, check string, mode string")
+    assert [(r.org, r.check) for r in sort_findings(df).collect()] == [("a", "c1"), ("a", "c2"), ("b", "c1")]
+    other = spark.createDataFrame([("a",)], "org string")
+    assert [r.org for r in anti_join_keys(df, other, ["org"]).collect()] == ["b"]
+
+
+def test_report_text_parses_to_declared_struct(spark, data_dir):
+    import os
+
+    from tallyline.sources.reports import parse_report_text
+
+    reports = spark.read.parquet(os.path.join(data_dir, "reports.parquet"))
+    text = reports.select(F.to_json(F.struct(*reports.columns)).alias("raw"))
+    parsed = text.select(parse_report_text(text, "raw").alias("r")).select("r.*")
+    assert sorted(map(repr, parsed.collect())) == sorted(map(repr, reports.collect()))

@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyline.operators.rules import PeriodRule, pair_periods, period_findings
 from tallyline.plans import facilities, financials, fleet, service
