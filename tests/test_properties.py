@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.plans import financials, issues, service
@@ -41,3 +43,40 @@ def test_template_ranks_independent_of_partitioning(spark, data_dir):
                                    issues.mask_outer)
         results.append(sorted(rows_of_spark(df), key=repr))
     assert results[0] == results[1]
+
+
+def test_unmatched_vins_are_the_n_rows(spark, data_dir):
+    from tallyline.plans import fleet
+
+    full = fleet.check_vins_full(spark, data_dir).where(F.col("in_inventory") == "N")
+    assert sorted(rows_of_spark(full), key=repr) == sorted(rows_of_spark(fleet.check_vins_unmatched(spark, data_dir)),
+                                                           key=repr)
+
+
+def test_table_passes_its_inferred_contract(spark, data_dir):
+    from tallyline.operators.contracts import ValueRule, infer, value_failures
+
+    fleet_rows = read_table(spark, data_dir, "fleet")
+    rules = []
+    for c in infer(fleet_rows).collect():
+        if not c.nullable:
+            rules.append(ValueRule(c.column_name, "not_null"))
+        if c.min_value is not None:
+            rules.append(ValueRule(c.column_name, "in_range", c.min_value, c.max_value))
+    assert rules and value_failures(fleet_rows, rules, ["organization", "vin"]).count() == 0
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="abc", min_size=1, max_size=3), st.integers(0, 4)),
+                min_size=0, max_size=40, unique_by=lambda r: r[0]))
+def test_running_totals_any_input(spark, rows):
+    from tallyline.operators.running import running_totals
+
+    df = spark.createDataFrame(rows, "k string, n bigint").repartition(3)
+    got = {r.k: (r.position, r.cum_n) for r in running_totals(df, [F.col("n").desc(), F.col("k").asc()], ["n"]).collect()}
+    cum, want = 0, {}
+    for pos, (k, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1):
+        cum += n
+        want[k] = (pos, cum)
+    assert got == want
