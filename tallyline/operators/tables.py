@@ -50,6 +50,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def sort_findings(findings: DataFrame) -> DataFrame:
-    """Findings ordered by agency, then check and mode, as reviewers read them."""
+    """Findings ordered by agency, then check and mode, the order agencies read them in."""
     cols = [c for c in ("org", "check", "mode", "metric") if c in findings.columns]
     return findings.orderBy(*[F.col(c).asc_nulls_first() for c in cols])

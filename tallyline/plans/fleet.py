@@ -102,3 +102,31 @@ def check_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fleet_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct vehicle counts per agency, cheap at national scale."""
     return approx_fleet_counts(*_inputs(spark, data_dir))
+
+
+FLEET_SECTIONS = ("vins_full", "vins_unmatched", "fleet_totals")
+
+
+def publish_fleet(fleet_rows: DataFrame, vehicles: DataFrame, service: DataFrame, root: str,
+                  this_year: int = THIS_YEAR) -> DataFrame:
+    """Write the full VIN list, the unmatched VINs and the fleet totals as three sections.
+
+    The VIN list is written once, and the unmatched section is read back from it
+    rather than recomputed; an empty section is still written, with its schema.
+    Returns the fleet totals read back.
+    """
+    spark = fleet_rows.sparkSession
+    full_path, unmatched_path, totals_path = (f"{root.rstrip('/')}/{s}" for s in FLEET_SECTIONS)
+    vins_full(fleet_rows, vehicles).write.mode("errorifexists").parquet(full_path)
+    full = spark.read.schema(VIN_SCHEMA).parquet(full_path)
+    full.where(F.col("in_inventory") == "N").write.mode("errorifexists").parquet(unmatched_path)
+    fleet_totals(fleet_rows, vehicles, service, this_year).write.mode("errorifexists").parquet(totals_path)
+    return spark.read.parquet(totals_path)
+
+
+def validate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the VIN lists and fleet totals; return the totals."""
+    from ..session import run_dir
+
+    return publish_fleet(*_inputs(spark, data_dir), read_table(spark, data_dir, "service"),
+                         run_dir(spark, "fleet-sections"))

@@ -201,3 +201,20 @@ def test_incremental_validation_rerun_finds_nothing(spark):
 
     assert run() == len(ledger.SERVICE_CHECKS)
     assert run() == 0
+
+
+def test_fleet_sections_written_even_when_empty(spark):
+    from tallyline.plans import fleet
+
+    t = dt.datetime(2024, 1, 1)
+    veh = spark.createDataFrame([("a", "V1", "Active", None, None, None, None, None, None, t)],
+                                "org string, vin string, status string, in_service_date timestamp_ntz, "
+                                "ownership_type string, license_plate string, agency_vehicle_id string, "
+                                "category string, vehicle_type string, uploaded_at timestamp_ntz")
+    fl = spark.createDataFrame([("a", "V1")], "organization string, vin string")
+    svc = spark.createDataFrame([("a", None, 2023, "M", 1.0, 1.0, 1.0, 1.0, 1.0, t)], ingest.HISTORY_SCHEMA)
+    root = scratch()
+    totals = fleet.publish_fleet(fl, veh, svc, root)
+    assert [r.check_result for r in totals.collect()] == ["pass"]
+    unmatched = spark.read.parquet(os.path.join(root, "vins_unmatched"))
+    assert unmatched.count() == 0 and unmatched.columns == ["org", "vin", "in_inventory"]
