@@ -138,7 +138,10 @@ def export_records(records: DataFrame, base: str, run_date, run_time) -> DataFra
 
     safe = safe_lists(records)
     path = write_jsonl_extract(safe, base, "agency_records", run_date, run_time)
-    schema = records.schema.add("dt", "string").add("ts", "string")
+    from pyspark.sql import types as T
+
+    schema = T.StructType([*records.schema.fields, T.StructField("dt", T.StringType()),
+                           T.StructField("ts", T.StringType())])
     back = records.sparkSession.read.schema(schema).json(path)
     this_run = (F.col("dt") == run_date.isoformat()) & (F.col("ts") == run_time.strftime("%H:%M:%S"))
     return back.where(this_run).select(*records.columns)

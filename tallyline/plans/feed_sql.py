@@ -57,3 +57,16 @@ SELECT id, createdTime, fields.Name AS fields_Name, fields.NTD_ID AS fields_NTD_
   fields.Notes AS fields_Notes, fields.Active AS fields_Active
 FROM agency_records
 """
+
+EXPORT_RECORDS_SQL = """
+SELECT id, createdTime, struct_pack(
+  Name := fields.Name, NTD_ID := fields.NTD_ID,
+  Modes := CASE WHEN fields.Modes IS NULL THEN NULL
+                WHEN len(list_filter(fields.Modes, lambda x: x IS NOT NULL)) = 0 THEN []::VARCHAR[]
+                ELSE list_transform(fields.Modes, lambda x: coalesce(x, '')) END,
+  VehicleCounts := CASE WHEN fields.VehicleCounts IS NULL THEN NULL
+                WHEN len(list_filter(fields.VehicleCounts, lambda x: x IS NOT NULL)) = 0 THEN []::BIGINT[]
+                ELSE list_transform(fields.VehicleCounts, lambda x: coalesce(x, -1)) END,
+  Contact := fields.Contact, Notes := fields.Notes, Active := fields.Active) AS fields
+FROM agency_records
+"""

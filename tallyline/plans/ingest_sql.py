@@ -51,3 +51,9 @@ SELECT export_date, previous_date, org,
        ELSE 'changed' END AS outcome
 FROM cmp
 """
+
+LOAD_FORM_TABLES_SQL = """
+SELECT 'service_landed' AS table_name, count(*) AS n_rows, 10 AS n_columns FROM service_landed
+UNION ALL SELECT 'fleet', count(*), 14 FROM fleet
+UNION ALL SELECT 'facilities', count(*), 19 FROM facilities
+"""

@@ -29,3 +29,9 @@ SELECT coalesce(r.org, p.org) AS org, coalesce(n_fail, 0) AS n_fail, coalesce(n_
   coalesce(n_pass, 0) AS n_pass, coalesce(n_past_issues, 0) AS n_past_issues
 FROM r FULL JOIN p ON r.org = p.org
 """
+
+PUBLISH_FINDINGS_REPORT_SQL = f"""
+SELECT DATE '2024-06-01' AS run_date, family AS section, * EXCLUDE (family),
+  CAST(NULL AS VARCHAR) AS agency_response, CAST(NULL AS DATE) AS response_date
+FROM ({VALIDATION_RUN_ALL_SQL})
+"""
