@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import salted_join
+from .joins import skew_join
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -79,14 +79,15 @@ def duplicate_values(df: DataFrame, columns: Sequence[str], carry: Sequence[str]
     """Every row whose value in one of ``columns`` occurs on two or more rows (nulls ignored).
 
     Values of all columns are counted in one aggregation over (column, value),
-    combined map-side, then joined back to the rows holding them.
+    combined map-side, then joined back to the rows holding them with hot
+    values split over several tasks.
     """
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in columns])
     long = df.select(*carry, F.inline(cells)).where(F.col("value").isNotNull())
     counts = (long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= 2))
-    return salted_join(long, counts, ["column_name", "value"]).select("column_name", "value", *carry, "n")
+    return skew_join(long, counts, ["column_name", "value"], "n").select("column_name", "value", *carry, "n")
 
 
 def structure_failures(df: DataFrame, declared: dict[str, str], strict: bool = True) -> DataFrame:

@@ -45,24 +45,34 @@ def anti_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 SALT_BUCKETS = 16
-
-
-def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Join a large table to a table holding one row per key, spreading hot keys over ``buckets`` tasks.
-
-    Each large-side row gets a salt from a hash of all of its columns, which is
-    deterministic, so a retried task salts its rows the same way; the small side
-    is replicated once per salt.  A key holding a third of the rows is then
-    joined by ``buckets`` tasks instead of one.  Keys match null-safely.
+# A key with more rows than this is split over SALT_BUCKETS tasks.
+HOT_KEY_ROWS = 2_000_000
+
+
+def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], rows_col: str, how: str = "inner",
+              hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join a large table to a table with one row per key, splitting hot keys over ``buckets`` tasks.
+
+    ``small[rows_col]`` holds each key's row count on the large side (the
+    aggregate that built ``small`` counts it for free).  Keys above
+    ``hot_rows`` are hot: there are at most ``total rows / hot_rows`` of them,
+    so their list is broadcast to flag large-side rows without a shuffle.  A
+    hot key's rows get a salt from a deterministic hash of the whole row (a
+    retried task salts the same way) and its small-side row is replicated once
+    per salt; cold keys keep salt 0 and are not replicated.  Keys match
+    null-safely.
     """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                                F.lit(buckets)).cast("int"))
-    renamed = small.withColumnsRenamed({k: f"_s_{k}" for k in keys}).withColumn(
-        "_salt_r", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    hot = F.col(rows_col) > F.lit(hot_rows)
+    hot_keys = small.where(hot).select(*[F.col(k).alias(f"_h_{k}") for k in keys]).withColumn("_hot", F.lit(True))
+    flagged = big.join(F.broadcast(hot_keys), [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys], "left")
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)).cast("int")
+    salted_big = flagged.select(*big.columns, F.when(F.col("_hot"), row_hash).otherwise(F.lit(0)).alias("_salt"))
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumnsRenamed({k: f"_s_{k}" for k in keys}).withColumn("_salt_r", F.explode(salts))
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys] + [F.col("_salt") == F.col("_salt_r")]
-    joined = salted_big.join(renamed, cond, how)
-    return joined.drop("_salt", "_salt_r", *[f"_s_{k}" for k in keys] if how not in ("left_semi", "left_anti") else [])
+    joined = salted_big.join(salted_small, cond, how)
+    right_only = [] if how in ("left_semi", "left_anti") else ["_salt_r", *[f"_s_{k}" for k in keys]]
+    return joined.drop("_salt", *right_only)
 
 
 def union_by_name(*frames: DataFrame) -> DataFrame:

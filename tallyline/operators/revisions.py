@@ -12,18 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import salted_join
+from .joins import skew_join
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "uploaded_at") -> DataFrame:
+def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "uploaded_at",
+                hot_rows: int | None = None) -> DataFrame:
     """Rows at the greatest non-null ``stamp`` of each key; all rows of an unstamped key.
 
     Written as a grouped ``max`` joined back on the key rather than a window:
-    the aggregate is combined map-side, and the join back is salted, so a key
-    holding a large share of the rows never lands whole in one task.
+    the aggregate is combined map-side and also counts each key's rows, so the
+    join back splits any hot key over several tasks (``operators.joins.skew_join``)
+    and a key holding a large share of the rows never lands whole in one task.
     """
-    latest = df.groupBy(*keys).agg(F.max(stamp).alias("_latest_stamp"))
-    joined = salted_join(df, latest, keys)
+    latest = df.groupBy(*keys).agg(F.max(stamp).alias("_latest_stamp"), F.count(F.lit(1)).alias("_key_rows"))
+    joined = skew_join(df, latest, keys, "_key_rows", **({} if hot_rows is None else {"hot_rows": hot_rows}))
     keep = (F.col(stamp) == F.col("_latest_stamp")) | F.col("_latest_stamp").isNull()
     return joined.where(keep).select(*df.columns)
 

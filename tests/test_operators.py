@@ -14,7 +14,7 @@ from tallyline.functions.names import normalize_name
 from tallyline.functions.text import mask_outer, mask_values, numeric_tokens, strip_reporter_prefix, value_tokens
 from tallyline.functions.time import parse_us_time, to_zone
 from tallyline.operators.changes import compare_row_sets
-from tallyline.operators.revisions import latest_revision
+from tallyline.operators.revisions import latest_revision, latest_rows
 from tallyline.operators.running import running_totals
 
 
@@ -119,3 +119,14 @@ def test_report_text_parses_to_declared_struct(spark, data_dir):
     text = reports.select(F.to_json(F.struct(*reports.columns)).alias("raw"))
     parsed = text.select(parse_report_text(text, "raw").alias("r")).select("r.*")
     assert sorted(map(repr, parsed.collect())) == sorted(map(repr, reports.collect()))
+
+
+def test_hot_keys_split_without_changing_results(spark):
+    rows = [("hot", i % 3, float(i)) for i in range(60)] + [("cold", 1, 1.0), ("cold", 2, 2.0), (None, 1, 3.0)]
+    df = spark.createDataFrame(rows, "org string, uploaded_at int, v double")
+    plain = sorted(map(tuple, latest_rows(df, ["org"]).collect()), key=repr)
+    split = latest_rows(df, ["org"], hot_rows=5)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan
+    assert sorted(map(tuple, split.collect()), key=repr) == plain
+    assert len(plain) == 20 + 1 + 1
