@@ -218,3 +218,22 @@ def test_fleet_sections_written_even_when_empty(spark):
     assert [r.check_result for r in totals.collect()] == ["pass"]
     unmatched = spark.read.parquet(os.path.join(root, "vins_unmatched"))
     assert unmatched.count() == 0 and unmatched.columns == ["org", "vin", "in_inventory"]
+
+
+def test_stream_resumes_when_later_exports_land(spark):
+    folder = scratch()
+    landed = spark.createDataFrame(landed_rows(), LANDED)
+    landing = os.path.join(folder, "landing")
+    history_path = os.path.join(folder, "history")
+    stored = [("Alpha Transit", None, 2023, "DR - DO", 1.0, 1.0, 1.0, None, 1.0, dt.datetime(2024, 1, 5))]
+    spark.createDataFrame(stored, ingest.HISTORY_SCHEMA).write.partitionBy("fiscal_year").parquet(history_path)
+    roster = spark.createDataFrame([("Alpha Transit", 1), ("Beta, Transit", 2), ("Delta Transit", 3)],
+                                   "org string, ntd_id bigint")
+    state = os.path.join(folder, "state")
+    for day in ["2024-02-15", "2024-03-29"]:
+        landed.where(F.col("source_file").contains(day)).write.parquet(os.path.join(landing, day))
+        q = stream_ingest.start(spark, os.path.join(landing, "*"), landed.schema, roster, history_path, state)
+        q.awaitTermination()
+    history = spark.read.schema(ingest.HISTORY_SCHEMA).parquet(history_path)
+    got = sorted((r.org, str(r.uploaded_at), r.voms) for r in history.where(F.col("uploaded_at") >= "2024-02-01").collect())
+    assert got == _run_stream(spark, scratch(), 100)
