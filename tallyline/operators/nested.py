@@ -83,3 +83,15 @@ def present_paths(df: DataFrame, sections: Sequence[str], group: str) -> DataFra
     items = [F.struct(F.lit(p).alias("path"), F.col(f"p{i}").alias("present"))
              for i, (p, _) in enumerate(checks)]
     return flags.select(group, F.inline(F.array(*items)))
+
+
+def unwrap_lookup_text(df: DataFrame) -> DataFrame:
+    """Replace every struct column that carries a ``Text`` member by that member."""
+    cols = []
+    for field in df.schema.fields:
+        dtype = field.dataType
+        if isinstance(dtype, T.StructType) and "Text" in dtype.fieldNames():
+            cols.append(F.col(f"`{field.name}`").getField("Text").alias(field.name))
+        else:
+            cols.append(F.col(f"`{field.name}`"))
+    return df.select(*cols)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import fill_array_nulls
 from ..functions.time import PACIFIC, iso_with_offset, parse_us_time, to_zone
-from ..operators.nested import explode_sections, flatten_structs, present_paths
+from ..operators.nested import explode_sections, flatten_structs, present_paths, unwrap_lookup_text
 from ..operators.revisions import latest_rows
 from ..sources.tables import read_table
 
@@ -25,17 +25,13 @@ HEADER = ["ReportId", "Organization", "ReportPeriod", "ReportStatus", "ReportLas
 
 def flatten(reports: DataFrame) -> DataFrame:
     """One row per service row of each section, lookup objects reduced to their text."""
-    rows = explode_sections(reports, SECTIONS, HEADER)
-    item = F.col("item")
-    return rows.select(
-        *HEADER, "section", F.col("position").cast("int").alias("position"),
-        item.getField("Id").alias("row_id"),
-        item.getField("Mode").getField("Text").alias("mode"),
-        item.getField("Type").getField("Text").alias("type"),
-        item.getField("AnnualVehicleRevenueMiles").alias("vrm"),
-        item.getField("AnnualVehicleRevenueHours").alias("vrh"),
-        item.getField("AnnualUnlinkedTrips").alias("upt"),
-        item.getField("VehiclesOperatedMaxService").alias("voms"))
+    rows = explode_sections(reports, SECTIONS, HEADER).select(*HEADER, "section", "position", "item.*")
+    flat = unwrap_lookup_text(rows)
+    return flat.select(
+        *HEADER, "section", F.col("position").cast("int").alias("position"), F.col("Id").alias("row_id"),
+        F.col("Mode").alias("mode"), F.col("Type").alias("type"),
+        F.col("AnnualVehicleRevenueMiles").alias("vrm"), F.col("AnnualVehicleRevenueHours").alias("vrh"),
+        F.col("AnnualUnlinkedTrips").alias("upt"), F.col("VehiclesOperatedMaxService").alias("voms"))
 
 
 def modified_pacific(source_zone: str = "UTC"):

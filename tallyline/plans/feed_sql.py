@@ -70,3 +70,28 @@ SELECT id, createdTime, struct_pack(
   Contact := fields.Contact, Notes := fields.Notes, Active := fields.Active) AS fields
 FROM agency_records
 """
+
+_MEMBERS = ["Id", "Mode", "Type", "AnnualVehicleRevenueMiles", "AnnualVehicleRevenueHours", "AnnualUnlinkedTrips",
+            "VehiclesOperatedMaxService"]
+_TOP = ["ReportId", "Organization", "ReportPeriod", "ReportStatus", "ReportLastModifiedDate", *SECTIONS]
+
+
+def _presence() -> list[tuple[str, str]]:
+    out = [(c, f"{c} IS NOT NULL") for c in _TOP]
+    for s in SECTIONS:
+        out.append((f"{s}.Data", f"{s}.Data IS NOT NULL"))
+        for m in _MEMBERS:
+            out.append((f"{s}.Data.{m}", f"coalesce(len(list_filter({s}.Data, lambda x: x.{m} IS NOT NULL)) > 0, false)"))
+            if m in ("Mode", "Type"):
+                out.append((f"{s}.Data.{m}.Text",
+                            f"coalesce(len(list_filter({s}.Data, lambda x: x.{m}.Text IS NOT NULL)) > 0, false)"))
+    return out
+
+
+SCHEMA_DRIFT_SQL = "WITH p AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{path}' AS path, bool_or({expr}) FILTER (WHERE ReportPeriod = 2022) AS a, "
+    f"bool_or({expr}) FILTER (WHERE ReportPeriod = 2023) AS b FROM reports" for path, expr in _presence()) + """)
+SELECT path, CAST(CASE WHEN coalesce(a, false) THEN 2022 ELSE 2023 END AS BIGINT) AS present_in,
+  CAST(CASE WHEN coalesce(a, false) THEN 2023 ELSE 2022 END AS BIGINT) AS absent_in
+FROM p WHERE coalesce(a, false) <> coalesce(b, false)
+"""

@@ -57,3 +57,14 @@ SELECT 'service_landed' AS table_name, count(*) AS n_rows, 10 AS n_columns FROM
 UNION ALL SELECT 'fleet', count(*), 14 FROM fleet
 UNION ALL SELECT 'facilities', count(*), 19 FROM facilities
 """
+
+_NORMALIZED = (r"regexp_replace(replace(replace(regexp_replace(trim(column_name), '[ /.]', '_', 'g'), '-', ''), "
+               r"'#', 'num'), '[^0-9A-Za-z_]', '', 'g')")
+
+NORMALIZE_COLUMNS_SQL = f"""
+WITH c AS (
+  SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name AS original,
+    {_NORMALIZED} AS normalized
+  FROM information_schema.columns WHERE table_name IN ('service_landed', 'fleet', 'facilities'))
+SELECT *, count(*) OVER (PARTITION BY table_name, normalized) > 1 AS collision FROM c
+"""
