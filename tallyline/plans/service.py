@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import is_unbounded, is_undefined, safe_ratio
+from ..functions.numeric import is_unbounded, safe_ratio
 from ..operators.joins import roster_semi_join
 from ..operators.revisions import latest_revision
 from ..operators.rules import PeriodRule, as_findings, period_findings
@@ -40,7 +40,6 @@ MISSING_RULE = PeriodRule("check_missing_service", "missing_service", "missing",
                           report_change=False)
 ALL_SERVICE_RULES = [MISSING_RULE, *SERVICE_RULES]
 RULES_BY_NAME = {r.name: r for r in ALL_SERVICE_RULES}
-RATIO_METRICS = ["cost_per_hr", "miles_per_veh", "fare_rev_per_trip", "rev_speed", "trips_per_hr"]
 
 
 def service_panel(service: DataFrame, expenses: DataFrame, finance: DataFrame, roster: DataFrame,
@@ -88,37 +87,47 @@ def operating_rows(panel: DataFrame) -> DataFrame:
     return panel.na.fill(0.0, subset=PANEL_VALUES).where(F.col("kind") == "Operating")
 
 
-def with_metrics(operating: DataFrame) -> DataFrame:
-    """The five service ratios on every operating row, as value and unbounded-flag pairs.
+def per_mode() -> Window:
+    """Rows of one agency, DBA, mode and year (a null DBA is its own group)."""
+    return Window.partitionBy("org", "dba", "mode", "fiscal_year")
 
-    miles_per_veh divides the VRM summed over (org, dba, mode, year) by the
-    row's VOMS; fare_rev_per_trip divides the fares summed over (org, dba, year)
-    by the row's UPT.  Because the agency's fare total repeats on each mode row,
-    it is counted once per mode, as the form's checks always have.
+
+def per_agency() -> Window:
+    """Rows of one agency, DBA and year."""
+    return Window.partitionBy("org", "dba", "fiscal_year")
+
+
+def ratio_parts(value, vrm_per_mode: Column, fares_per_agency: Column) -> dict[str, tuple[Column, Column]]:
+    """Numerator and denominator of each service ratio.
+
+    ``value(name)`` gives a panel value with blanks as 0.  miles_per_veh divides
+    the VRM summed over the agency's operating rows of the same (dba, mode,
+    year) by the row's VOMS; fare_rev_per_trip divides the fares summed over the
+    agency's operating rows of the same (dba, year) by the row's UPT.  The
+    agency's fare total repeats on each of its mode rows, so it is counted once
+    per mode; the check is defined that way.
     """
-    per_mode = Window.partitionBy("org", "dba", "mode", "fiscal_year")
-    per_org = Window.partitionBy("org", "dba", "fiscal_year")
-    parts = {
-        "cost_per_hr": (F.col("mode_expenses"), F.col("vrh")),
-        "miles_per_veh": (F.sum("vrm").over(per_mode), F.col("voms")),
-        "fare_rev_per_trip": (F.sum("fare_revenues").over(per_org), F.col("upt")),
-        "rev_speed": (F.col("vrm"), F.col("vrh")),
-        "trips_per_hr": (F.col("upt"), F.col("vrh")),
+    return {
+        "cost_per_hr": (value("mode_expenses"), value("vrh")),
+        "miles_per_veh": (vrm_per_mode, value("voms")),
+        "fare_rev_per_trip": (fares_per_agency, value("upt")),
+        "rev_speed": (value("vrm"), value("vrh")),
+        "trips_per_hr": (value("upt"), value("vrh")),
     }
-    cols = []
-    for name, (num, den) in parts.items():
-        cols += [safe_ratio(num, den).alias(name), is_unbounded(num, den).alias(f"{name}_unbounded"),
-                 is_undefined(num, den).alias(f"{name}_undefined")]
-    return operating.select("*", *cols)
 
 
 def service_metrics(panel: DataFrame) -> DataFrame:
     """Per operating panel row: the five ratios (null on a zero denominator) and an unbounded flag."""
-    m = with_metrics(operating_rows(panel))
+    op = operating_rows(panel).select(
+        "*", F.sum("vrm").over(per_mode()).alias("_vrm_per_mode"),
+        F.sum("fare_revenues").over(per_agency()).alias("_fares_per_agency"))
+    parts = ratio_parts(F.col, F.col("_vrm_per_mode"), F.col("_fares_per_agency"))
     unbounded = F.lit(False)
-    for name in RATIO_METRICS:
-        unbounded = unbounded | F.col(f"{name}_unbounded")
-    return m.select("org", "dba", "fiscal_year", "mode", *RATIO_METRICS, unbounded.alias("unbounded"))
+    for num, den in parts.values():
+        unbounded = unbounded | is_unbounded(num, den)
+    return op.select("org", "dba", "fiscal_year", "mode",
+                     *[safe_ratio(num, den).alias(name) for name, (num, den) in parts.items()],
+                     unbounded.alias("unbounded"))
 
 
 def service_long(panel: DataFrame, rules: list[PeriodRule]) -> DataFrame:
@@ -134,17 +143,9 @@ def service_long(panel: DataFrame, rules: list[PeriodRule]) -> DataFrame:
     def op_sum(c: str, window: Window) -> Column:
         return F.sum(F.when(operating, filled[c])).over(window)
 
-    per_mode = Window.partitionBy("org", "dba", "mode", "fiscal_year")
-    per_org = Window.partitionBy("org", "dba", "fiscal_year")
-    panel = panel.select("*", op_sum("vrm", per_mode).alias("_vrm_per_mode"),
-                         op_sum("fare_revenues", per_org).alias("_fares_per_agency"))
-    ratios = {
-        "cost_per_hr": (filled["mode_expenses"], filled["vrh"]),
-        "miles_per_veh": (F.col("_vrm_per_mode"), filled["voms"]),
-        "fare_rev_per_trip": (F.col("_fares_per_agency"), filled["upt"]),
-        "rev_speed": (filled["vrm"], filled["vrh"]),
-        "trips_per_hr": (filled["upt"], filled["vrh"]),
-    }
+    panel = panel.select("*", op_sum("vrm", per_mode()).alias("_vrm_per_mode"),
+                         op_sum("fare_revenues", per_agency()).alias("_fares_per_agency"))
+    ratios = ratio_parts(filled.get, F.col("_vrm_per_mode"), F.col("_fares_per_agency"))
     blank = F.lit(False)
     for c in REQUIRED_SERVICE:
         blank = blank | F.col(c).isNull()
