@@ -7,15 +7,20 @@ One aggregate per agency over both years feeds all four checks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arrays import nonzero_labels
 from ..functions.numeric import to_cents
 from ..operators.rules import as_findings
+from ..session import run_dir
+from ..sources.sinks import write_findings_table
 from ..sources.tables import read_table
 
 THIS_YEAR, LAST_YEAR = 2023, 2022
+RUN_DATE = dt.date(2024, 6, 1)
 # Ownership flag columns of the A-10 form, in form order.
 OWNERSHIP_COLUMNS = ["owned_outright", "leased_under_lease_purchase", "leased_from_public_agency",
                      "leased_from_private_entity", "owned_by_service_contractor",
@@ -161,9 +166,10 @@ def check_facilities_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_findings(facilities_change(_agg(spark, data_dir)))
 
 
-def validate_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four A-10 facility findings."""
-    return validate_facilities_frames(read_table(spark, data_dir, "facilities"))
+def validate_facilities(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """All four A-10 facility findings, stored for the run date."""
+    findings = validate_facilities_frames(read_table(spark, data_dir, "facilities"))
+    return write_findings_table(findings, f"{run_dir(spark, 'facility-findings')}/findings", run_date)
 
 
 def prepare_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

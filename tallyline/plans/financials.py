@@ -7,15 +7,20 @@ vehicle inventory feeds the capital cross-check.  No roster filter applies.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exactly_one, is_multiple_of, round_half_even
 from ..operators.revisions import latest_revision
 from ..operators.rules import as_findings
+from ..session import run_dir
+from ..sources.sinks import write_findings_table
 from ..sources.tables import read_table
 
 THIS_YEAR, LAST_YEAR = 2023, 2022
+RUN_DATE = dt.date(2024, 6, 1)
 FINANCE_VALUES = ["revenues_expended", "total_expenses", "fare_revenues", "other_direct_funds",
                   "rural_grants", "state_funds", "local_funds", "other_federal_funds"]
 # Funding variables tested year over year, in report order.
@@ -278,7 +283,8 @@ def current_vehicle_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_inventory(read_table(spark, data_dir, "vehicles"))
 
 
-def validate_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All RR-20 financial findings for this year."""
-    return validate_financials_frames(read_table(spark, data_dir, "finance"),
-                                      read_table(spark, data_dir, "vehicles"))
+def validate_financials(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """All RR-20 financial findings for this year, stored for the run date."""
+    findings = validate_financials_frames(read_table(spark, data_dir, "finance"),
+                                          read_table(spark, data_dir, "vehicles"))
+    return write_findings_table(findings, f"{run_dir(spark, 'financial-findings')}/findings", run_date)

@@ -17,7 +17,7 @@ from ..functions.numeric import round_half_even
 from ..functions.text import strip_reporter_prefix
 from ..operators.rules import FINDINGS_SCHEMA
 from ..session import run_dir
-from ..sources.sinks import read_csv, write_csv, write_findings_report
+from ..sources.sinks import read_csv, write_csv, write_findings_report, write_findings_table
 from ..sources.tables import read_table
 from .facilities import validate_facilities_frames
 from .financials import validate_financials_frames
@@ -81,9 +81,10 @@ def cost_quantiles(metrics: DataFrame, this_year: int = THIS_YEAR, accuracy: int
     return per.select("mode", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
 
 
-def validation_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every findings family for the report year in one table."""
-    return run_findings(spark, data_dir)
+def validation_run_all(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+    """Every findings family for the report year in one table, stored for the run date."""
+    root = f"{run_dir(spark, 'run-findings')}/findings"
+    return write_findings_table(run_findings(spark, data_dir), root, run_date)
 
 
 def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ revision aggregates, the panel joins and the pairing, all keyed by agency.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from ..functions.numeric import is_unbounded, safe_ratio
 from ..operators.joins import roster_semi_join
 from ..operators.revisions import latest_revision
 from ..operators.rules import PeriodRule, as_findings, period_findings
+from ..session import run_dir
+from ..sources.sinks import write_findings_table
 from ..sources.tables import read_table
 
 THIS_YEAR, LAST_YEAR = 2023, 2022
+RUN_DATE = dt.date(2024, 6, 1)
 SERVICE_VALUES = ["vrm", "vrh", "upt", "sponsored_upt", "voms"]
 PANEL_VALUES = SERVICE_VALUES + ["mode_expenses", "fare_revenues"]
 PANEL_COLUMNS = ["org", "dba", "fiscal_year", "mode", "kind", *PANEL_VALUES]
@@ -277,6 +282,7 @@ def check_vehicles_zero_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_rule(spark, data_dir, "check_vehicles_zero_flip")
 
 
-def validate_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All RR-20 service findings for this year against last year."""
-    return validate_service_frames(*_inputs(spark, data_dir))
+def validate_service(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """All RR-20 service findings for this year against last year, stored for the run date."""
+    root = f"{run_dir(spark, 'service-findings')}/findings"
+    return write_findings_table(validate_service_frames(*_inputs(spark, data_dir)), root, run_date)

@@ -84,3 +84,16 @@ def write_jsonl_extract(df: DataFrame, base: str, table: str, run_date: dt.date,
         "ts", F.lit(run_time.strftime("%H:%M:%S")))
     out.write.mode("append").partitionBy("dt", "ts").option("compression", "gzip").json(path)
     return path
+
+
+def write_findings_table(findings: DataFrame, root: str, run_date: dt.date) -> DataFrame:
+    """Store a run's findings under ``root`` partitioned by run date; return that date's rows read back.
+
+    Rewriting a run date replaces only that date's partition.
+    """
+    dated = findings.withColumn("run_date", F.lit(run_date).cast("date"))
+    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(root))
+    schema = T.StructType([*findings.schema.fields, T.StructField("run_date", T.DateType())])
+    back = findings.sparkSession.read.schema(schema).parquet(root)
+    return back.where(F.col("run_date") == F.lit(run_date)).select(*findings.columns)

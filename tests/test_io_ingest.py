@@ -237,3 +237,15 @@ def test_stream_resumes_when_later_exports_land(spark):
     history = spark.read.schema(ingest.HISTORY_SCHEMA).parquet(history_path)
     got = sorted((r.org, str(r.uploaded_at), r.voms) for r in history.where(F.col("uploaded_at") >= "2024-02-01").collect())
     assert got == _run_stream(spark, scratch(), 100)
+
+
+def test_findings_table_rewrites_only_its_date(spark):
+    from tallyline.sources.sinks import write_findings_table
+
+    root = os.path.join(scratch(), "findings")
+    df = spark.createDataFrame([("c", "a", "pass")], "check string, org string, status string")
+    write_findings_table(df, root, dt.date(2024, 6, 1))
+    write_findings_table(df.union(df), root, dt.date(2024, 6, 2))
+    back = write_findings_table(df, root, dt.date(2024, 6, 2))
+    assert back.columns == df.columns and back.count() == 1
+    assert spark.read.parquet(root).count() == 2
