@@ -3,8 +3,9 @@
 Spark has no workbook reader, so each file is decoded inside its task: the
 ``binaryFile`` source hands every workbook to ``mapInPandas`` as one row, the
 zip container and sheet XML are parsed with the standard library, and each
-sheet row comes out keyed by its normalized header name.  Work is spread one
-file per task; nothing passes through the driver.
+sheet row comes out keyed by its normalized header name.  The files are spread
+evenly over the tasks and each is decoded whole inside one task; nothing passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def read_sheet_rows(content: bytes, sheet: str, header_rows: int = 1) -> list[tu
 
 
 def scan_workbooks(spark: SparkSession, path: str, sheet: str, header_rows: int = 1) -> DataFrame:
-    """Every row of sheet ``sheet`` in the ``.xlsx`` files under ``path``, one file per task."""
+    """Every row of sheet ``sheet`` in the ``.xlsx`` files under ``path``, files spread over the tasks."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", True).load(path).select("path", "content"))
 
