@@ -80,3 +80,22 @@ def test_running_totals_any_input(spark, rows):
         cum += n
         want[k] = (pos, cum)
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from([None, "x", "y"]),
+                          st.sampled_from([None, 1.0, 2.0]), st.booleans()), max_size=30))
+def test_row_set_comparison_matches_python_sets(spark, rows):
+    from tallyline.operators.changes import compare_row_sets
+
+    schema = "org string, a string, b double"
+    incoming = [(o, a, b) for o, a, b, side in rows if side]
+    stored = [(o, a, b) for o, a, b, side in rows if not side]
+    got = {r.org: (r.n_incoming, r.n_stored, r.same) for r in compare_row_sets(
+        spark.createDataFrame(incoming, schema), spark.createDataFrame(stored, schema), ["org"], ["a", "b"]).collect()}
+    want = {}
+    for org in {r[0] for r in incoming + stored}:
+        i = {r[1:] for r in incoming if r[0] == org}
+        s = {r[1:] for r in stored if r[0] == org}
+        want[org] = (len(i), len(s), i == s)
+    assert got == want
