@@ -1,0 +1,60 @@
+"""The workbook reader on a tiny hand-built workbook; its contents are made up for the test."""
+
+from __future__ import annotations
+
+import io
+import os
+import tempfile
+import zipfile
+
+from tallyline.sources.workbooks import read_sheet_rows, scan_workbooks, typed_rows
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def workbook() -> bytes:
+    sheet1 = (f'<worksheet xmlns="{MAIN}"><sheetData>'
+              '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>Annual VRM</t></is></c>'
+              '<c r="C1" t="s"><v>1</v></c></row>'
+              '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>12.5</v></c><c r="C2"><v>2023</v></c></row>'
+              '<row r="3"><c r="A3" t="inlineStr"><is><t xml:space="preserve">Beta, Rides </t></is></c>'
+              '<c r="C3"><v>2022</v></c></row>'
+              '</sheetData></worksheet>')
+    sheet2 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1"><v>1</v></c></row></sheetData></worksheet>'
+    shared = (f'<sst xmlns="{MAIN}"><si><t>Organization Legal Name</t></si><si><t>Fiscal Year</t></si>'
+              '<si><r><t>Alpha </t></r><r><t>Transit</t></r></si></sst>')
+    book = (f'<workbook xmlns="{MAIN}" xmlns:r="{RELS}"><sheets><sheet name="Notes" sheetId="2" r:id="rId2"/>'
+            '<sheet name="Service" sheetId="1" r:id="rId1"/></sheets></workbook>')
+    rels = (f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" Type="{RELS}/worksheet" '
+            'Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Type="{RELS}/worksheet" '
+            'Target="/xl/worksheets/sheet2.xml"/></Relationships>').replace("{RELS}", RELS)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/worksheets/sheet1.xml", sheet1)
+        z.writestr("xl/worksheets/sheet2.xml", sheet2)
+        z.writestr("xl/sharedStrings.xml", shared)
+    return buf.getvalue()
+
+
+def test_read_sheet_rows():
+    rows = read_sheet_rows(workbook(), "Service")
+    assert rows == [(2, {"Organization_Legal_Name": "Alpha Transit", "Annual_VRM": "12.5", "Fiscal_Year": "2023"}),
+                    (3, {"Organization_Legal_Name": "Beta, Rides ", "Fiscal_Year": "2022"})]
+    assert read_sheet_rows(workbook(), "Missing") == []
+
+
+def test_scan_workbooks_in_parallel(spark):
+    folder = tempfile.mkdtemp(prefix="tallyline-books-")
+    for name in ("a.xlsx", "b.xlsx", "notes.txt"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(workbook())
+    rows = typed_rows(scan_workbooks(spark, folder, "Service"),
+                      {"organization_legal_name": "string", "annual_vrm": "double", "fiscal_year": "bigint"})
+    got = sorted((os.path.basename(r.path), r.organization_legal_name, r.annual_vrm, r.fiscal_year)
+                 for r in rows.collect())
+    assert got == [("a.xlsx", "Alpha Transit", 12.5, 2023), ("a.xlsx", "Beta, Rides ", None, 2022),
+                   ("b.xlsx", "Alpha Transit", 12.5, 2023), ("b.xlsx", "Beta, Rides ", None, 2022)]
