@@ -215,3 +215,69 @@ def test_approx_counts_cover_agencies_without_active_vehicles(spark):
     out = {r.org: (r.a_est, r.i_est) for r in fleet.approx_fleet_counts(
         spark.createDataFrame(fl, FLEET), spark.createDataFrame(veh, VEH)).collect()}
     assert out == {"a": (40.0, 50.0), "r": (0.0, 0.0), "f": (1.0, 0.0)}
+
+
+@pytest.mark.parametrize("prev,cur,status,reason", [
+    (100.0, 130.0, "fail", "pct_change"), (100.0, 129.99, "pass", None), (100.0, 70.0, "fail", "pct_change"),
+    (0.0, 0.30, "fail", "from_zero"), (0.0, 0.29, "pass", None), (0.0, 0.0, "pass", None),
+    (98.56, 49.12, "fail", "pct_change")])
+def test_ratio_threshold_edges(spark, prev, cur, status, reason):
+    rule = PeriodRule("c", "m", "ratio", 0.30, None)
+    rows = [("a", "M", 2022, "m", prev, False), ("a", "M", 2023, "m", cur, False)]
+    r = findings(spark, rows, rule)["a", "M"]
+    assert (r.status, r.reason) == (status, reason)
+    if (prev, cur) == (98.56, 49.12):
+        assert r.pct_change == 50.2
+
+
+def test_new_dropped_and_undefined_modes(spark):
+    rule = PeriodRule("c", "m", "ratio", 0.30, None)
+    rows = [("a", "KEEP", 2022, "m", 1.0, False), ("a", "KEEP", 2023, "m", 1.0, False),
+            ("a", "NEW", 2023, "m", 5.0, False), ("a", "GONE", 2022, "m", 5.0, False),
+            ("a", "UNB", 2022, "m", 10.0, False), ("a", "UNB", 2023, "m", None, True),
+            ("a", "UND", 2022, "m", 10.0, False), ("a", "UND", 2023, "m", None, False),
+            ("a", "FROMUNB", 2022, "m", None, True), ("a", "FROMUNB", 2023, "m", 10.0, False)]
+    out = findings(spark, rows, rule)
+    assert set(out) == {("a", m) for m in ("KEEP", "NEW", "UNB", "UND", "FROMUNB")}
+    assert (out["a", "NEW"].status, out["a", "NEW"].reason) == ("fail", "from_zero")
+    assert (out["a", "UNB"].status, out["a", "UNB"].reason) == ("fail", "undefined_ratio")
+    assert out["a", "UND"].status == "pass" and out["a", "FROMUNB"].status == "pass"
+
+
+def test_level_from_zero_with_threshold(spark):
+    rule = PeriodRule("c", "vrm", "level", 0.30, None)
+    out = findings(spark, [("a", "M", 2022, "vrm", 0.0, False), ("a", "M", 2023, "vrm", 0.4, False)], rule)
+    assert (out["a", "M"].status, out["a", "M"].reason) == ("fail", "from_zero")
+
+
+def test_new_fleet_capital_branches(spark):
+    t = dt.datetime(2024, 1, 1)
+    new, old = dt.datetime(2023, 5, 1), dt.datetime(2015, 5, 1)
+    fin = [(org, None, 2023, "Capital", None, cap, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, t)
+           for org, cap in (("zero", 0.0), ("nine", 9.0), ("none_new", 9.0), ("no_inventory", 0.0))]
+    fin.append(("no_capital_row", None, 2023, "Operating", 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, t))
+    veh = [(org, f"{org}1", "Active", when, "OOPA", None, None, None, None, t)
+           for org, when in (("zero", new), ("nine", new), ("none_new", old), ("no_capital_row", new))]
+    agg = financials.agency_finance(financials.finance_current(fin_rows(spark, fin), (2023, 2022)), 2023, 2022)
+    counts = financials.new_fleet(spark.createDataFrame(veh, VEH), 2023)
+    out = {r.org: (r.status, r.reason) for r in
+           financials.financial_findings(agg, ["check_new_fleet_capital"], counts).collect()}
+    assert out == {"zero": ("fail", "no_capital"), "nine": ("pass", None), "none_new": ("warning", "no_new_fleet"),
+                   "no_capital_row": ("warning", "missing_row")}
+
+
+def test_empty_inputs_give_empty_results_with_schema(spark):
+    from tallyline.sources.tables import DECLARED_SCHEMAS
+
+    def empty(name):
+        return spark.createDataFrame([], DECLARED_SCHEMAS[name])
+
+    svc = service.validate_service_frames(empty("service"), empty("expenses"), empty("finance"), empty("roster"))
+    fin = financials.validate_financials_frames(empty("finance"), empty("vehicles"))
+    fac = facilities.validate_facilities_frames(empty("facilities"))
+    columns = ["check", "org", "mode", "check_id", "metric", "status", "reason", "value", "compared_to",
+               "pct_change", "description"]
+    for df in (svc, fin, fac):
+        assert df.count() == 0 and df.columns == columns
+    totals = fleet.fleet_totals(empty("fleet"), empty("vehicles"), empty("service"))
+    assert totals.count() == 0 and totals.columns[0] == "org"
