@@ -281,3 +281,22 @@ def test_empty_inputs_give_empty_results_with_schema(spark):
         assert df.count() == 0 and df.columns == columns
     totals = fleet.fleet_totals(empty("fleet"), empty("vehicles"), empty("service"))
     assert totals.count() == 0 and totals.columns[0] == "org"
+
+
+def test_panel_dba_matching(spark):
+    from tallyline.sources.tables import DECLARED_SCHEMAS
+
+    t = dt.datetime(2024, 1, 1)
+    svc = [("same", None, 2023, "M", 1.0, 1.0, 1.0, None, 1.0, t), ("differs", "X", 2023, "M", 1.0, 1.0, 1.0, None, 1.0, t),
+           ("last", None, 2022, "M", 1.0, 1.0, 1.0, None, 1.0, None)]
+    exp = [("same", None, 2023, "M", "Operating", 5.0, t), ("differs", "Y", 2023, "M", "Operating", 5.0, t),
+           ("last", "LX", 2022, "M", "Operating", 5.0, None)]
+    fin = [(o, d, y, "Operating", 1.0, 1.0, 7.0, 0.0, 0.0, 0.0, 0.0, 0.0, s)
+           for o, d, y, s in (("same", None, 2023, t), ("differs", "X", 2023, t), ("last", "LF", 2022, None))]
+    roster = [("same", 1), ("differs ", 2), (" last", 3)]
+    panel = service.service_panel(spark.createDataFrame(svc, DECLARED_SCHEMAS["service"]),
+                                  spark.createDataFrame(exp, DECLARED_SCHEMAS["expenses"]),
+                                  spark.createDataFrame(fin, DECLARED_SCHEMAS["finance"]),
+                                  spark.createDataFrame(roster, DECLARED_SCHEMAS["roster"]))
+    got = {(r.org, r.dba, r.mode_expenses, r.fare_revenues) for r in panel.collect()}
+    assert got == {("same", None, 5.0, 7.0), ("last", "LX", 5.0, 7.0)}
