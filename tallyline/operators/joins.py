@@ -50,7 +50,7 @@ HOT_KEY_ROWS = 2_000_000
 
 
 def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], rows_col: str, how: str = "inner",
-              hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+              hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS, keep_salt: bool = False) -> DataFrame:
     """Join a large table to a table with one row per key, splitting hot keys over ``buckets`` tasks.
 
     ``small[rows_col]`` holds each key's row count on the large side (the
@@ -60,7 +60,8 @@ def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], rows_col: s
     hot key's rows get a salt from a deterministic hash of the whole row (a
     retried task salts the same way) and its small-side row is replicated once
     per salt; cold keys keep salt 0 and are not replicated.  Keys match
-    null-safely.
+    null-safely.  With ``keep_salt`` the ``_salt`` column is kept; equal rows
+    share a salt.
     """
     hot = F.col(rows_col) > F.lit(hot_rows)
     hot_keys = small.where(hot).select(*[F.col(k).alias(f"_h_{k}") for k in keys]).withColumn("_hot", F.lit(True))
@@ -72,7 +73,7 @@ def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], rows_col: s
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys] + [F.col("_salt") == F.col("_salt_r")]
     joined = salted_big.join(salted_small, cond, how)
     right_only = [] if how in ("left_semi", "left_anti") else ["_salt_r", *[f"_s_{k}" for k in keys]]
-    return joined.drop("_salt", *right_only)
+    return joined.drop(*right_only) if keep_salt else joined.drop("_salt", *right_only)
 
 
 def union_by_name(*frames: DataFrame) -> DataFrame:
