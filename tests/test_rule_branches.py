@@ -300,3 +300,17 @@ def test_panel_dba_matching(spark):
                                   spark.createDataFrame(roster, DECLARED_SCHEMAS["roster"]))
     got = {(r.org, r.dba, r.mode_expenses, r.fare_revenues) for r in panel.collect()}
     assert got == {("same", None, 5.0, 7.0), ("last", "LX", 5.0, 7.0)}
+
+
+def test_a10_contract_reports_structure_and_values_together(spark):
+    from tallyline.plans import forms
+
+    rows = [("a", "x", "WA", "o", "r", 2021, "DR", "DO", "owned_outright", 1.0, 0.0, 0.0, -1.0, 0.0, "extra")]
+    schema = ("agency string, city string, state string, organization_type string, reporter_type string, "
+              "year bigint, mode string, tos string, ownerships string, under_200_vehicles double, "
+              "vehicles_200_to_300 double, over_300_vehicles double, total_facilities double, "
+              "heavy_maintenance_facilities double, note string")
+    df = spark.createDataFrame(rows, schema).drop("heavy_maintenance_facilities")
+    got = {(r.column_name, r.check, r.failure_case) for r in forms.a10_contract(df).collect()}
+    assert got == {("heavy_maintenance_facilities", "missing_column", None), ("note", "extra_column", None),
+                   ("state", "equals", "WA"), ("year", "in_range", "2021"), ("total_facilities", "min_value", "-1.0")}
