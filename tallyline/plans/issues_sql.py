@@ -14,7 +14,7 @@ ISSUES_PER_YEAR_SQL = "SELECT year, count(*) AS n FROM issues GROUP BY year"
 ISSUES_PARETO_SQL = """
 WITH k AS (SELECT * FROM issues WHERE check_id IS NOT NULL),
 cy AS (SELECT check_id, year, count(*) AS n FROM k GROUP BY ALL),
-c AS (SELECT check_id, sum(n) AS total_issues FROM cy GROUP BY check_id),
+c AS (SELECT check_id, CAST(sum(n) AS BIGINT) AS total_issues FROM cy GROUP BY check_id),
 s AS (SELECT *, round_even(total_issues * 100.0 / (SELECT count(*) FROM k) * 100, 0) / 100 AS pct_total FROM c),
 r AS (SELECT *, sum(CAST(pct_total AS DECIMAL(20,2))) OVER (
         ORDER BY total_issues DESC, check_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM s)
@@ -97,7 +97,7 @@ FROM p GROUP BY check_id
 """
 
 ISSUES_COMMENT_COUNTS_SQL = f"""
-SELECT CAST(length(comment_history) - length(replace(comment_history, 'GMT', '')) AS INTEGER) / 3 AS n_comments,
+SELECT CAST((length(comment_history) - length(replace(comment_history, 'GMT', ''))) // 3 AS INTEGER) AS n_comments,
   check_id, {MASK_OUTER} AS template, count(*) AS freq
 FROM issues WHERE comment_history IS NOT NULL GROUP BY ALL
 """
