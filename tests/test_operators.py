@@ -130,3 +130,13 @@ def test_hot_keys_split_without_changing_results(spark):
     assert "xxhash64" in plan
     assert sorted(map(tuple, split.collect()), key=repr) == plain
     assert len(plain) == 20 + 1 + 1
+
+
+def test_roster_filter_trims_and_never_repeats_rows(spark):
+    from tallyline.operators.joins import roster_semi_join
+
+    rows = [("Hot Transit", i) for i in range(200)] + [(" Cold Transit ", 1), ("Cold Transit", 1), ("Other", 1)]
+    df = spark.createDataFrame(rows, "org string, v int")
+    roster = spark.createDataFrame([("Hot Transit ",), ("Hot Transit",), ("Cold Transit",)], "org string")
+    got = roster_semi_join(df, roster, buckets=4).collect()
+    assert sorted(map(tuple, got)) == sorted(r for r in rows if r[0] != "Other")
