@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 
 def roster_semi_join(df: DataFrame, roster: DataFrame, name_col: str = "org",
-                     roster_col: str = "org", buckets: int = 16) -> DataFrame:
+                     roster_col: str = "org", buckets: int = 1) -> DataFrame:
     """Rows of ``df`` whose trimmed name is a trimmed roster name.
 
-    A semi join never repeats a row, however many roster entries match.  The
-    roster holds one row per agency, so it is replicated once per salt and each
-    ``df`` row is salted by a deterministic hash of the row: an agency holding a
-    large share of the rows is matched by ``buckets`` tasks instead of one when
-    the roster is too large to broadcast.
+    A semi join never repeats a row, however many roster entries match.  For
+    rows not yet reduced per agency (a raw history), pass ``buckets`` > 1: the
+    roster, one row per agency, is replicated once per salt and each ``df`` row
+    is salted by a deterministic hash of the row, so an agency holding a large
+    share of the rows is matched by ``buckets`` tasks instead of one when the
+    roster is too large to broadcast.
     """
+    if buckets <= 1:
+        names = roster.select(F.trim(F.col(roster_col)).alias("_roster_name"))
+        return df.join(names, F.trim(df[name_col]) == F.col("_roster_name"), "left_semi")
     names = (roster.select(F.trim(F.col(roster_col)).alias("_roster_name")).distinct()
              .withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)).cast("int"))

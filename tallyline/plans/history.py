@@ -32,7 +32,8 @@ def service_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_on_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service history rows of roster agencies, names matched after trimming."""
-    return roster_semi_join(read_table(spark, data_dir, "service"), read_table(spark, data_dir, "roster"))
+    return roster_semi_join(read_table(spark, data_dir, "service"), read_table(spark, data_dir, "roster"),
+                            buckets=16)
 
 
 def inventory_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

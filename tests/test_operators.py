@@ -139,4 +139,5 @@ def test_roster_filter_trims_and_never_repeats_rows(spark):
     df = spark.createDataFrame(rows, "org string, v int")
     roster = spark.createDataFrame([("Hot Transit ",), ("Hot Transit",), ("Cold Transit",)], "org string")
     got = roster_semi_join(df, roster, buckets=4).collect()
+    assert sorted(map(tuple, roster_semi_join(df, roster).collect())) == sorted(map(tuple, got))
     assert sorted(map(tuple, got)) == sorted(r for r in rows if r[0] != "Other")
