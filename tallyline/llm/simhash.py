@@ -170,3 +170,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+    """The documents that name their component: the one with the smallest id of each group."""
+    rest = near_duplicates(docs, **options).where(~same(F.col("doc_id"), F.col("component_id"))).select("doc_id")
+    return docs.join(rest.distinct(), "doc_id", "left_anti").select(docs.columns)
