@@ -6,6 +6,7 @@ Every stage takes ``(spark, docs, data_dir)`` and works on what the stage before
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.llm.bpe import encode_documents
 from tallyline.llm.common import documents, stored
@@ -22,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without lines that repeat earlier ones."""
-    return without_repeated_lines(docs)
+    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
