@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyline.llm.common import documents, same, stored, text_or_empty
 
 SIMILARITY = 0.8
-BLANKS = r"[\x20\x09-\x0D]+"
+#: Blanks other than the space and the end of a line.
+BLANKS = "\t\x0b\x0c\r"
 #: Entries of the word-frequency table and of the table of lines to verify: fixed, at any size of input.
 TABLE = 65_536
 
@@ -30,20 +31,26 @@ def fixed_table(rows: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
 
 
+def words_of(text: Column | str) -> Column:
+    return F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " ")
+
+
 def all_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``at`` (document id and line number) and the distinct ``words`` of every line that has any."""
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
-    words = F.array_remove(F.array_distinct(F.split("line", BLANKS)), "")
+    words = F.array_remove(F.array_distinct(words_of("line")), "")
     return rows.select(F.struct("id", "pos").alias("at"), words.alias("words")).where(F.size("words") > 0)
 
 
 def with_codes(lines: DataFrame, frequency: Column) -> DataFrame:
-    """Adds ``codes``: the words as longs, the rarest first, and ``n``, their number."""
-    def code(word: Column) -> Column:
-        level = F.element_at(frequency, (F.pmod(F.xxhash64(word), F.lit(TABLE)) + 1).cast("int"))
-        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.lit(1), word), 7))
+    """Adds ``codes``: the words as longs, the rarest first, and ``n``, their number.
 
-    return lines.withColumn("codes", F.sort_array(F.transform("words", code))).withColumn("n", F.size("codes"))
+    ``frequency`` has the highest bits of a word's code at the place of the word's lowest bits.
+    """
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    codes = F.transform(hashes, lambda h: F.element_at(frequency, (h.bitwiseAND(TABLE - 1) + 1).cast("int"))
+                        .bitwiseOR(F.shiftrightunsigned(h, 7)))
+    return lines.withColumn("codes", F.sort_array(codes)).withColumn("n", F.size("codes"))
 
 
 def least_common(n: Column, m: Column, similarity: float) -> Column:
@@ -84,16 +91,15 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
     """``at`` of every line with words that no earlier line repeats or nearly repeats."""
     lines = all_lines(docs, id_col, text_col)
-    counts = lines.select(F.explode("words").alias("word")).groupBy(
-        F.pmod(F.xxhash64("word"), F.lit(TABLE)).cast("int").alias("place")).count()
-    coded = with_codes(lines, fixed_table(counts.select("place", F.floor(F.log2("count")))))
+    words = docs.select(F.explode(words_of(F.translate(text_or_empty(text_col), "\n", " "))).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(TABLE - 1).cast("int").alias("place")).count()
+    coded = with_codes(lines, fixed_table(counts.select("place", F.shiftleft(F.floor(F.log2("count")), 57))))
 
     # Exact repeats: the first line of each word set stays.
     rarest = F.slice("codes", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
     sketch = F.aggregate("codes", F.lit(0).cast("long"), lambda seen, c: seen.bitwiseXOR(one_bit(c)))
-    text = F.array_join("codes", ",")
     keyed = coded.select("at", "n", sketch.alias("sketch"), rarest.alias("rarest"),
-                         F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("key2"))
+                         F.xxhash64("codes").alias("key"), F.xxhash64(F.lit(1), "codes").alias("key2"))
     nth = F.row_number().over(Window.partitionBy("key", "key2").orderBy("at"))
     distinct = stored(keyed.withColumn("nth", nth).where("nth = 1").drop("nth", "key", "key2"), "lines")
 
@@ -106,19 +112,21 @@ def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str
     slot = F.pmod(F.shiftright(place, 6), F.lit(TABLE)).cast("int")
     bitmap = fixed_table(near.groupBy(slot.alias("place")).agg(F.bit_or(one_bit(place))))
     marked = F.element_at(bitmap, slot + 1).bitwiseAND(one_bit(place)) != 0
-    sets = stored(coded.where(marked).select("at", "codes").join(near, "at", "left_semi").dropDuplicates(["at"])
-                  .join(distinct, "at"), "lines")
+    sets = stored(coded.where(marked).select("at", "n", sketch.alias("sketch"), rarest.alias("rarest"), "codes")
+                  .join(near, "at", "left_semi"), "lines")
 
     # In a large group of near copies almost every line matches the first line with one of its
     # rare words. The few that don't are compared with all earlier ones.
     words = postings(sets)
-    leaders = words.groupBy("word").agg(F.min("at").alias("earlier"))
-    pairs = words.join(leaders, "word").where("earlier < at").select(F.col("at").alias("later"), "earlier")
-    removed = stored(verified(pairs, sets, similarity), "lines")
+    leaders = words.groupBy("word").agg(F.min(F.struct("at", "n", "place", "sketch")).alias("first")).select("word", "first.*")
+
+    def earlier(others: DataFrame, lines: DataFrame) -> DataFrame:
+        pairs = others.alias("x").join(lines.alias("y"), may_match(similarity) & (F.col("y.at") < F.col("x.at")))
+        return pairs.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier"))
+
+    removed = stored(verified(earlier(words, leaders), sets, similarity), "lines")
     others = postings(sets.join(removed, "at", "left_anti"))
-    pairs = others.alias("x").join(words.alias("y"), may_match(similarity) & (F.col("y.at") < F.col("x.at")))
-    pairs = pairs.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier"))
-    removed = removed.union(verified(pairs, sets, similarity))
+    removed = removed.union(verified(earlier(others, words), sets, similarity))
     return distinct.select("at").join(removed, "at", "left_anti")
 
 

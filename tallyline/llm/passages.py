@@ -33,8 +33,10 @@ GRAM = 64
 PIECE = 400_000
 #: Words of 64 bits in a bitmap.
 BITMAP = 1 << 19
+#: Bytes of stretches sorted at a time, unless one group has more.
+SORTED = 2_000_000
 #: Stretches under one gram that a task sorts together; more are split by where the gram lies.
-TOGETHER = 20_000
+TOGETHER = 8_000
 LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
 
 
@@ -219,12 +221,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     cut = cut.withColumn("digit", F.when(F.col("parts") > 1, F.xxhash64(core)).otherwise(F.lit(0)))
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [*batches]
-        if parts:
-            yield shared_windows(pd.concat(parts, ignore_index=True), length)
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += int(batch["stretch"].str.len().sum())
+            if size > SORTED:
+                rows = pd.concat(waiting, ignore_index=True)
+                group = rows[["gram", "part", "digit"]]
+                whole = (group != group.iloc[-1]).any(axis=1)  # all but the last group, which may go on
+                if whole.any():
+                    yield shared_windows(rows[whole], length)
+                waiting, size = [rows[~whole]], 0
+        if waiting:
+            yield shared_windows(pd.concat(waiting, ignore_index=True), length)
 
     spans = (cut.select("gram", "whole", "stretch", "first", "last", "part", "digit").repartition("gram", "part", "digit")
-             .mapInPandas(sort, "gram long, whole long, from int, to int"))
+             .sortWithinPartitions("gram", "part", "digit").mapInPandas(sort, "gram long, whole long, from int, to int"))
     everywhere = stretches.where("copies > 1").select("gram", "whole", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
     spans = spans.join(everywhere, ["gram", "whole"], "left_anti").unionByName(everywhere)
     spans = spans.groupBy("gram", "whole").agg(F.collect_list(F.struct("from", "to")).alias("spans"))

@@ -24,7 +24,7 @@ from tallyline.llm.components import connected_components, forest
 SHINGLE = 4
 MOST_BITS = 4
 #: Distinct fingerprints at home in one shard, about.
-SHARD = 32_768
+SHARD = 65_536
 #: Fingerprints that the driver sees to choose vantage points from.
 SAMPLE = 8_192
 #: Below this many fingerprints a branch is compared directly.
@@ -92,9 +92,10 @@ def deal(bits: np.ndarray, nodes: list[tuple[int, int]], reach: int) -> Iterator
             continue
         vantage, radius = nodes[node]
         far = np.bitwise_count(own ^ np.uint64(vantage)).astype(np.int16)
-        inner, outer = far - reach <= radius, far + reach > radius
+        # Two that part here meet on the inner side, so nothing at home there visits the outer one.
+        inner, outer = far - reach <= radius, np.where(home, far, far + reach) > radius
         todo += [(2 * node + 1, own[inner], home[inner] & (far[inner] <= radius)),
-                 (2 * node + 2, own[outer], home[outer] & (far[outer] > radius))]
+                 (2 * node + 2, own[outer], home[outer])]
 
 
 def near_pairs(home: np.ndarray, others: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
