@@ -3,7 +3,7 @@
 An exact set-similarity join over the words of all distinct lines. Each line's words are
 ordered by rarity; two lines of Jaccard similarity t must share a word among the rarest few of
 both (prefix filter), at places that leave room for enough common words (positional filter),
-and be of like length. A 64-bit parity sketch of the words bounds their difference from below.
+and be of like length. Parity sketches of the words bound their difference from below.
 What passes is verified on the full word sets. Only DataFrame functions are used.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tallyline.llm.common import documents, same, stored, text_or_empty
 
 SIMILARITY = 0.8
-#: Blanks other than the space and the end of a line.
-BLANKS = "\t\x0b\x0c\r"
+#: Trimmed from both ends of a line.
+BLANKS = " \t\x0b\x0c\r"
 #: Entries of the word-frequency table and of the table of lines to verify: fixed, at any size of input.
 TABLE = 65_536
 
@@ -31,14 +31,10 @@ def fixed_table(rows: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
 
 
-def words_of(text: Column | str) -> Column:
-    return F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " ")
-
-
 def all_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``at`` (document id and line number) and the distinct ``words`` of every line that has any."""
+    """``at`` (document id and line number) and the distinct ``words``, split at spaces, of every line that has any."""
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
-    words = F.array_remove(F.array_distinct(words_of("line")), "")
+    words = F.array_remove(F.array_distinct(F.split(F.btrim("line", F.lit(BLANKS)), " ")), "")
     return rows.select(F.struct("id", "pos").alias("at"), words.alias("words")).where(F.size("words") > 0)
 
 
@@ -63,9 +59,17 @@ def one_bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
 
 
+def sketches(codes: str) -> list[Column]:
+    """Two longs with a bit for every place where an odd number of words fall."""
+    def sketch(shift: int) -> Column:
+        return F.aggregate(codes, F.lit(0).cast("long"), lambda seen, c: seen.bitwiseXOR(one_bit(F.shiftright(c, shift))))
+
+    return [sketch(0).alias("sketch"), sketch(6).alias("sketch2")]
+
+
 def postings(lines: DataFrame) -> DataFrame:
     """One row for each of a line's rarest words, so many that similar lines share one."""
-    return lines.select("at", "n", "sketch", F.posexplode("rarest").alias("place", "word"))
+    return lines.select("at", "n", "sketch", "sketch2", F.posexplode("rarest").alias("place", "word"))
 
 
 def may_match(similarity: float) -> Column:
@@ -73,7 +77,7 @@ def may_match(similarity: float) -> Column:
     n, m = F.col("x.n"), F.col("y.n")
     common = least_common(n, m, similarity)
     room = F.least(n - F.col("x.place"), m - F.col("y.place"))
-    differ = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    differ = F.greatest(*(F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in ("sketch", "sketch2")))
     return ((F.col("x.word") == F.col("y.word")) & (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9)
             & (room >= common) & (differ <= n + m - 2 * common))
 
@@ -91,14 +95,14 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
     """``at`` of every line with words that no earlier line repeats or nearly repeats."""
     lines = all_lines(docs, id_col, text_col)
-    words = docs.select(F.explode(words_of(F.translate(text_or_empty(text_col), "\n", " "))).alias("word"))
+    words = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(TABLE - 1).cast("int").alias("place")).count()
     coded = with_codes(lines, fixed_table(counts.select("place", F.shiftleft(F.floor(F.log2("count")), 57))))
 
     # Exact repeats: the first line of each word set stays.
     rarest = F.slice("codes", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
-    sketch = F.aggregate("codes", F.lit(0).cast("long"), lambda seen, c: seen.bitwiseXOR(one_bit(c)))
-    keyed = coded.select("at", "n", sketch.alias("sketch"), rarest.alias("rarest"),
+    rarest = F.transform(rarest, lambda c: c.bitwiseAND(0x7FFFFFFF).cast("int"))  # enough to find candidates
+    keyed = coded.select("at", "n", *sketches("codes"), rarest.alias("rarest"),
                          F.xxhash64("codes").alias("key"), F.xxhash64(F.lit(1), "codes").alias("key2"))
     nth = F.row_number().over(Window.partitionBy("key", "key2").orderBy("at"))
     distinct = stored(keyed.withColumn("nth", nth).where("nth = 1").drop("nth", "key", "key2"), "lines")
@@ -112,13 +116,13 @@ def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str
     slot = F.pmod(F.shiftright(place, 6), F.lit(TABLE)).cast("int")
     bitmap = fixed_table(near.groupBy(slot.alias("place")).agg(F.bit_or(one_bit(place))))
     marked = F.element_at(bitmap, slot + 1).bitwiseAND(one_bit(place)) != 0
-    sets = stored(coded.where(marked).select("at", "n", sketch.alias("sketch"), rarest.alias("rarest"), "codes")
+    sets = stored(coded.where(marked).select("at", "n", *sketches("codes"), rarest.alias("rarest"), "codes")
                   .join(near, "at", "left_semi"), "lines")
 
     # In a large group of near copies almost every line matches the first line with one of its
     # rare words. The few that don't are compared with all earlier ones.
     words = postings(sets)
-    leaders = words.groupBy("word").agg(F.min(F.struct("at", "n", "place", "sketch")).alias("first")).select("word", "first.*")
+    leaders = words.groupBy("word").agg(F.min(F.struct("at", "n", "place", "sketch", "sketch2")).alias("first")).select("word", "first.*")
 
     def earlier(others: DataFrame, lines: DataFrame) -> DataFrame:
         pairs = others.alias("x").join(lines.alias("y"), may_match(similarity) & (F.col("y.at") < F.col("x.at")))
@@ -142,7 +146,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_c
     keep = stored(lines_to_keep(docs, similarity, id_col, text_col).groupBy("at.id").agg(
         F.collect_list("at.pos").alias("pos")), "lines").select(F.struct("id", "pos").alias("__keep"))
     kept = F.coalesce("__keep.pos", F.array().cast("array<int>"))
-    lines = F.filter(F.split(text_col, "\n"), lambda line, pos: F.array_contains(kept, pos) | ~line.rlike("[^\\x20\\x09-\\x0D]"))
+    lines = F.filter(F.split(text_col, "\n"), lambda line, pos: F.array_contains(kept, pos) | (F.btrim(line, F.lit(BLANKS)) == ""))
     joined = docs.join(keep, same(docs[id_col], F.col("__keep.id")), "left")
     return joined.withColumn(text_col, F.array_join(lines, "\n")).select(docs.columns)
 
