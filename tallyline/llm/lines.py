@@ -87,7 +87,7 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     later = lines.select(F.col("at").alias("later"), F.col("codes").alias("a"))
     earlier = lines.select(F.col("at").alias("earlier"), F.col("codes").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    return (pairs.distinct().join(later, "later").join(earlier, "earlier")
+    return (pairs.join(later, "later").join(earlier, "earlier")
             .where(common >= least_common(F.size("a"), F.size("b"), similarity))
             .select(F.col("later").alias("at")).distinct())
 
@@ -119,18 +119,24 @@ def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str
     sets = stored(coded.where(marked).select("at", "n", *sketches("codes"), rarest.alias("rarest"), "codes")
                   .join(near, "at", "left_semi"), "lines")
 
-    # In a large group of near copies almost every line matches the first line with one of its
-    # rare words. The few that don't are compared with all earlier ones.
+    # In a large group of near copies almost every line matches the first line with its rare
+    # words; each line is compared with the one that leads most of them. The few that don't match
+    # are compared with all earlier lines.
     words = postings(sets)
     leaders = words.groupBy("word").agg(F.min(F.struct("at", "n", "place", "sketch", "sketch2")).alias("first")).select("word", "first.*")
 
     def earlier(others: DataFrame, lines: DataFrame) -> DataFrame:
         pairs = others.alias("x").join(lines.alias("y"), may_match(similarity) & (F.col("y.at") < F.col("x.at")))
-        return pairs.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier"))
+        return pairs.groupBy(F.col("x.at").alias("later"), F.col("y.at").alias("earlier"), F.col("x.n").alias("n"),
+                             F.col("y.n").alias("m")).agg(F.count("*").alias("shared"))
 
-    removed = stored(verified(earlier(words, leaders), sets, similarity), "lines")
+    most = earlier(words, leaders).groupBy("later").agg(F.max_by("earlier", "shared").alias("earlier"))
+    removed = stored(verified(most, sets, similarity), "lines")
     others = postings(sets.join(removed, "at", "left_anti"))
-    removed = removed.union(verified(earlier(others, words), sets, similarity))
+    # Common words are rare in both lines, and counted, or come after the rarest ones of one line.
+    after = F.ceil(F.greatest("n", "m") * similarity - 1e-9) - 1
+    enough = F.col("shared") >= least_common(F.col("n"), F.col("m"), similarity) - after
+    removed = removed.union(verified(earlier(others, words).where(enough), sets, similarity))
     return distinct.select("at").join(removed, "at", "left_anti")
 
 
