@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A brace pair whose content has no whitespace, such as {10,529.55} or {N/A}.
-VALUE_SLOT = r"\{\S*\}"
+# A brace pair whose content has no whitespace or brace, such as {10,529.55} or {N/A}.
+VALUE_SLOT = r"\{[^\s{}]*\}"
 # From the first brace of a line to its last (the dot stops at line breaks).
 OUTER_SLOTS = r"\{.*\}"
 # The content of one value slot.
-VALUE_SLOT_CONTENT = r"\{(\S*)\}"
+VALUE_SLOT_CONTENT = r"\{([^\s{}]*)\}"
 # A plain decimal number once thousands separators are removed.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The numeric prefix of a reporter, e.g. "90123 - ".

@@ -37,11 +37,22 @@ def explode_sections(df: DataFrame, sections: Sequence[str], header: Sequence[st
     """One row per element of each section's ``Data`` list, with section name and 0-based position.
 
     All sections are gathered into one array per record and exploded once, so
-    the feed is scanned a single time.
+    the feed is scanned a single time.  Rows have the members of all sections,
+    null where a section lacks one.
     """
+    members: dict[str, T.DataType] = {}
+    for s in sections:
+        for field in df.schema[s].dataType["Data"].dataType.elementType.fields:
+            members.setdefault(field.name, field.dataType)
+
     def tag(section: str):
+        own = df.schema[section].dataType["Data"].dataType.elementType.fieldNames()
+
+        def item(x: Column) -> Column:
+            return F.struct(*[(x.getField(m) if m in own else F.lit(None)).cast(t).alias(m) for m, t in members.items()])
+
         return lambda x, i: F.struct(F.lit(section).alias("section"), i.alias("position"),
-                                     x.alias("item"))
+                                     F.when(x.isNotNull(), item(x)).alias("item"))
 
     parts = []
     for s in sections:

@@ -22,16 +22,24 @@ from ..sources.tables import read_table
 SECTIONS = ["NTDReportingRR20_Rural", "NTDReportingRR20_Intercity", "NTDReportingRR20_Urban_Tribal"]
 HEADER = ["ReportId", "Organization", "ReportPeriod", "ReportStatus", "ReportLastModifiedDate"]
 
+MEASURES = {"AnnualVehicleRevenueMiles": "vrm", "AnnualVehicleRevenueHours": "vrh", "AnnualUnlinkedTrips": "upt",
+            "VehiclesOperatedMaxService": "voms"}
+FLAT_COLUMNS = [*HEADER, "section", "position", "row_id", "mode", "type", *MEASURES.values()]
+
 
 def flatten(reports: DataFrame) -> DataFrame:
-    """One row per service row of each section, lookup objects reduced to their text."""
+    """One row per service row of each section, lookup objects reduced to their text.
+
+    Members of the section rows beyond the declared ones follow under their own names.
+    """
     rows = explode_sections(reports, SECTIONS, HEADER).select(*HEADER, "section", "position", "item.*")
     flat = unwrap_lookup_text(rows)
+    declared = {"section", "position", "Id", "Mode", "Type", *MEASURES, *HEADER}
+    more = [F.col(f"`{c}`") for c in flat.columns if c not in declared]
     return flat.select(
         *HEADER, "section", F.col("position").cast("int").alias("position"), F.col("Id").alias("row_id"),
         F.col("Mode").alias("mode"), F.col("Type").alias("type"),
-        F.col("AnnualVehicleRevenueMiles").alias("vrm"), F.col("AnnualVehicleRevenueHours").alias("vrh"),
-        F.col("AnnualUnlinkedTrips").alias("upt"), F.col("VehiclesOperatedMaxService").alias("voms"))
+        *[F.col(c).alias(name) for c, name in MEASURES.items()], *more)
 
 
 def modified_pacific(source_zone: str = "UTC"):
@@ -94,8 +102,13 @@ def record_lists(records: DataFrame) -> DataFrame:
 
 
 def flatten_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested report feed as one row per section service row."""
-    return flatten(read_table(spark, data_dir, "reports"))
+    """Store the nested report feed as one row per section service row; return its declared columns."""
+    from ..session import run_dir
+
+    path = f"{run_dir(spark, 'flat-reports')}/rows"
+    flat = flatten(read_table(spark, data_dir, "reports", declared=False))
+    flat.write.parquet(path)
+    return spark.read.schema(flat.schema).parquet(path).select(*FLAT_COLUMNS)
 
 
 def report_section_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +128,7 @@ def latest_report_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report fields present in one period and absent in the other."""
-    return schema_drift_paths(read_table(spark, data_dir, "reports"))
+    return schema_drift_paths(read_table(spark, data_dir, "reports", declared=False))
 
 
 def fill_record_array_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +138,12 @@ def fill_record_array_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosted records with nested fields lifted to columns."""
-    return flatten_structs(read_table(spark, data_dir, "agency_records"))
+    return flatten_structs(read_table(spark, data_dir, "agency_records", declared=False))
 
 
 def export_records(records: DataFrame, base: str, run_date, run_time) -> DataFrame:
     """Write the hosted records, lists made safe, as gzipped JSON lines; return them read back."""
-    from ..sources.sinks import write_jsonl_extract
+    from ..sources.sinks import JSON_TIMES, write_jsonl_extract
 
     safe = safe_lists(records)
     path = write_jsonl_extract(safe, base, "agency_records", run_date, run_time)
@@ -138,7 +151,7 @@ def export_records(records: DataFrame, base: str, run_date, run_time) -> DataFra
 
     schema = T.StructType([*records.schema.fields, T.StructField("dt", T.StringType()),
                            T.StructField("ts", T.StringType())])
-    back = records.sparkSession.read.schema(schema).json(path)
+    back = records.sparkSession.read.schema(schema).option("timestampNTZFormat", JSON_TIMES).json(path)
     this_run = (F.col("dt") == run_date.isoformat()) & (F.col("ts") == run_time.strftime("%H:%M:%S"))
     return back.where(this_run).select(*records.columns)
 
@@ -150,5 +163,5 @@ def export_records_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..session import run_dir
 
     base = f"{run_dir(spark, 'records-extract')}/hosted"
-    return export_records(read_table(spark, data_dir, "agency_records"), base,
+    return export_records(read_table(spark, data_dir, "agency_records", declared=False), base,
                           dt.date(2024, 6, 1), dt.time(12, 0, 0))

@@ -175,16 +175,17 @@ def longest_threads(counts: DataFrame) -> DataFrame:
 def heavy_hitters(issues: DataFrame, support: float = 0.01) -> DataFrame:
     """(check, coarse template) pairs holding more than ``support`` of all issues with a check.
 
-    One aggregation pass: counts are combined map-side, so each task ships one
-    partial count per distinct pair; the grand total rides along as a window
-    over the per-partition totals of the running-sum operator.
+    One pass with a sketch of the most frequent items: its size is fixed, and its counts are off
+    by a small fraction of the ``support`` asked for.
     """
-    tally = (with_check(issues).groupBy("check_id", mask_outer(F.col("description")).alias("template"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    ranked = running_totals(tally, [F.col("n").desc(), F.col("check_id").asc(), F.col("template").asc()],
-                            ["n"])
-    return ranked.where(F.col("n") > F.col("all_n") * support).select(
-        "check_id", "template", F.col("n").cast("double").alias("n_est"))
+    key = F.to_json(F.struct("check_id", mask_outer(F.col("description")).alias("template")))
+    tracked = int(100 / support)
+    top = with_check(issues).agg(F.count(F.lit(1)).alias("all_n"),
+                                 F.call_function("approx_top_k", key, F.lit(int(2 / support)), F.lit(tracked)).alias("top"))
+    pair = F.from_json("item", "check_id string, template string")
+    return (top.select("all_n", F.inline("top")).where(F.col("count") > F.col("all_n") * support)
+            .select(pair.alias("pair"), "count")
+            .select("pair.check_id", "pair.template", F.col("count").cast("double").alias("n_est")))
 
 
 def _issues(spark: SparkSession, data_dir: str) -> DataFrame:

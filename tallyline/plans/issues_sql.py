@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-MASK_VALUES = r"regexp_replace(description, '\{\S*\}', '{}', 'g')"
+MASK_VALUES = r"regexp_replace(description, '\{[^\s{}]*\}', '{}', 'g')"
 MASK_OUTER = r"regexp_replace(description, '\{.*\}', '{}', 'g')"
-TOKENS = r"regexp_extract_all(description, '\{(\S*)\}', 1)"
+TOKENS = r"regexp_extract_all(description, '\{([^\s{}]*)\}', 1)"
 NUMS = (f"list_transform(list_filter(list_transform({TOKENS}, lambda t: replace(t, ',', '')), "
         r"lambda t: regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')), "
         "lambda t: CAST(t AS DOUBLE))")

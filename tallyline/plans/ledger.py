@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import read_or_empty
 from .service import SERVICE_RULES
 
 SERVICE_CHECKS = ["check_missing_service"] + [r.name for r in SERVICE_RULES]
@@ -39,7 +40,10 @@ def pending_pairs(service: DataFrame, ledger: DataFrame, checks: Sequence[str] =
 
 def validate_pending(findings: DataFrame, pending: DataFrame, ledger_path: str,
                      findings_path: str) -> DataFrame:
-    """Findings of pending pairs; record the pairs in the ledger and append the findings.
+    """Findings of pending pairs; append them, then record the pairs in the ledger.
+
+    A run that breaks off between the two is repeated by the next one, which
+    appends only findings that are not stored yet.
 
     The pending set is checkpointed first because the ledger it was computed
     from is appended to.  Returns the appended findings.
@@ -48,7 +52,8 @@ def validate_pending(findings: DataFrame, pending: DataFrame, ledger_path: str,
     selected = findings.join(todo.select("org", "check"), ["org", "check"], "left_semi").select(
         *findings.columns)
     selected = selected.checkpoint(eager=True)
+    stored = read_or_empty(selected.sparkSession, findings_path, selected.schema)
+    selected.exceptAll(stored).write.mode("append").parquet(findings_path)
     (todo.select("org", "check", F.col("latest_stamp").alias("validated_at"))
      .write.mode("append").parquet(ledger_path))
-    selected.write.mode("append").parquet(findings_path)
     return selected

@@ -118,6 +118,8 @@ def publish_findings_report(spark: SparkSession, data_dir: str,
     """Publish the run's findings as a dated report in sections and return it read back."""
     root = f"{run_dir(spark, 'findings-report')}/report"
     write_findings_report(run_findings(spark, data_dir), root, run_date)
-    back = spark.read.parquet(root).where(F.col("run_date") == F.lit(run_date))
+    stored = T.StructType([*RUN_SCHEMA.fields, *[T.StructField(c, t()) for c, t in {
+        "agency_response": T.StringType, "response_date": T.DateType, "section": T.StringType, "run_date": T.DateType}.items()]])
+    back = spark.read.schema(stored).parquet(root).where(F.col("run_date") == F.lit(run_date))
     return back.select("run_date", "section", *[c for c in RUN_COLUMNS if c != "family"],
                        "agency_response", "response_date")

@@ -56,17 +56,20 @@ def write_findings_report(findings: DataFrame, root: str, run_date: dt.date,
 
     Adds blank agency-response columns; rows within a section are written in
     agency order (each file sorted, files covering disjoint agency ranges).
-    Only the run date's partition is replaced on a rewrite.
+    A rewrite replaces everything stored for the run date, and nothing else.
     """
     report = findings.select(
-        F.lit(run_date).cast("date").alias("run_date"), F.col(section_col).alias("section"), "*",
+        F.col(section_col).alias("section"), "*",
         F.lit(None).cast("string").alias("agency_response"),
         F.lit(None).cast("date").alias("response_date"))
     # Range partitioning splits a large section across tasks, each writing a sorted, disjoint
     # range of agencies, instead of sending a whole section to one task.
     ordered = report.repartitionByRange("section", "org").sortWithinPartitions("section", "org")
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date", "section").parquet(root))
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("section").parquet(f"{root}/run_date={run_date.isoformat()}"))
+
+
+JSON_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def hive_jsonl_path(base: str, table: str) -> str:
@@ -76,24 +79,24 @@ def hive_jsonl_path(base: str, table: str) -> str:
 
 def write_jsonl_extract(df: DataFrame, base: str, table: str, run_date: dt.date,
                         run_time: dt.time) -> str:
-    """Write gzipped JSON lines under ``<base>__<table>/dt=<date>/ts=<time>/``; refuse empty input."""
+    """Write gzipped JSON lines under ``<base>__<table>/dt=<date>/ts=<time>/``; refuse empty input.
+
+    A repeated run replaces the extract of the same date and time.
+    """
     if df.isEmpty():
         raise ValueError(f"refusing to write an empty extract of {table}")
     path = hive_jsonl_path(base, table)
-    out = df.withColumn("dt", F.lit(run_date.isoformat())).withColumn(
-        "ts", F.lit(run_time.strftime("%H:%M:%S")))
-    out.write.mode("append").partitionBy("dt", "ts").option("compression", "gzip").json(path)
+    # A colon in a partition value is stored as %3A.
+    (df.write.mode("overwrite").option("compression", "gzip").option("timestampNTZFormat", JSON_TIMES)
+     .json(f"{path}/dt={run_date.isoformat()}/ts={run_time.strftime('%H%%3A%M%%3A%S')}"))
     return path
 
 
 def write_findings_table(findings: DataFrame, root: str, run_date: dt.date) -> DataFrame:
     """Store a run's findings under ``root`` partitioned by run date; return that date's rows read back.
 
-    Rewriting a run date replaces only that date's partition.
+    Rewriting a run date replaces that date's findings, also when there are none any more.
     """
-    dated = findings.withColumn("run_date", F.lit(run_date).cast("date"))
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(root))
-    schema = T.StructType([*findings.schema.fields, T.StructField("run_date", T.DateType())])
-    back = findings.sparkSession.read.schema(schema).parquet(root)
-    return back.where(F.col("run_date") == F.lit(run_date)).select(*findings.columns)
+    path = f"{root}/run_date={run_date.isoformat()}"
+    findings.write.mode("overwrite").parquet(path)
+    return findings.sparkSession.read.schema(findings.schema).parquet(path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 _SECTION = ("struct<Data: array<struct<Id: bigint, Mode: struct<Text: string>, Type: struct<Text: string>, "
@@ -60,6 +62,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return spark.read.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_form_table(spark: SparkSession, data_dir: str, sheet: str, fiscal_year: int) -> DataFrame:
     """One form sheet's stored history for one fiscal year.
 

@@ -94,9 +94,8 @@ def _run_stream(spark, folder, files_per_batch):
     state = os.path.join(folder, "state")
 
     def start():
-        q = stream_ingest.start(spark, os.path.join(landing, "*"), landed.schema, roster, history_path, state,
-                                files_per_batch=files_per_batch)
-        q.awaitTermination()
+        stream_ingest.ingest_landed(spark, os.path.join(landing, "*"), landed.schema, roster, history_path, state,
+                                    files_per_batch=files_per_batch)
 
     start()
     start()
@@ -232,8 +231,7 @@ def test_stream_resumes_when_later_exports_land(spark):
     state = os.path.join(folder, "state")
     for day in ["2024-02-15", "2024-03-29"]:
         landed.where(F.col("source_file").contains(day)).write.parquet(os.path.join(landing, day))
-        q = stream_ingest.start(spark, os.path.join(landing, "*"), landed.schema, roster, history_path, state)
-        q.awaitTermination()
+        stream_ingest.ingest_landed(spark, os.path.join(landing, "*"), landed.schema, roster, history_path, state)
     history = spark.read.schema(ingest.HISTORY_SCHEMA).parquet(history_path)
     got = sorted((r.org, str(r.uploaded_at), r.voms) for r in history.where(F.col("uploaded_at") >= "2024-02-01").collect())
     assert got == _run_stream(spark, scratch(), 100)
