@@ -73,13 +73,18 @@ def postings(lines: DataFrame) -> DataFrame:
 
 
 def may_match(similarity: float) -> Column:
-    """Word equality, length, positional and sketch filters for postings x and y."""
+    """Word equality, length and sketch filters for postings x and y."""
     n, m = F.col("x.n"), F.col("y.n")
     common = least_common(n, m, similarity)
-    room = F.least(n - F.col("x.place"), m - F.col("y.place"))
     differ = F.greatest(*(F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in ("sketch", "sketch2")))
     return ((F.col("x.word") == F.col("y.word")) & (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9)
-            & (room >= common) & (differ <= n + m - 2 * common))
+            & (differ <= n + m - 2 * common))
+
+
+def has_room(similarity: float) -> Column:
+    """Positional filter: true for the first word that two similar lines share."""
+    n, m = F.col("x.n"), F.col("y.n")
+    return F.least(n - F.col("x.place"), m - F.col("y.place")) >= least_common(n, m, similarity)
 
 
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -109,8 +114,8 @@ def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str
 
     # Lines with a possible partner on either side: a semi join makes at most one row of each posting.
     words = postings(distinct)
-    near = stored(words.alias("x").join(words.alias("y"), may_match(similarity) & (F.col("x.at") != F.col("y.at")),
-                                        "left_semi").select("at").distinct(), "lines")
+    near = stored(words.alias("x").join(words.alias("y"), may_match(similarity) & has_room(similarity)
+                                        & (F.col("x.at") != F.col("y.at")), "left_semi").select("at").distinct(), "lines")
     # Only their word sets are fetched. The bitmap spares most other lines the shuffle.
     place = F.xxhash64("at")
     slot = F.pmod(F.shiftright(place, 6), F.lit(TABLE)).cast("int")
