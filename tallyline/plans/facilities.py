@@ -8,8 +8,9 @@ One aggregate per agency over both years feeds all four checks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arrays import nonzero_labels
@@ -75,95 +76,97 @@ def agency_facilities(facilities: DataFrame, this_year: int, last_year: int) ->
         F.bround(F.coalesce("g_prev", zero), 0).alias("g_prev"))
 
 
-def _finding(agg, status, reason, metric, value, text, check_id=None, compared_to=None):
-    return agg.select(
-        "org", F.lit(None).cast("string").alias("mode"), F.lit(check_id).cast("string").alias("check_id"),
+def _finding(status, reason, metric, value, text, check_id=None, compared_to=None) -> Column:
+    return F.struct(
+        F.lit(None).cast("string").alias("mode"), F.lit(check_id).cast("string").alias("check_id"),
         F.lit(metric).alias("metric"), status.alias("status"), reason.cast("string").alias("reason"),
         value.cast("double").alias("value"),
         (compared_to if compared_to is not None else F.lit(None)).cast("double").alias("compared_to"),
         F.lit(None).cast("double").alias("pct_change"), text.alias("description"))
 
 
-def whole_facilities(agg: DataFrame) -> DataFrame:
+def _whole_facilities() -> Column:
     """A10-032: fail when this year's total facility count is not a whole number."""
     total = F.col("total")
     fail = total != F.floor(total)
-    return _finding(agg, F.when(fail, "fail").otherwise("pass"), F.when(fail, "fractional"),
+    return _finding(F.when(fail, "fail").otherwise("pass"), F.when(fail, "fractional"),
                     "whole_facilities", total,
                     F.when(fail, "total facilities is not a whole number")
                      .otherwise("total facilities is a whole number"), "A10-032")
 
 
-def nonzero_facilities(agg: DataFrame) -> DataFrame:
+def _nonzero_facilities() -> Column:
     """Fail when this year's total rounds to zero facilities."""
     fail = F.bround("total", 0) == 0
-    return _finding(agg, F.when(fail, "fail").otherwise("pass"), F.when(fail, "zero"),
+    return _finding(F.when(fail, "fail").otherwise("pass"), F.when(fail, "zero"),
                     "nonzero_facilities", F.col("total"),
                     F.when(fail, "no maintenance facility reported this year")
                      .otherwise("maintenance facilities reported"))
 
 
-def general_facilities(agg: DataFrame) -> DataFrame:
+def _general_facilities() -> Column:
     """Fail when more than one, or no, general-purpose facility is reported this year."""
     g = F.col("g_cur")
     reason = F.when(g > 1, "multiple").when(g == 0, "none")
-    return _finding(agg, F.when(reason.isNull(), "pass").otherwise("fail"), reason,
+    return _finding(F.when(reason.isNull(), "pass").otherwise("fail"), reason,
                     "general_facilities", g,
                     F.when(g > 1, "more than one general-purpose facility reported")
                      .when(g == 0, "no general-purpose facility reported")
                      .otherwise("one general-purpose facility reported"))
 
 
-def facilities_change(agg: DataFrame) -> DataFrame:
+def _facilities_change() -> Column:
     """A10-033: fail when the general-purpose facility count changed since last year."""
-    both = agg.where("has_cur and has_prev")
     changed = F.col("g_cur") != F.col("g_prev")
-    return _finding(both, F.when(changed, "fail").otherwise("pass"), F.when(changed, "changed"),
-                    "facilities_change", F.col("g_cur"),
-                    F.when(changed, "general-purpose facility count changed since last year")
-                     .otherwise("general-purpose facility count unchanged"), "A10-033",
-                    F.col("g_prev"))
+    finding = _finding(F.when(changed, "fail").otherwise("pass"), F.when(changed, "changed"),
+                       "facilities_change", F.col("g_cur"),
+                       F.when(changed, "general-purpose facility count changed since last year")
+                        .otherwise("general-purpose facility count unchanged"), "A10-033",
+                       F.col("g_prev"))
+    return F.when(F.col("has_cur") & F.col("has_prev"), finding)
 
 
-FACILITY_CHECKS = ["check_whole_facilities", "check_nonzero_facilities", "check_general_facilities",
-                   "check_facilities_change"]
+FACILITY_CHECKS = {"check_whole_facilities": _whole_facilities, "check_nonzero_facilities": _nonzero_facilities,
+                   "check_general_facilities": _general_facilities, "check_facilities_change": _facilities_change}
+
+
+def facility_findings(agg: DataFrame, checks: Sequence[str] = tuple(FACILITY_CHECKS)) -> DataFrame:
+    """Findings of the named checks with a ``check`` column, all from the one row per agency."""
+    found = [FACILITY_CHECKS[name]() for name in checks]
+    items = [F.when(c.isNotNull(), F.struct(F.lit(name).alias("check"), c.alias("finding"))) for name, c in zip(checks, found)]
+    rows = agg.select("org", F.inline(F.array_compact(F.array(*items))))
+    return rows.select("check", "org", "finding.*")
 
 
 def validate_facilities_frames(facilities: DataFrame, this_year: int = THIS_YEAR,
                                last_year: int = LAST_YEAR) -> DataFrame:
     """The four facility findings with a ``check`` column."""
-    agg = agency_facilities(facilities, this_year, last_year)
-    parts = [whole_facilities(agg), nonzero_facilities(agg), general_facilities(agg),
-             facilities_change(agg)]
-    out = None
-    for name, part in zip(FACILITY_CHECKS, parts):
-        part = part.select(F.lit(name).alias("check"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return facility_findings(agency_facilities(facilities, this_year, last_year))
 
 
-def _agg(spark, data_dir):
-    return agency_facilities(read_table(spark, data_dir, "facilities"), THIS_YEAR, LAST_YEAR)
+def _single_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    agg = agency_facilities(read_table(spark, data_dir, "facilities"), THIS_YEAR, LAST_YEAR)
+    return as_findings(facility_findings(agg, [name]))
 
 
 def check_whole_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A10-032: agencies whose total facility count this year is fractional."""
-    return as_findings(whole_facilities(_agg(spark, data_dir)))
+    return _single_check(spark, data_dir, "check_whole_facilities")
 
 
 def check_nonzero_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agencies reporting no maintenance facility this year."""
-    return as_findings(nonzero_facilities(_agg(spark, data_dir)))
+    return _single_check(spark, data_dir, "check_nonzero_facilities")
 
 
 def check_general_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agencies reporting more than one, or no, general-purpose facility this year."""
-    return as_findings(general_facilities(_agg(spark, data_dir)))
+    return _single_check(spark, data_dir, "check_general_facilities")
 
 
 def check_facilities_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """A10-033: agencies whose general-purpose facility count changed."""
-    return as_findings(facilities_change(_agg(spark, data_dir)))
+    return _single_check(spark, data_dir, "check_facilities_change")
 
 
 def validate_facilities(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ..functions.numeric import round_half_even
 from ..operators.joins import mark_membership
 from ..operators.revisions import latest_revision, latest_rows
+from ..operators.rules import as_findings
 from ..sources.tables import read_table
 
 THIS_YEAR = 2023
@@ -40,6 +41,26 @@ def vins_unmatched(fleet: DataFrame, vehicles: DataFrame) -> DataFrame:
     return vins_full(fleet, vehicles).where(F.col("in_inventory") == "N")
 
 
+def modes_without_vehicles(service: DataFrame, vehicles: DataFrame, mode_types: DataFrame,
+                           this_year: int = THIS_YEAR) -> DataFrame:
+    """Per agency mode with service this year: fail when no active vehicle of a type that suits the mode."""
+    ran = F.greatest("vrm", "vrh", "upt", "voms") > 0
+    modes = latest_revision(service.where(F.col("fiscal_year") == this_year)).where(ran).select(
+        "org", "mode", F.substring_index("mode", " - ", 1).alias("code")).distinct()
+    active = latest_revision(vehicles, ["org"], keep_stamp=True).where(F.col("status") == "Active")
+    per_type = active.groupBy(F.col("org").alias("owner"), "vehicle_type").agg(F.count(F.lit(1)).alias("n"))
+    suited = (per_type.join(mode_types.select("mode_code", "vehicle_type").distinct(), "vehicle_type")
+              .groupBy("owner", "mode_code").agg(F.sum("n").alias("n")))
+    rows = modes.join(suited, (F.col("org") == F.col("owner")) & (F.col("code") == F.col("mode_code")), "left")
+    n, none = F.coalesce("n", F.lit(0)), F.col("n").isNull()
+    return as_findings(rows.select(
+        "org", "mode", F.lit(None).alias("check_id"), F.lit("matching_vehicles").alias("metric"),
+        F.when(none, "fail").otherwise("pass").alias("status"), F.when(none, "no_vehicle").alias("reason"), n.alias("value"),
+        F.lit(None).alias("compared_to"), F.lit(None).alias("pct_change"),
+        F.when(none, "service was run without an active vehicle of a matching type")
+         .otherwise("the inventory has active vehicles of a matching type").alias("description")))
+
+
 def fleet_totals(fleet: DataFrame, vehicles: DataFrame, service: DataFrame,
                  this_year: int = THIS_YEAR) -> DataFrame:
     """Per agency on both the A-30 and this year's RR-20: A-30, inventory and peak vehicle counts.
@@ -130,3 +151,8 @@ def validate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return publish_fleet(*_inputs(spark, data_dir), read_table(spark, data_dir, "service"),
                          run_dir(spark, "fleet-sections"))
+
+
+def check_modes_without_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency modes with service but no matching vehicle in the inventory."""
+    return modes_without_vehicles(*(read_table(spark, data_dir, t) for t in ("service", "vehicles", "mode_vehicle_types")))

@@ -44,7 +44,9 @@ SERVICE_RULES = [
 MISSING_RULE = PeriodRule("check_missing_service", "missing_service", "missing", None, "RR20F-179",
                           report_change=False)
 ALL_SERVICE_RULES = [MISSING_RULE, *SERVICE_RULES]
-RULES_BY_NAME = {r.name: r for r in ALL_SERVICE_RULES}
+# Run on its own: a run takes one rule for each metric.
+FARE_FLIP_RULE = PeriodRule("check_fare_zero_flip", "fare_rev_per_trip", "level", None, None, report_change=False)
+RULES_BY_NAME = {r.name: r for r in [*ALL_SERVICE_RULES, FARE_FLIP_RULE]}
 
 
 def service_panel(service: DataFrame, expenses: DataFrame, finance: DataFrame, roster: DataFrame,
@@ -282,6 +284,53 @@ def check_vehicles_zero_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_rule(spark, data_dir, "check_vehicles_zero_flip")
 
 
+def check_fare_zero_flip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare revenue per trip switched to or from zero."""
+    return _single_rule(spark, data_dir, "check_fare_zero_flip")
+
+
+def peer_ratios(panel: DataFrame, year: int = THIS_YEAR) -> DataFrame:
+    """Each agency mode's service ratios next to those of all agencies that run the mode.
+
+    A group's ratio divides its total numerator by its total denominator.
+    """
+    names = {"cost_per_hr": ("mode_expenses", "vrh"), "rev_speed": ("vrm", "vrh"), "trips_per_hr": ("upt", "vrh"),
+             "miles_per_veh": ("vrm", "voms")}
+    columns = ["mode_expenses", "vrm", "vrh", "upt", "voms"]
+    rows = panel.where((F.col("kind") == "Operating") & (F.col("fiscal_year") == year))
+    own = rows.groupBy("org", "mode").agg(*[F.sum(F.coalesce(c, F.lit(0.0))).alias(c) for c in columns])
+    peers = own.groupBy(F.col("mode").alias("of")).agg(*[F.sum(c).alias(f"all_{c}") for c in columns])
+    ratios = F.array(*[F.struct(F.lit(m).alias("metric"), safe_ratio(F.col(a), F.col(b)).alias("own"),
+                                safe_ratio(F.col(f"all_{a}"), F.col(f"all_{b}")).alias("peers")) for m, (a, b) in names.items()])
+    both = own.join(peers, F.col("mode").eqNullSafe(F.col("of"))).select("org", "mode", F.inline(ratios))
+    return both.withColumn("relative", safe_ratio(F.col("own"), F.col("peers")))
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's service ratios of every agency mode against its peers."""
+    return peer_ratios(service_panel(*_inputs(spark, data_dir)))
+
+
+def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each finding between two validations of the same agencies."""
+    sides = [frame.select("check", "org", "mode", F.lit(side).alias("side"), "status")
+             for side, frame in (("before", before), ("after", after))]
+    status = {side: F.max(F.when(F.col("side") == side, F.col("status"))).alias(f"status_{side}") for side in ("before", "after")}
+    both = sides[0].unionByName(sides[1]).groupBy("check", "org", "mode").agg(*status.values())
+    old, new = F.col("status_before"), F.col("status_after")
+    effect = (F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(old == new, F.concat(F.lit("still_"), new))
+              .when(new == "pass", "fixed").otherwise("broken"))
+    return both.withColumn("effect", effect)
+
+
+def resubmission_effect(spark: SparkSession, data_dir: str,
+                        since: dt.datetime = dt.datetime(2024, 5, 1)) -> DataFrame:
+    """What the uploads from ``since`` on changed in the service findings."""
+    *forms, roster = _inputs(spark, data_dir)
+    earlier = [f.where(F.col("uploaded_at").isNull() | (F.col("uploaded_at") < F.lit(since).cast("timestamp_ntz"))) for f in forms]
+    return status_changes(validate_service_frames(*earlier, roster), validate_service_frames(*forms, roster))
+
+
 def validate_service(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """All RR-20 service findings for this year against last year, stored for the run date."""
     root = f"{run_dir(spark, 'service-findings')}/findings"

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tallyline.session import build_session
 
 TABLES = ["roster", "landed_files", "service_landed", "service", "expenses", "finance", "vehicles",
-          "fleet", "facilities", "issues", "reports", "agency_records"]
+          "fleet", "facilities", "issues", "reports", "agency_records", "mode_vehicle_types"]
 
 
 def data_root() -> str:

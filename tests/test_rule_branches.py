@@ -148,8 +148,8 @@ FAC = ("agency string, report_year bigint, under_200_vehicles double, vehicles_2
 def test_facility_totals(spark, totals, whole, nonzero):
     rows = [("a", 2023, None, None, None, t) for t in totals]
     agg = facilities.agency_facilities(spark.createDataFrame(rows, FAC), 2023, 2022)
-    assert facilities.whole_facilities(agg).collect()[0].status == whole
-    assert facilities.nonzero_facilities(agg).collect()[0].status == nonzero
+    assert facilities.facility_findings(agg, ["check_whole_facilities"]).collect()[0].status == whole
+    assert facilities.facility_findings(agg, ["check_nonzero_facilities"]).collect()[0].status == nonzero
 
 
 @pytest.mark.parametrize("general,status,reason", [(0.5, "fail", "none"), (1.4, "pass", None),
@@ -157,7 +157,7 @@ def test_facility_totals(spark, totals, whole, nonzero):
 def test_general_facilities(spark, general, status, reason):
     rows = [("a", 2023, general, None, None, 1.0)]
     agg = facilities.agency_facilities(spark.createDataFrame(rows, FAC), 2023, 2022)
-    r = facilities.general_facilities(agg).collect()[0]
+    r = facilities.facility_findings(agg, ["check_general_facilities"]).collect()[0]
     assert (r.status, r.reason) == (status, reason)
 
 
@@ -166,9 +166,9 @@ def test_facilities_change_and_past_only(spark):
             ("b", 2022, 1.0, None, None, 1.0), ("b", 2023, 1.2, None, None, 1.2),
             ("c", 2022, 1.0, None, None, 1.0)]
     agg = facilities.agency_facilities(spark.createDataFrame(rows, FAC), 2023, 2022)
-    change = {r.org: r.status for r in facilities.facilities_change(agg).collect()}
+    change = {r.org: r.status for r in facilities.facility_findings(agg, ["check_facilities_change"]).collect()}
     assert change == {"a": "fail", "b": "pass"}
-    nonzero = {r.org: r.status for r in facilities.nonzero_facilities(agg).collect()}
+    nonzero = {r.org: r.status for r in facilities.facility_findings(agg, ["check_nonzero_facilities"]).collect()}
     assert nonzero["c"] == "fail"
 
 
