@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyline.session import run_dir
 
+#: Spark's setting to delete shuffle files when the action that made them ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -18,11 +20,21 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame below the shared folder and read it back.
 
     Cuts the lineage: several readers share one computation, a lost executor costs
-    no recomputation, and joins see the table's true size.
+    no recomputation, and joins see the table's true size. Spark deletes the shuffle files
+    behind the table once it is written, not when the driver next collects garbage.
     """
-    path = run_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = run_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def text_or_empty(column: str) -> Column:

@@ -10,6 +10,7 @@ What passes is verified on the full word sets. Only DataFrame functions are used
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,21 +33,30 @@ def fixed_table(rows: DataFrame) -> Column:
 
 
 def all_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``at`` (document id and line number) and the distinct ``words``, split at spaces, of every line that has any."""
-    rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
-    words = F.array_remove(F.array_distinct(F.split(F.btrim("line", F.lit(BLANKS)), " ")), "")
-    return rows.select(F.struct("id", "pos").alias("at"), words.alias("words")).where(F.size("words") > 0)
+    """``at`` (document id and line number) and the trimmed ``line`` of every line that has words."""
+    # The outer form splits a text once; the other form also splits it in a filter of its own.
+    rows = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
+    line = F.btrim("line", F.lit(BLANKS))
+    return rows.where(line != "").select(F.struct("id", "pos").alias("at"), line.alias("line"))
+
+
+def frequency_place(word: Column | str) -> Column:
+    """Where the table of word frequencies has a word."""
+    return F.hash(word).bitwiseAND(TABLE - 1)
 
 
 def with_codes(lines: DataFrame, frequency: Column) -> DataFrame:
-    """Adds ``codes``: the words as longs, the rarest first, and ``n``, their number.
+    """Adds ``codes``: the distinct words, split at spaces, as longs, the rarest first, and ``n``, their number.
 
-    ``frequency`` has the highest bits of a word's code at the place of the word's lowest bits.
+    ``frequency`` has the highest bits of a word's code at the word's ``frequency_place``.
     """
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    codes = F.transform(hashes, lambda h: F.element_at(frequency, (h.bitwiseAND(TABLE - 1) + 1).cast("int"))
-                        .bitwiseOR(F.shiftrightunsigned(h, 7)))
-    return lines.withColumn("codes", F.sort_array(codes)).withColumn("n", F.size("codes"))
+    def code(word: Column) -> Column:
+        # Without nulls, longs are sorted and compared as primitive values.
+        rarity = F.coalesce(F.get(frequency, frequency_place(word)), F.lit(0).cast("long"))
+        return rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
+
+    codes = F.transform(F.array_remove(F.split("line", " "), ""), code)
+    return lines.select("at", F.sort_array(F.array_distinct(codes)).alias("codes")).withColumn("n", F.size("codes"))
 
 
 def least_common(n: Column, m: Column, similarity: float) -> Column:
@@ -60,11 +70,18 @@ def one_bit(place: Column) -> Column:
 
 
 def sketches(codes: str) -> list[Column]:
-    """Two longs with a bit for every place where an odd number of words fall."""
-    def sketch(shift: int) -> Column:
-        return F.aggregate(codes, F.lit(0).cast("long"), lambda seen, c: seen.bitwiseXOR(one_bit(F.shiftright(c, shift))))
+    """Two longs, 128 places, with a bit for every place where an odd number of words fall.
+
+    The lowest bit of a word's code says which long has its place.
+    """
+    def sketch(chosen: Callable[[Column], Column]) -> Column:
+        def add(seen: Column, code: Column) -> Column:
+            place = F.shiftright(code, 1).bitwiseAND(63).cast("int")
+            return seen.bitwiseXOR(F.call_function("shiftleft", chosen(code).bitwiseAND(1), place))
+
+        return F.aggregate(codes, F.lit(0).cast("long"), add)
 
-    return [sketch(0).alias("sketch"), sketch(6).alias("sketch2")]
+    return [sketch(lambda code: code).alias("sketch"), sketch(F.bitwise_not).alias("sketch2")]
 
 
 def postings(lines: DataFrame) -> DataFrame:
@@ -73,12 +90,15 @@ def postings(lines: DataFrame) -> DataFrame:
 
 
 def may_match(similarity: float) -> Column:
-    """Word equality, length and sketch filters for postings x and y."""
+    """Word equality, length and sketch filters for postings x and y.
+
+    Each place where the sketches differ takes a word that only one of the lines has.
+    """
     n, m = F.col("x.n"), F.col("y.n")
     common = least_common(n, m, similarity)
-    differ = F.greatest(*(F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in ("sketch", "sketch2")))
+    first, second = (F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in ("sketch", "sketch2"))
     return ((F.col("x.word") == F.col("y.word")) & (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9)
-            & (differ <= n + m - 2 * common))
+            & (first + second <= n + m - 2 * common))
 
 
 def has_room(similarity: float) -> Column:
@@ -100,9 +120,10 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
     """``at`` of every line with words that no earlier line repeats or nearly repeats."""
     lines = all_lines(docs, id_col, text_col)
-    words = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(TABLE - 1).cast("int").alias("place")).count()
-    coded = with_codes(lines, fixed_table(counts.select("place", F.shiftleft(F.floor(F.log2("count")), 57))))
+    words = docs.select(F.explode_outer(F.split(text_or_empty(text_col), " ")).alias("word"))
+    counts = words.groupBy(frequency_place("word").alias("place")).count()
+    frequency = fixed_table(counts.select("place", F.shiftleft(F.floor(F.log2("count")), 57)))
+    coded = with_codes(lines, frequency)
 
     # Exact repeats: the first line of each word set stays.
     rarest = F.slice("codes", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
@@ -121,7 +142,7 @@ def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str
     slot = F.pmod(F.shiftright(place, 6), F.lit(TABLE)).cast("int")
     bitmap = fixed_table(near.groupBy(slot.alias("place")).agg(F.bit_or(one_bit(place))))
     marked = F.element_at(bitmap, slot + 1).bitwiseAND(one_bit(place)) != 0
-    sets = stored(coded.where(marked).select("at", "n", *sketches("codes"), rarest.alias("rarest"), "codes")
+    sets = stored(with_codes(lines.where(marked), frequency).select("at", "n", *sketches("codes"), rarest.alias("rarest"), "codes")
                   .join(near, "at", "left_semi"), "lines")
 
     # In a large group of near copies almost every line matches the first line with its rare
