@@ -104,7 +104,7 @@ def may_match(similarity: float) -> Column:
 def has_room(similarity: float) -> Column:
     """Positional filter: true for the first word that two similar lines share."""
     n, m = F.col("x.n"), F.col("y.n")
-    return F.least(n - F.col("x.place"), m - F.col("y.place")) >= least_common(n, m, similarity)
+    return F.least(n - F.col("x.place"), m - F.col("y.place")) >= (n + m) * (similarity / (1 + similarity)) - 1e-9
 
 
 def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -131,12 +131,15 @@ def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str
     keyed = coded.select("at", "n", *sketches("codes"), rarest.alias("rarest"),
                          F.xxhash64("codes").alias("key"), F.xxhash64(F.lit(1), "codes").alias("key2"))
     nth = F.row_number().over(Window.partitionBy("key", "key2").orderBy("at"))
-    distinct = stored(keyed.withColumn("nth", nth).where("nth = 1").drop("nth", "key", "key2"), "lines")
+    first = keyed.withColumn("nth", nth).where("nth = 1").drop("nth", "key", "key2")
+    distinct = stored(first.withColumn("number", F.monotonically_increasing_id()), "lines")
 
     # Lines with a possible partner on either side: a semi join makes at most one row of each posting.
-    words = postings(distinct)
-    near = stored(words.alias("x").join(words.alias("y"), may_match(similarity) & has_room(similarity)
-                                        & (F.col("x.at") != F.col("y.at")), "left_semi").select("at").distinct(), "lines")
+    # Numbers stand for the lines: they travel and compare faster than ids with positions.
+    words = postings(distinct.withColumn("at", F.col("number")))
+    near = words.alias("x").join(words.alias("y"), has_room(similarity) & may_match(similarity)
+                                 & (F.col("x.at") != F.col("y.at")), "left_semi").select(F.col("at").alias("number")).distinct()
+    near = stored(distinct.select("number", "at").join(near, "number", "left_semi").select("at"), "lines")
     # Only their word sets are fetched. The bitmap spares most other lines the shuffle.
     place = F.xxhash64("at")
     slot = F.pmod(F.shiftright(place, 6), F.lit(TABLE)).cast("int")
