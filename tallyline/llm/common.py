@@ -10,6 +10,8 @@ from tallyline.session import run_dir
 #: Spark's setting to delete shuffle files when the action that made them ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORDS = r"[^\x20\x09-\x0D]+"
+#: The column that ``with_row_keys`` adds.
+ROW = "__row"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,17 @@ def text_or_empty(column: str) -> Column:
 def same(left: Column, right: Column) -> Column:
     """Equality that also matches null with null."""
     return left.eqNullSafe(right)
+
+
+def with_row_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Adds ``ROW``, a long that no other row has and that stays the same when the rows are read again.
+
+    A hash of id and text will do if it is unique. Otherwise the rows are stored with numbers,
+    in the order of that hash, so only rows with equal ids and texts can change places.
+    """
+    rows = docs.withColumn(ROW, F.xxhash64(id_col, text_col))
+    if rows.groupBy(ROW).count().where("count > 1").isEmpty():
+        return rows
+    # The second sort key lets many equal rows spread over tasks.
+    rows = rows.withColumn("__nth", F.monotonically_increasing_id()).orderBy(ROW, "__nth").drop("__nth")
+    return stored(rows.withColumn(ROW, F.monotonically_increasing_id()), "rows")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import documents, same, stored, text_or_empty
+from tallyline.llm.common import ROW, documents, stored, text_or_empty, with_row_keys
 
 SIMILARITY = 0.8
 #: Trimmed from both ends of a line.
@@ -33,11 +33,11 @@ def fixed_table(rows: DataFrame) -> Column:
 
 
 def all_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``at`` (document id and line number) and the trimmed ``line`` of every line that has words."""
+    """``at`` (document id, row key and line number) and the trimmed ``line`` of every line that has words."""
     # The outer form splits a text once; the other form also splits it in a filter of its own.
-    rows = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(ROW).alias("row"), F.posexplode_outer(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
     line = F.btrim("line", F.lit(BLANKS))
-    return rows.where(line != "").select(F.struct("id", "pos").alias("at"), line.alias("line"))
+    return rows.where(line != "").select(F.struct("id", "row", "pos").alias("at"), line.alias("line"))
 
 
 def frequency_place(word: Column | str) -> Column:
@@ -118,7 +118,10 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 
 
 def lines_to_keep(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """``at`` of every line with words that no earlier line repeats or nearly repeats."""
+    """``at`` of every line with words that no earlier line repeats or nearly repeats.
+
+    ``docs`` has row keys.
+    """
     lines = all_lines(docs, id_col, text_col)
     words = docs.select(F.explode_outer(F.split(text_or_empty(text_col), " ")).alias("word"))
     counts = words.groupBy(frequency_place("word").alias("place")).count()
@@ -176,14 +179,14 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_c
     Lines are ordered by document id, then by position. A line goes if an earlier one, itself
     removed or not, has a Jaccard similarity of at least ``similarity`` over distinct words.
     Lines without words stay, and so do documents that lose all their lines; null texts stay
-    null. Rows that share an id keep the line numbers that any of them keeps.
+    null. Rows that share an id, or have none, are documents of their own; null ids come first.
     """
-    keep = stored(lines_to_keep(docs, similarity, id_col, text_col).groupBy("at.id").agg(
-        F.collect_list("at.pos").alias("pos")), "lines").select(F.struct("id", "pos").alias("__keep"))
-    kept = F.coalesce("__keep.pos", F.array().cast("array<int>"))
+    rows = with_row_keys(docs, id_col, text_col)
+    keep = stored(lines_to_keep(rows, similarity, id_col, text_col).groupBy(F.col("at.row").alias(ROW)).agg(
+        F.collect_list("at.pos").alias("__keep")), "lines")
+    kept = F.coalesce("__keep", F.array().cast("array<int>"))
     lines = F.filter(F.split(text_col, "\n"), lambda line, pos: F.array_contains(kept, pos) | (F.btrim(line, F.lit(BLANKS)) == ""))
-    joined = docs.join(keep, same(docs[id_col], F.col("__keep.id")), "left")
-    return joined.withColumn(text_col, F.array_join(lines, "\n")).select(docs.columns)
+    return rows.join(keep, ROW, "left").withColumn(text_col, F.array_join(lines, "\n")).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

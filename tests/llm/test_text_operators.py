@@ -120,6 +120,20 @@ def test_repeated_lines(docs, rows, empty):
     assert lines.without_repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("again", [0, 2])
+def test_repeated_lines_of_rows_without_own_ids(spark, again):
+    first = "one two three four five six"
+    table = [(None, "a b c\n" + first), (None, "d e f\ng h i"), (None, "j k l\n" + first + " seven"),
+             (5, "m n o\np q r"), (5, "s t u\n" + first), (5, "v w x\ny z"), (5, None)]
+    docs = spark.createDataFrame(table + table[1:2] * again + table[3:4] * again, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, r.text) for r in lines.without_repeated_lines(docs).collect()]
+    left = [line for _, text in got for line in (text or "").split("\n") if line]
+    once = {"a b c", "d e f", "g h i", "j k l", "m n o", "p q r", "s t u", "v w x", "y z"}
+    assert len(got) == docs.count() and sorted(line for line in left if line in once) == sorted(once)
+    assert len(left) == len(once) + 1 and set(left) - once <= {first, first + " seven"}
+    assert sorted(i or 0 for i, text in got if text == "") == [0] * again + [5] * again
+
+
 @pytest.mark.parametrize("length", [64, 100])
 def test_repeated_passages(docs, rows, empty, length):
     count, texts = {}, {i: (t or "").encode() for i, t, *_ in rows}
