@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import documents, same, stored, text_or_empty
+from tallyline.llm.common import ROW, documents, same, stored, text_or_empty, with_row_keys
 from tallyline.llm.components import connected_components, forest
 
 SHINGLE = 4
@@ -173,7 +173,13 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir))
 
 
-def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents that name their component: the one with the smallest id of each group."""
-    rest = near_duplicates(docs, **options).where(~same(F.col("doc_id"), F.col("component_id"))).select("doc_id")
-    return docs.join(rest.distinct(), "doc_id", "left_anti").select(docs.columns)
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows without an id come last. Rows that share an id are documents of their own.
+    """
+    rows = with_row_keys(docs, id_col, text_col)
+    name = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    groups = near_duplicates(rows.withColumn("__name", name), id_col="__name", text_col=text_col, **options)
+    rest = groups.where(F.col("__name.row") != F.col("component_id.row")).select(F.col("__name.row").alias(ROW))
+    return rows.join(rest, ROW, "left_anti").select(docs.columns)

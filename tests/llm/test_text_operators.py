@@ -87,6 +87,18 @@ def test_simhash_components(docs, rows, empty):
     assert simhash.one_of_each_group(docs).count() == len(set(part.values()))
 
 
+def test_one_of_each_group_of_rows_without_own_ids(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(30)) for w in "abcd")
+    table = [(1, one), (1, one), (2, two), (2, one), (None, two), (None, three), (None, three), (7, four), (7, three)]
+    for part in (table, table[2:6]):  # with and without equal rows
+        docs = spark.createDataFrame(part, "doc_id long, text string").repartition(3)
+        got = sorted(((r.text, r.doc_id) for r in simhash.one_of_each_group(docs).collect()), key=str)
+        want = {}
+        for i, text in part:
+            want[text] = i if want.get(text) is None else min(want[text], i or want[text])
+        assert got == sorted(want.items(), key=str)
+
+
 def test_vantage_tree_misses_no_pair():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**64, 3000, dtype=np.uint64)
