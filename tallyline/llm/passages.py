@@ -9,7 +9,8 @@ goes by most significant digits and drops a suffix as soon as it is alone in its
 2. The second digit is the whole stretch of bytes under a run. Equal stretches are repeated
    throughout.
 3. Stretches that differ but share a gram are sorted through the full ``length`` bytes; equal
-   groups are exactly the repeated windows.
+   groups are exactly the repeated windows. Where very many stretches share a gram, as at the
+   edges of a common passage, their windows are counted one by one, over all tasks.
 
 Bitmaps of fixed size tell the scans which runs can matter; joins then decide exactly.
 """
@@ -35,7 +36,7 @@ PIECE = 400_000
 BITMAP = 1 << 19
 #: Bytes of stretches sorted at a time, unless one group has more.
 SORTED = 2_000_000
-#: Stretches under one gram that a task sorts together; more are split by where the gram lies.
+#: Stretches under one gram that a task sorts together; the windows of more are counted one by one.
 TOGETHER = 8_000
 LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -179,19 +180,21 @@ def stretches_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return docs.select("spot", "text").mapInArrow(cut, "spot long, before int, stretch binary")
 
 
+def windows(stretches: pd.Series, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window in the stretches: the stretch's number, the place in it and the hash."""
+    data = np.frombuffer(b"".join(stretches), np.uint8)
+    sizes = stretches.str.len().to_numpy(np.int64) if len(stretches) else np.zeros(0, np.int64)
+    n = sizes - length + 1
+    row = np.repeat(np.arange(len(sizes)), n)
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    whole = window_hashes(data, length)[1] if len(data) else np.zeros(0, np.uint64)
+    return row, place, whole[(np.cumsum(sizes) - sizes)[row] + place]
+
+
 def shared_windows(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """``gram, whole, window``: windows of the stretches that also start in another stretch, or twice in one."""
-    data = np.frombuffer(b"".join(rows["stretch"]), np.uint8)
-    sizes = rows["stretch"].str.len().to_numpy()
-    if not len(data):
-        return pd.DataFrame({"gram": [], "whole": [], "window": []})
-    _, whole = window_hashes(data, length)
-    begin = np.cumsum(sizes) - sizes
-    first, last = rows["first"].to_numpy(), np.minimum(rows["last"].to_numpy(), sizes - length)
-    n = np.maximum(last - first + 1, 0)
-    row = np.repeat(np.arange(len(rows)), n)
-    window = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-    _, group, count = np.unique(whole[begin[row] + window], return_inverse=True, return_counts=True)
+    """``gram, whole, from, to``: windows of the stretches that also start in another stretch, or twice in one."""
+    row, window, hashes = windows(rows["stretch"], length)
+    _, group, count = np.unique(hashes, return_inverse=True, return_counts=True)
     again = count[group] > 1
     row, window = row[again], window[again]
     # Neighbouring windows are one span.
@@ -202,41 +205,55 @@ def shared_windows(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                          "from": window[begins].astype(np.int32), "to": window[ends].astype(np.int32)})
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``doc, spans``: starts and ends of all repeated windows' bytes in each text that has any."""
-    found, stretches = repeated_runs(docs, length)
-    groups = stretches.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("copies").alias("runs")).where("runs > 1")
-    differ = stored(stretches.join(groups.where("kinds > 1"), "gram"), "passages")
-    # A gram with very many different stretches is split by the gram's place in the window; the
-    # bytes that all windows of such a part share are the next digit.
-    places = length - GRAM + 1
-    parts = F.least(F.ceil(F.col("kinds") / TOGETHER), F.lit(places)).cast("int")
-    width = F.ceil(F.lit(places) / F.col("parts")).cast("int")
-    cut = (stretches_of(docs, differ, length).join(differ, "spot").withColumn("parts", parts).withColumn("width", width)
-           .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-           .withColumn("first", F.greatest(F.col("before") - (F.col("part") + 1) * F.col("width") + 1, F.lit(0)))
-           .withColumn("last", F.col("before") - F.col("part") * F.col("width"))
-           .where((F.col("last") >= 0) & (F.col("first") + length <= F.length("stretch"))))
-    core = F.col("stretch").substr(F.col("last") + 1, F.lit(length + 1) - F.col("width"))
-    cut = cut.withColumn("digit", F.when(F.col("parts") > 1, F.xxhash64(core)).otherwise(F.lit(0)))
-
+def sorted_spans(cut: DataFrame, length: int) -> DataFrame:
+    """``gram, whole, from, to``: spans of repeated windows, each gram's stretches sorted in one task."""
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:
+            # Repeated rows of the input bring the same stretch many times.
+            batch = batch.drop_duplicates(["gram", "whole"])
             waiting.append(batch)
             size += int(batch["stretch"].str.len().sum())
             if size > SORTED:
                 rows = pd.concat(waiting, ignore_index=True)
-                group = rows[["gram", "part", "digit"]]
-                whole = (group != group.iloc[-1]).any(axis=1)  # all but the last group, which may go on
+                whole = rows["gram"] != rows["gram"].iloc[-1]  # all but the last group, which may go on
                 if whole.any():
                     yield shared_windows(rows[whole], length)
                 waiting, size = [rows[~whole]], 0
         if waiting:
             yield shared_windows(pd.concat(waiting, ignore_index=True), length)
 
-    spans = (cut.select("gram", "whole", "stretch", "first", "last", "part", "digit").repartition("gram", "part", "digit")
-             .sortWithinPartitions("gram", "part", "digit").mapInPandas(sort, "gram long, whole long, from int, to int"))
+    return (cut.select("gram", "whole", "stretch").repartition("gram").sortWithinPartitions("gram", "whole")
+            .mapInPandas(sort, "gram long, whole long, from int, to int"))
+
+
+def counted_spans(cut: DataFrame, length: int) -> DataFrame:
+    """The same as ``sorted_spans`` for grams with any number of stretches: counts are combined before they travel."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, window, hashes = windows(batch["stretch"], length)
+            yield pd.DataFrame({"gram": batch["gram"].to_numpy()[row], "whole": batch["whole"].to_numpy()[row],
+                                "window": window.astype(np.int32), "hash": hashes.view(np.int64)})
+
+    every = stored(cut.select("gram", "whole", "stretch").mapInPandas(split, "gram long, whole long, window int, hash long"), "passages")
+    again = every.groupBy("gram", "hash").count().where("count > 1")
+    places = every.join(again, ["gram", "hash"], "left_semi").groupBy("gram", "whole").agg(
+        F.sort_array(F.collect_set("window")).alias("places"))
+    # Neighbouring windows are one span.
+    begins = F.array_except("places", F.transform("places", lambda p: p + 1)).alias("from")
+    ends = F.array_except("places", F.transform("places", lambda p: p - 1)).alias("to")
+    return places.select("gram", "whole", begins, ends).select("gram", "whole", F.inline(F.arrays_zip("from", "to")))
+
+
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """``doc, spans``: starts and ends of all repeated windows' bytes in each text that has any."""
+    found, stretches = repeated_runs(docs, length)
+    groups = stretches.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("copies").alias("runs")).where("runs > 1")
+    differ = stored(stretches.join(groups.where("kinds > 1"), "gram"), "passages")
+    few, many = differ.where(F.col("kinds") <= TOGETHER), differ.where(F.col("kinds") > TOGETHER)
+    spans = sorted_spans(stretches_of(docs, few, length).join(few, "spot"), length)
+    if not many.isEmpty():
+        spans = spans.unionByName(counted_spans(stretches_of(docs, many, length).join(many, "spot"), length))
     everywhere = stretches.where("copies > 1").select("gram", "whole", F.lit(0).alias("from"), F.lit(None).cast("int").alias("to"))
     spans = spans.join(everywhere, ["gram", "whole"], "left_anti").unionByName(everywhere)
     spans = spans.groupBy("gram", "whole").agg(F.collect_list(F.struct("from", "to")).alias("spans"))

@@ -163,6 +163,27 @@ def test_repeated_passages(docs, rows, empty, length):
     assert passages.without_repeated_passages(empty).count() == 0
 
 
+def test_edges_of_a_common_passage_are_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(5)
+    passage, *around = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(121))
+    table = [(i, a[:150] + passage + a[150:]) for i, a in enumerate(around)]
+    table += [(500, around[0]), (501, around[1][:120] + passage[:90]), (None, table[3][1]), (None, table[3][1])]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+
+    def removed():
+        return sorted(map(str, passages.without_repeated_passages(docs, 100).drop("kept").collect()))
+
+    want, sort = removed(), passages.shared_windows
+
+    def sort_few(rows, length):
+        assert rows.groupby("gram").size().max() <= 20 or not len(rows)
+        return sort(rows, length)
+
+    monkeypatch.setattr(passages, "TOGETHER", 20)
+    monkeypatch.setattr(passages, "shared_windows", sort_few)
+    assert removed() == want
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     got = sharding.shard_by_bytes(docs, 5).collect()
     text, sizes = {i: t or "" for i, t, *_ in rows}, {}
