@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,9 @@ from tallyline.llm.common import documents
 #: The split pattern of byte-level vocabularies: contractions, letters, digits, others, blanks.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words kept between batches; beyond it the table starts anew.
-MOST_WORDS = 400_000
-#: Characters encoded at a time.
-SLICE = 4_000_000
+MOST_WORDS = 200_000
+#: Bytes encoded at a time.
+SLICE = 2_000_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -161,16 +162,13 @@ class ByteBpe:
             "utf-8", "replace")
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts in order, null as empty, in lists of bounded length."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= SLICE:
-            yield part
-            part, size = [], 0
-    yield part
+def slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a column, null as empty, in lists of bounded size, each with the row that it begins at."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(column)]):
+        yield start, [text or "" for text in column.slice(start, end - start).to_pylist()]
 
 
 def read_vocabulary(path: str | None) -> str:
@@ -192,21 +190,17 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(spec.value)
         for batch in batches:
-            ids = [x for part in slices(batch.column(1).to_pylist()) for x in one_slice(bpe, part)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns(ids[: batch.num_rows])], names=names)
-
-    def one_slice(bpe: ByteBpe, texts: list[str]) -> list[tuple]:
-        out = []
-        for ids in bpe.encode(texts):
-            text = bpe.decode(ids)
-            packed = ids.astype("<u4")
-            out.append((len(ids), hashlib.sha256(packed.tobytes()).hexdigest(),
-                        hashlib.sha256(text.encode()).hexdigest()) if digests else (len(ids), packed.astype(np.int32), text))
-        return out
-
-    def columns(rows: list[tuple]) -> list[pa.Array]:
-        kinds = [pa.int64(), pa.string() if digests else pa.list_(pa.int32()), pa.string()]
-        return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            for start, texts in slices(batch.column(1)):
+                ids = [x.astype("<u4") for x in bpe.encode(texts)]
+                counts = np.array([len(x) for x in ids])
+                if digests:
+                    columns = [pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]),
+                               pa.array([hashlib.sha256(bpe.decode(x).encode()).hexdigest() for x in ids])]
+                else:
+                    ends = np.cumsum(counts, dtype=np.int32)
+                    columns = [pa.ListArray.from_arrays(np.r_[np.int32(0), ends], np.concatenate(ids).view(np.int32)),
+                               pa.array([bpe.decode(x) for x in ids], pa.string())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(counts, pa.int64()), *columns], names=names)
 
     names = [id_col, "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
     rows = docs.select(id_col, docs[text_col].cast("string").alias("text"))

@@ -116,18 +116,21 @@ def evidence(spark: SparkSession, model: tuple[dict[int, float], float]):
     return log_odds
 
 
-def strength(sites: DataFrame) -> float:
-    """How many documents the prior weighs, from how far the shares of ``sites (n, good)`` lie apart.
+def strength(groups: DataFrame) -> float:
+    """How many documents a prior weighs, from how far the shares of ``groups (above, n, good)`` lie apart.
 
-    Method of moments for a beta prior; shares no further apart than chance give a heavy prior.
+    Method of moments for a beta prior: the shares are held against that of the group above them,
+    so sites that differ do not make the sections within them seem to. Shares no further apart
+    than chance give a heavy prior.
     """
-    x = sites.agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count("*").alias("sites"),
-                  F.sum(F.pow("good", F.lit(2)) / F.col("n")).alias("square")).first()
-    if not x["n"] or x["sites"] < 2:
+    square = F.sum(F.pow("good", F.lit(2)) / F.col("n")).alias("square")
+    own = groups.agg(square, F.count("*").alias("groups")).first()
+    above = groups.groupBy("above").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).agg(
+        square, F.sum("n").alias("n"), F.sum("good").alias("good"), F.count("*").alias("groups")).first()
+    if own["groups"] <= above["groups"]:
         return 100.0
-    mean = x["good"] / x["n"]
-    chance = mean * (1 - mean)
-    apart = (x["square"] - x["n"] * mean**2 - (x["sites"] - 1) * chance) / x["n"]
+    chance = (above["good"] - above["square"]) / above["n"]
+    apart = (own["square"] - above["square"] - (own["groups"] - above["groups"]) * chance) / above["n"]
     return float(np.clip(chance / apart - 1 if apart > 0 else 1e4, 1.0, 1e4))
 
 
@@ -136,8 +139,8 @@ def site_priors(sections: DataFrame) -> DataFrame:
     sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
     everything = sites.agg(F.sum("site_n"), F.sum("site_good")).first()
     share = (everything[1] or 0.0) / (everything[0] or 1)
-    of_site = strength(sites.select(F.col("site_n").alias("n"), F.col("site_good").alias("good")))
-    of_section = strength(sections)
+    of_site = strength(sites.select(F.lit(0).alias("above"), F.col("site_n").alias("n"), F.col("site_good").alias("good")))
+    of_section = strength(sections.withColumn("above", F.col("site")))
     sites = sites.select(F.col("site").alias("of"), (
         (F.col("site_good") + F.lit(of_site * share)) / (F.col("site_n") + of_site)).alias("site_prior"))
     return sections.join(sites, same(F.col("site"), F.col("of"))).select(
@@ -151,22 +154,23 @@ def odds(share: Column) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-          section_col: str = "lang") -> DataFrame:
-    """The documents with one more column, the struct ``judged``: ``site_prior``, ``p_good``, ``keep``.
+          section_col: str = "lang", result_col: str = "judged") -> DataFrame:
+    """The documents with one more column, the struct ``result_col``: ``site_prior``, ``p_good``, ``keep``.
 
     Null texts count as empty; null sites and sections are groups of their own; rows are judged
-    one by one, so repeated ids do no harm. An empty table stays empty.
+    one by one, so repeated ids do no harm. An own column named ``result_col`` is replaced. Very long
+    texts are read whole; an empty table stays empty.
     """
     score = evidence(docs.sparkSession, train(docs, labels, id_col, text_col))(text_or_empty(text_col))
     good = 1 / (1 + F.exp(-score))
     seen = docs.select(F.col(site_col).alias("site"), F.col(section_col).alias("section"), good.alias("good"))
     sections = stored(seen.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("good").alias("good")), "sites")
-    priors = stored(site_priors(sections), "sites").select(F.struct("site", "section", "prior", "overall").alias("judged"))
-    judged = docs.join(priors, same(docs[site_col], F.col("judged.site")) & same(docs[section_col], F.col("judged.section")))
-    total = score + odds(F.col("judged.prior")) - odds(F.col("judged.overall"))
-    p_good = 1 / (1 + F.exp(-total))
-    return judged.withColumn("judged", F.struct(F.col("judged.prior").alias("site_prior"), p_good.alias("p_good"))).withColumn(
-        "judged", F.col("judged").withField("keep", F.col("judged.p_good") >= LEAST_GOOD))
+    priors = stored(site_priors(sections), "sites").select(F.struct("site", "section", "prior", "overall").alias("__prior"))
+    prior = F.col("__prior")
+    judged = docs.join(priors, same(docs[site_col], prior["site"]) & same(docs[section_col], prior["section"]))
+    p_good = 1 / (1 + F.exp(-(score + odds(prior["prior"]) - odds(prior["overall"]))))
+    judged = judged.withColumn("__prior", F.struct(prior["prior"].alias("site_prior"), p_good.alias("p_good")))
+    return judged.withColumn(result_col, prior.withField("keep", prior["p_good"] >= LEAST_GOOD)).drop("__prior")
 
 
 def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:

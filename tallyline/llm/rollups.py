@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, vocabulary: str | None = None,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(spec.value)
         for batch in batches:
-            tokens = [len(ids) for part in slices(batch.column(2).to_pylist()) for ids in bpe.encode(part)]
+            tokens = [len(ids) for _, part in slices(batch.column(2)) for ids in bpe.encode(part)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tokens[: batch.num_rows], pa.int64())],
                                              names=["source", "lang", "tokens"])
 

@@ -108,17 +108,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
             return row
 
         for batch in batches:
-            at = 0
-            for texts in slices(batch.column(1).to_pylist()):
-                texts = texts[: batch.num_rows - at]
-                if not texts:
-                    continue
+            for start, texts in slices(batch.column(1)):
                 part = batch.column(2)[0].as_py()
                 ids, lengths = encoder.encode(texts)
                 ids_of.append(np.insert(ids, np.cumsum(lengths), end_id))
                 lengths_of.append(lengths + 1)
-                docs_of.append(batch.column(0).slice(at, len(texts)))
-                at, held = at + len(texts), held + len(ids_of[-1])
+                docs_of.append(batch.column(0).slice(start, len(texts)))
+                held += len(ids_of[-1])
                 if held >= SECTION:
                     yield section()
         if held:
