@@ -18,7 +18,7 @@ from tallyline.llm.simhash import one_of_each_group
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return judge(docs, good_labels(spark, data_dir)).where("judged.keep").select(docs.columns)
+    return judge(docs, good_labels(spark, data_dir), result_col="__judged").where("__judged.keep").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
