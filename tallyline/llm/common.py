@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyline.session import run_dir
 
-#: Spark's setting to delete shuffle files when the action that made them ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: How intermediate tables are written: shuffle files go when the action that made them ends, and the
+#: driver keeps short descriptions of the plans, also of those that hold a lookup table.
+WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.maxPlanStringLength": "10000"}
 WORDS = r"[^\x20\x09-\x0D]+"
 #: The column that ``with_row_keys`` adds.
 ROW = "__row"
@@ -27,15 +28,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = run_dir(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key, None) for key in WRITING}
     try:
+        for key, value in WRITING.items():
+            spark.conf.set(key, value)
         frame.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(frame.schema).parquet(path)
 
 

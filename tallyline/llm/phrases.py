@@ -67,7 +67,9 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, t
     The phrases have ``lang, phrase, size, a``, and ``on``: the count of the commonest phrase that
     goes on from them by one word.
     """
-    grams = stored(count_grams(docs, longest, text_col, lang_col).groupBy("lang", "gram", "size").agg(F.sum("n").alias("a")), "phrases")
+    # The tasks have counted already: another count before the shuffle would only fill their memory.
+    grams = count_grams(docs, longest, text_col, lang_col).repartition("lang", "gram")
+    grams = stored(grams.groupBy("lang", "gram", "size").agg(F.sum("n").alias("a")), "phrases")
     level = grams.where(F.col("size") == longest).select("lang", F.col("gram").alias("phrase"), "a", F.lit(0).cast("long").alias("on"))
     levels = []
     for size in range(longest, 0, -1):
