@@ -37,6 +37,19 @@ def infer(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*items)))
 
 
+def column_sources(df: DataFrame) -> DataFrame:
+    """Per column of a stored table: how many of its files hold a value there, of how many, and the first of them.
+
+    ``df`` is read with the columns of all files, so one that few files brought shows by its count.
+    """
+    names = df.columns
+    file = F.substring_index(F.col("_metadata.file_path"), "/", -1)
+    files = df.groupBy(file.alias("_file")).agg(*[F.bool_or(F.col(f"`{c}`").isNotNull()).alias(f"c{i}") for i, c in enumerate(names)])
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("filled")) for i, c in enumerate(names)]))
+    return files.select("_file", cells).groupBy("column_name").agg(
+        F.count_if("filled").alias("n_files"), F.count("*").alias("n_all_files"), F.min(F.when(F.col("filled"), F.col("_file"))).alias("first_file"))
+
+
 @dataclass(frozen=True)
 class ValueRule:
     """A rule on one column: ``not_null``, ``in_range`` (inclusive), ``min_value`` or ``equals``."""

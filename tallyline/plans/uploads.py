@@ -8,6 +8,7 @@ one are passed over.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -65,16 +66,18 @@ def upload_outcomes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return uploads.withColumn("outcome", outcome).where(~F.col("_stored")).select(*keys, STAMP, "outcome", "n_rows")
 
 
-def load_uploads(uploads: DataFrame, roster: DataFrame, path: str, name_col: str, year_col: str | None) -> DataFrame:
+def load_uploads(uploads: DataFrame, roster: DataFrame, path: str, name_col: str, year_col: str | None,
+                 upload_time: dt.datetime | None = None) -> DataFrame:
     """Append the new and changed uploads of roster agencies to the history at ``path``; returns all outcomes.
 
-    Column names are normalized and agency names trimmed.
+    Column names are normalized and agency names trimmed. ``upload_time`` is the stamp of a sheet
+    that has none of its own; without it such a sheet loads once and is then passed over.
     """
     spark = uploads.sparkSession
     ensure_checkpoint_dir(spark)
     rows = uploads.toDF(*normalized_names(uploads.columns))
     if STAMP not in rows.columns:
-        rows = rows.withColumn(STAMP, F.lit(None).cast("timestamp_ntz"))
+        rows = rows.withColumn(STAMP, F.lit(upload_time).cast("timestamp_ntz"))
     rows = roster_semi_join(rows.withColumn(name_col, F.trim(name_col)), roster, name_col)
     keys = [c for c in (name_col, year_col) if c]
     history = stored_history(spark, path)
@@ -94,10 +97,11 @@ def load_uploads(uploads: DataFrame, roster: DataFrame, path: str, name_col: str
     return outcomes
 
 
-def load_all_forms(sheets: dict[str, DataFrame], roster: DataFrame, root: str) -> DataFrame:
+def load_all_forms(sheets: dict[str, DataFrame], roster: DataFrame, root: str, upload_time: dt.datetime | None = None) -> DataFrame:
     """Load every sheet into its own history below ``root``; one row per upload with its outcome.
 
-    Facilities come as one sheet for each type of service.
+    Facilities come as one sheet for each type of service. ``upload_time`` stamps the sheets that
+    carry no stamp (see ``load_uploads``).
     """
     out = None
     for table, frame in sheets.items():
@@ -108,14 +112,14 @@ def load_all_forms(sheets: dict[str, DataFrame], roster: DataFrame, root: str) -
             parts = {f"{table}_{t}" if t is not None else table: frame.where(F.col("tos").eqNullSafe(F.lit(t))) for t in types}
         for sheet, rows in parts.items():
             year = F.col(year_col) if year_col else F.lit(None)
-            outcomes = load_uploads(rows, roster, f"{root}/{sheet}", name_col, year_col).select(
+            outcomes = load_uploads(rows, roster, f"{root}/{sheet}", name_col, year_col, upload_time).select(
                 F.lit(form).alias("form"), F.lit(sheet).alias("sheet"), F.col(name_col).alias("org"),
                 year.cast("long").alias("year"), STAMP, "outcome", "n_rows")
             out = outcomes if out is None else out.unionByName(outcomes)
     return out
 
 
-def ingest_all_forms(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def ingest_all_forms(spark: SparkSession, data_dir: str, root: str | None = None, upload_time: dt.datetime | None = None) -> DataFrame:
     """Load the uploads of all forms into the histories below ``root``, by default new ones."""
     sheets = {table: read_table(spark, data_dir, table, declared=False) for table in SHEETS}
-    return load_all_forms(sheets, read_table(spark, data_dir, "roster"), root or run_dir(spark, "form-histories"))
+    return load_all_forms(sheets, read_table(spark, data_dir, "roster"), root or run_dir(spark, "form-histories"), upload_time)

@@ -54,12 +54,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
     Known report tables are read with their declared schema, so no file footer
     is inspected to plan the query and a column that drifts in type fails
-    loudly; other tables, or ``declared=False``, infer the schema.
+    loudly; other tables, or ``declared=False``, have every column that any of
+    their files has.  Files that disagree on a column's type fail with its name.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if declared and name in DECLARED_SCHEMAS:
         return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.option("mergeSchema", True).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
