@@ -28,6 +28,8 @@ FUNDING_VARIABLES = ["rural_grants", "other_direct_funds", "fare_revenues"]
 # Capital funding sources: every amount column from other directly generated funds onward.
 CAPITAL_FUNDING = ["other_direct_funds", "rural_grants", "state_funds", "local_funds",
                    "other_federal_funds"]
+# Amounts are added as decimals, so sums do not depend on the order of the rows.
+EXACT = "decimal(38,10)"
 # Variables whose switch to or from zero is not a finding.
 ZERO_FLIP_EXEMPT = {"other_direct_funds"}
 
@@ -38,39 +40,37 @@ def finance_current(finance: DataFrame, years: tuple[int, ...]) -> DataFrame:
     return latest.na.fill(0.0, subset=FINANCE_VALUES)
 
 
-def funding_sums(finance: DataFrame) -> DataFrame:
-    """Per (org, fiscal_year): the sum of the distinct non-null amounts of each funding variable."""
-    latest = latest_revision(finance)
-    return latest.groupBy("org", "fiscal_year").agg(
-        *[F.coalesce(_distinct_sum(F.col(v)), F.lit(0.0)).alias(v) for v in FUNDING_VARIABLES])
+def _distinct_amounts(fin: DataFrame, carried: dict[str, Column] | None = None) -> DataFrame:
+    """Each different amount of a funding variable once per agency and year, as an exact ``amount``.
 
+    Of each column in ``carried`` the least value comes along.  Repeats are combined before the
+    shuffle, and no task holds the amounts of a whole agency.
+    """
+    carried = carried or {}
+    amounts = F.inline(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).try_cast(EXACT).alias("amount")) for v in FUNDING_VARIABLES]))
+    rows = fin.select("org", "fiscal_year", *[c.alias(name) for name, c in carried.items()], amounts)
+    return rows.groupBy("org", "fiscal_year", "variable", "amount").agg(F.count("*").alias("n"), *[F.min(name).alias(name) for name in carried])
 
-def _distinct_sum(values: Column) -> Column:
-    """Sum of the distinct non-null values of a group.
 
-    After the latest revision an agency-year holds a row or two per kind, so
-    the set is tiny; summing it avoids the row expansion Spark plans for
-    several ``sum(DISTINCT ...)`` aggregates at once.
-    """
-    return F.aggregate(F.collect_set(values), F.lit(None).cast("double"),
-                       lambda acc, x: F.coalesce(acc, F.lit(0.0)) + x)
+def funding_sums(finance: DataFrame) -> DataFrame:
+    """Per (org, fiscal_year): the sum of the distinct non-null amounts of each funding variable."""
+    return _distinct_amounts(latest_revision(finance)).groupBy("org", "fiscal_year").agg(
+        *[F.coalesce(F.sum(F.when(F.col("variable") == v, F.col("amount"))).cast("double"), F.lit(0.0)).alias(v) for v in FUNDING_VARIABLES])
 
 
 def agency_finance(fin: DataFrame, this_year: int, last_year: int) -> DataFrame:
     """One row per agency: presence per year, rounded distinct-sum funding, balance rows."""
     cur, prev = F.col("fiscal_year") == this_year, F.col("fiscal_year") == last_year
-    operating = cur & (F.col("kind") == "Operating")
-    capital = cur & (F.col("kind") == "Capital")
     funding = sum((F.col(c) for c in CAPITAL_FUNDING[1:]), F.col(CAPITAL_FUNDING[0]))
+    op = F.when(cur & (F.col("kind") == "Operating"), F.struct(F.col("revenues_expended").alias("a"), F.col("total_expenses").alias("b")))
+    cap = F.when(cur & (F.col("kind") == "Capital"), F.struct(F.col("total_expenses").alias("a"), funding.alias("b")))
     aggs: list[Column] = [F.max(cur).alias("has_cur"), F.max(prev).alias("has_prev")]
     for v in FUNDING_VARIABLES:
-        aggs.append(round_half_even(_distinct_sum(F.when(cur, F.col(v)))).alias(f"cur_{v}"))
-        aggs.append(round_half_even(_distinct_sum(F.when(prev, F.col(v)))).alias(f"prev_{v}"))
-    aggs.append(F.min(F.when(operating, F.struct(F.col("revenues_expended").alias("a"),
-                                                  F.col("total_expenses").alias("b")))).alias("op"))
-    aggs.append(F.min(F.when(capital, F.struct(F.col("total_expenses").alias("a"),
-                                                funding.alias("b")))).alias("cap"))
-    return fin.groupBy("org").agg(*aggs)
+        for year, name in ((cur, "cur"), (prev, "prev")):
+            total = F.sum(F.when(year & (F.col("variable") == v), F.col("amount")))
+            aggs.append(round_half_even(total.cast("double")).alias(f"{name}_{v}"))
+    aggs += [F.min("op").alias("op"), F.min("cap").alias("cap")]
+    return _distinct_amounts(fin, {"op": op, "cap": cap}).groupBy("org").agg(*aggs)
 
 
 def _finding(check: str, metric, status, reason, value, compared_to, description, check_id=None,

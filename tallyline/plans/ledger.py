@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_or_empty
-from .service import SERVICE_RULES
+from .service import SERVICE_RULES, validate_service_frames
 
 SERVICE_CHECKS = ["check_missing_service"] + [r.name for r in SERVICE_RULES]
 LEDGER_SCHEMA = "org string, check string, validated_at timestamp_ntz"
@@ -57,3 +57,18 @@ def validate_pending(findings: DataFrame, pending: DataFrame, ledger_path: str,
     (todo.select("org", "check", F.col("latest_stamp").alias("validated_at"))
      .write.mode("append").parquet(ledger_path))
     return selected
+
+
+def validate_revised(service: DataFrame, expenses: DataFrame, finance: DataFrame, roster: DataFrame, ledger_path: str,
+                     findings_path: str, this_year: int = THIS_YEAR) -> DataFrame:
+    """Validate the agencies with pending checks, and only them; returns the findings of pending pairs.
+
+    A check looks at one agency at a time, so the inputs are cut down to those agencies before
+    anything is joined, and each finding equals that of a full run.
+    """
+    ledger = read_or_empty(service.sparkSession, ledger_path, LEDGER_SCHEMA)
+    pending = pending_pairs(service, ledger, this_year=this_year).checkpoint(eager=True)
+    agencies = pending.select("org").distinct()
+    inputs = [frame.join(agencies, "org", "left_semi") for frame in (service, expenses, finance)]
+    findings = validate_service_frames(*inputs, roster, this_year, this_year - 1)
+    return validate_pending(findings, pending, ledger_path, findings_path)
