@@ -94,17 +94,11 @@ def pair_periods(long: DataFrame, keys: Sequence[str], this_year: int, last_year
     finite) and ``unbounded``.  Per (keys, metric) present this period, the
     smallest finite value and whether any value is unbounded, for both periods.
     Entities of a ``gate`` group (an agency) present in only one period are left
-    out.  The gate is a window over the gate column and the pairing one
-    conditional aggregation; when ``long`` is already partitioned by the gate
-    column neither shuffles again.
+    out.  Rows are combined first, so the gate looks at one row per entity.
     """
     year = F.col("fiscal_year")
     cur, prev = year == F.lit(this_year), year == F.lit(last_year)
-    per_gate = Window.partitionBy(gate)
-    gated = (long.where(cur | prev)
-             .withColumn("_gate", F.max(cur).over(per_gate) & F.max(prev).over(per_gate))
-             .where(F.col("_gate")))
-    g = gated.groupBy(*keys, "metric").agg(
+    g = long.where(cur | prev).groupBy(*keys, "metric").agg(
         F.min(F.when(cur, F.col("value"))).alias("cur_value"),
         F.max(cur & F.col("unbounded")).alias("cur_unbounded"),
         F.max(cur).alias("cur_present"),
@@ -112,7 +106,9 @@ def pair_periods(long: DataFrame, keys: Sequence[str], this_year: int, last_year
         F.max(prev & F.col("unbounded")).alias("prev_unbounded"),
         F.max(prev).alias("prev_present"),
     )
-    return g.where(F.col("cur_present"))
+    per_gate = Window.partitionBy(gate)
+    both = F.max("cur_present").over(per_gate) & F.max("prev_present").over(per_gate)
+    return g.withColumn("_gate", both).where(F.col("_gate") & F.col("cur_present")).drop("_gate")
 
 
 RULE_SCHEMA = ("metric string, check string, test string, threshold double, check_id string, "

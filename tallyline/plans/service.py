@@ -1,10 +1,10 @@
 """RR-20 service checks: the two-year panel, the five ratios and eight findings.
 
 The panel joins each agency's latest service, expense and fare figures per
-mode and kind for this year and last year.  Every metric is derived once per
-panel row, unpivoted to long form, and both years are paired in one grouped
-pass; the rules are applied as one projection.  Shuffles happen at the latest
-revision aggregates, the panel joins and the pairing, all keyed by agency.
+mode and kind for this year and last year.  Its rows are reduced to one per
+agency, mode and year, unpivoted to long form, and both years are paired in
+one grouped pass; the rules are applied as one projection.  No step needs all
+panel rows of an agency in one place.
 """
 
 from __future__ import annotations
@@ -79,16 +79,6 @@ def service_panel(service: DataFrame, expenses: DataFrame, finance: DataFrame, r
     return joined.select(*[dba.alias("dba") if c == "dba" else F.col(c) for c in PANEL_COLUMNS])
 
 
-def by_agency(panel: DataFrame) -> DataFrame:
-    """The panel hash-partitioned by agency, shared by every check that reads it.
-
-    A panel holds a handful of rows per agency (modes by kinds), so the
-    missing-data aggregate, the ratio windows and the pairing of years all
-    reuse this one partitioning instead of shuffling again.
-    """
-    return panel.repartition("org")
-
-
 def operating_rows(panel: DataFrame) -> DataFrame:
     """Panel rows of kind Operating with numeric nulls set to 0."""
     return panel.na.fill(0.0, subset=PANEL_VALUES).where(F.col("kind") == "Operating")
@@ -137,43 +127,62 @@ def service_metrics(panel: DataFrame) -> DataFrame:
                      unbounded.alias("unbounded"))
 
 
-def service_long(panel: DataFrame, rules: list[PeriodRule]) -> DataFrame:
-    """Long rows for the given rules: one per operating panel row and metric, one per panel row for
-    the missing-data check (all kinds, blanks as they are).
+def mode_figures(panel: DataFrame) -> DataFrame:
+    """One row per agency, DBA, mode and year with all that the rules need of its panel rows.
 
-    Operating-only sums run over the whole agency partition with the other kinds
-    masked out, so the panel is read once for every rule.
+    The rules compare the smallest value of each metric, so the rows are combined before the shuffle,
+    however many an agency has.  Of a ratio whose numerator is a sum over rows, the smallest value
+    lies at one of the two denominators with the extreme reciprocals.
     """
     filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in PANEL_VALUES}
     operating = F.col("kind") == "Operating"
-
-    def op_sum(c: str, window: Window) -> Column:
-        return F.sum(F.when(operating, filled[c])).over(window)
-
-    panel = panel.select("*", op_sum("vrm", per_mode()).alias("_vrm_per_mode"),
-                         op_sum("fare_revenues", per_agency()).alias("_fares_per_agency"))
-    ratios = ratio_parts(filled.get, F.col("_vrm_per_mode"), F.col("_fares_per_agency"))
     blank = F.lit(False)
     for c in REQUIRED_SERVICE:
         blank = blank | F.col(c).isNull()
+    own = {name: parts for name, parts in ratio_parts(filled.get, None, None).items() if parts[0] is not None}
+    aggs = [F.bool_or("operating").alias("operating"), F.bool_or("blank").alias("blank")]
+    columns = [operating.alias("operating"), blank.alias("blank")]
+    for name, (num, den) in own.items():
+        columns += [F.when(operating, safe_ratio(num, den)).alias(name), (operating & is_unbounded(num, den)).alias(f"{name}_unbounded")]
+        aggs += [F.min(name).alias(name), F.bool_or(f"{name}_unbounded").alias(f"{name}_unbounded")]
+    for name in ("vrm", "fare_revenues", "voms", "upt"):
+        columns.append(F.when(operating, filled[name]).alias(name))
+    aggs += [F.sum("vrm").alias("vrm_per_mode"), F.sum("fare_revenues").alias("fares_per_mode"), F.min("vrm").alias("vrm"), F.min("voms").alias("voms")]
+    for name in ("voms", "upt"):
+        place = F.when(F.col(name) != 0, F.struct(1 / F.col(name), F.col(name).alias("value")))
+        aggs += [F.min(place).alias(f"{name}_low"), F.max(place).alias(f"{name}_high"), F.bool_or(F.col(name) == 0).alias(f"{name}_zero")]
+    return panel.select("org", "dba", "mode", "fiscal_year", *columns).groupBy("org", "dba", "mode", "fiscal_year").agg(*aggs)
+
+
+def service_long(panel: DataFrame, rules: list[PeriodRule]) -> DataFrame:
+    """Long rows for the given rules: one per agency, DBA, mode, year and metric with its smallest value,
+    and one for the missing-data check (all kinds, blanks as they are).
+
+    The few rows that each agency has left are brought together once; all later steps reuse that.
+    """
+    rows = mode_figures(panel).repartition("org").withColumn("fares_per_agency", F.sum("fares_per_mode").over(per_agency()))
+    operating = F.col("operating")
 
     def item(metric, mode, value, unbounded, is_blank, is_metric):
         return F.struct(F.lit(metric).alias("metric"), mode.cast("string").alias("mode"),
                         value.cast("double").alias("value"), unbounded.alias("unbounded"),
                         is_blank.alias("blank"), F.lit(is_metric).alias("is_metric"))
 
+    shared = {"miles_per_veh": ("vrm_per_mode", "voms"), "fare_rev_per_trip": ("fares_per_agency", "upt")}
     items = []
     for r in rules:
+        value, unbounded = F.col(r.metric) if r.metric in rows.columns else None, F.lit(False)
         if r.test == "missing":
-            items.append(item(r.metric, F.lit(None), F.lit(None), F.lit(False), blank, False))
-        elif r.metric in ratios:
-            num, den = ratios[r.metric]
-            items.append(F.when(operating, item(r.metric, F.col("mode"), safe_ratio(num, den),
-                                                is_unbounded(num, den), F.lit(False), True)))
-        else:
-            items.append(F.when(operating, item(r.metric, F.col("mode"), filled[r.metric], F.lit(False),
-                                                F.lit(False), True)))
-    return panel.select("org", "fiscal_year", F.inline(F.array_compact(F.array(*items))))
+            items.append(item(r.metric, F.lit(None), F.lit(None), unbounded, F.col("blank"), False))
+            continue
+        if r.metric in shared:
+            total, den = shared[r.metric]
+            value = F.least(*[safe_ratio(F.col(total), F.col(f"{den}_{end}.value")) for end in ("low", "high")])
+            unbounded = F.col(f"{den}_zero") & is_unbounded(F.col(total), F.lit(0.0))
+        elif f"{r.metric}_unbounded" in rows.columns:
+            unbounded = F.col(f"{r.metric}_unbounded")
+        items.append(F.when(operating, item(r.metric, F.col("mode"), value, unbounded, F.lit(False), True)))
+    return rows.select("org", "fiscal_year", F.inline(F.array_compact(F.array(*items))))
 
 
 def pair_service(long: DataFrame, this_year: int, last_year: int) -> DataFrame:
@@ -184,11 +193,7 @@ def pair_service(long: DataFrame, this_year: int, last_year: int) -> DataFrame:
     """
     year = F.col("fiscal_year")
     cur, prev = year == F.lit(this_year), year == F.lit(last_year)
-    is_metric = F.col("is_metric")
-    per_org = Window.partitionBy("org")
-    gate = F.max(cur & is_metric).over(per_org) & F.max(prev & is_metric).over(per_org)
-    gated = long.where(cur | prev).withColumn("_gate", gate).where(~is_metric | F.col("_gate"))
-    g = gated.groupBy("org", "mode", "metric").agg(
+    g = long.where(cur | prev).groupBy("org", "mode", "metric").agg(
         F.min(F.when(cur, F.col("value"))).alias("cur_value"),
         F.max(cur & F.col("unbounded")).alias("cur_unbounded"),
         F.max(cur).alias("cur_present"),
@@ -196,15 +201,17 @@ def pair_service(long: DataFrame, this_year: int, last_year: int) -> DataFrame:
         F.max(prev & F.col("unbounded")).alias("prev_unbounded"),
         F.max(prev).alias("prev_present"),
         F.max("blank").alias("blank"),
-        F.max(is_metric).alias("is_metric"),
+        F.max("is_metric").alias("is_metric"),
     )
-    return g.where(~F.col("is_metric") | F.col("cur_present"))
+    is_metric, per_org = F.col("is_metric"), Window.partitionBy("org")
+    gate = F.max(F.col("cur_present") & is_metric).over(per_org) & F.max(F.col("prev_present") & is_metric).over(per_org)
+    return g.withColumn("_gate", gate).where(~is_metric | (F.col("_gate") & F.col("cur_present"))).drop("_gate")
 
 
 def period_checks(panel: DataFrame, rules: list[PeriodRule], this_year: int = THIS_YEAR,
                   last_year: int = LAST_YEAR) -> DataFrame:
     """Findings of the given service rules, with a ``check`` column, from one pass over the panel."""
-    paired = pair_service(service_long(by_agency(panel), rules), this_year, last_year)
+    paired = pair_service(service_long(panel, rules), this_year, last_year)
     found = period_findings(paired, rules, ["org", "mode"])
     return found.select("check", *as_findings(found).columns)
 
