@@ -14,7 +14,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,98 @@ LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1
 MOST_HELD = 400_000
 
 
-def count_grams(docs: DataFrame, longest: int, text_col: str, lang_col: str) -> DataFrame:
-    """``lang, gram, size, n``: the longest gram from each word on, counted within tasks."""
+#: Places of the table of gram hashes, as powers of two: about one for 16 bytes of text, at most 2**30 (128 MB).
+FEWEST_BITS, MOST_BITS = 16, 30
+#: Places are counted in segments of this many; a task counts so many grams before it passes them on.
+SEGMENT, MOST_COUNTED = 1 << 16, 2_000_000
+
+
+class WordHashes(dict):
+    """A 64-bit hash of each word, remembered."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > MOST_HELD:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def split_words(text: str) -> tuple[list[str], np.ndarray]:
+    """All words of a text in lower case, and how many words each piece has left from each of them on."""
+    pieces = [WORD.findall(piece) for piece in PIECE.split(text.translate(LOWER))]
+    sizes = np.array([len(p) for p in pieces])
+    words = [word for piece in pieces for word in piece]
+    return words, np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+
+
+def gram_places(words: list[str], left: np.ndarray, lang: str, hashes: WordHashes, longest: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size from 2 on: the words that begin a gram of that size, and the grams' places in the table."""
+    single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    every = single + np.uint64(hashes[lang])
+    for size in range(2, longest + 1):
+        begins = np.flatnonzero(left >= size)
+        every = every[: len(words) - size + 1] * np.uint64(0x9E3779B97F4A7C15) + single[size - 1:]
+        mixed = every[begins]
+        yield size, begins, ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def common_places(texts: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
+    """A bit for each place of the table where at least ``least`` grams fall."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Counter] = {}
+        hashes, held, many = WordHashes(), [], 0
+
+        def rows() -> pa.RecordBatch:
+            places, counts = np.unique(np.concatenate(held), return_counts=True)
+            cells = np.rec.fromarrays([places % SEGMENT, np.minimum(counts, 65_535)], dtype="<u2,<u2")
+            segments, starts = np.unique(places // SEGMENT, return_index=True)
+            parts = [cells[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(cells)])]
+            return pa.RecordBatch.from_arrays([pa.array(segments, pa.int32()), pa.array(parts, pa.binary())], names=["segment", "cells"])
+
+        for batch in batches:
+            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for _, _, places in gram_places(*split_words(text), lang, hashes, longest, bits):
+                    held.append(places)
+                    many += len(places)
+                if many > MOST_COUNTED:
+                    yield rows()
+                    held, many = [], 0
+        if many:
+            yield rows()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, np.zeros(SEGMENT, np.int64)
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(total >= least).tobytes()])], names=["segment", "cells"])
+
+        for batch in batches:
+            for segment, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if segment != current:
+                    if current is not None:
+                        yield row()
+                    current, total = segment, np.zeros(SEGMENT, np.int64)
+                places, counts = np.frombuffer(cells, "<u2").reshape(-1, 2).T
+                total[places] += counts
+        if current is not None:
+            yield row()
+
+    kind = "segment int, cells binary"
+    counted = texts.mapInArrow(count, kind).repartition("segment").sortWithinPartitions("segment").mapInArrow(add, kind)
+    table = np.zeros((1 << bits) // 8, np.uint8)
+    for row in counted.toLocalIterator():
+        table[row["segment"] * SEGMENT // 8:][: SEGMENT // 8] = np.frombuffer(row["cells"], np.uint8)
+    return table
+
+
+def count_grams(docs: DataFrame, longest: int, least: int, text_col: str, lang_col: str) -> DataFrame:
+    """``lang, gram, size, n``: the longest gram from each word on that may be common, counted within tasks."""
+    texts = docs.select(text_or_empty(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
+    size_of_all = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_BITS, max(FEWEST_BITS, (size_of_all // 16).bit_length()))
+    table = docs.sparkSession.sparkContext.broadcast(common_places(texts, longest, least, bits))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, hashes, held = table.value, WordHashes(), {}
 
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, grams in held.items():
@@ -46,17 +136,17 @@ def count_grams(docs: DataFrame, longest: int, text_col: str, lang_col: str) ->
 
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words, left = split_words(text)
+                sizes = np.ones(len(words), np.int64)
+                for size, begins, places in gram_places(words, left, lang, hashes, longest, bits):
+                    sizes[begins[common[places >> 3] >> (7 - (places & 7)) & 1 == 1]] = size
                 grams = held.setdefault(lang, Counter())
-                for piece in PIECE.split(text.translate(LOWER)):
-                    words = WORD.findall(piece)
-                    grams.update(map(" ".join, zip(*[words[i:] for i in range(longest)])))
-                    for i in range(max(0, len(words) - longest + 1), len(words)):
-                        grams[" ".join(words[i:])] += 1
+                for size in range(1, longest + 1):
+                    grams.update([" ".join(words[i: i + size]) for i in np.flatnonzero(sizes == size).tolist()])
                 if sum(map(len, held.values())) > MOST_HELD:
                     yield from rows()
         yield from rows()
 
-    texts = docs.select(text_or_empty(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
     return texts.mapInArrow(count, "lang string, gram string, size int, n long")
 
 
@@ -68,7 +158,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, t
     goes on from them by one word.
     """
     # The tasks have counted already: another count before the shuffle would only fill their memory.
-    grams = count_grams(docs, longest, text_col, lang_col).repartition("lang", "gram")
+    grams = count_grams(docs, longest, least, text_col, lang_col).repartition("lang", "gram")
     grams = stored(grams.groupBy("lang", "gram", "size").agg(F.sum("n").alias("a")), "phrases")
     level = grams.where(F.col("size") == longest).select("lang", F.col("gram").alias("phrase"), "a", F.lit(0).cast("long").alias("on"))
     levels = []
