@@ -8,6 +8,8 @@ the dated findings report all read that one table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +31,8 @@ RUN_SCHEMA = T.StructType([T.StructField("family", T.StringType()), T.StructFiel
 RUN_COLUMNS = [f.name for f in RUN_SCHEMA.fields]
 
 
-def run_findings(spark: SparkSession, data_dir: str, this_year: int = THIS_YEAR,
-                 last_year: int = LAST_YEAR) -> DataFrame:
-    """Every findings-producing family for the report year, with ``family`` and ``check``."""
-    def read(name):
-        return read_table(spark, data_dir, name)
-
+def findings_from(read: Callable[[str], DataFrame], this_year: int = THIS_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Every findings-producing family over the tables that ``read`` gives by name, with ``family`` and ``check``."""
     families = [
         ("service", validate_service_frames(read("service"), read("expenses"), read("finance"),
                                             read("roster"), this_year, last_year)),
@@ -48,6 +46,12 @@ def run_findings(spark: SparkSession, data_dir: str, this_year: int = THIS_YEAR,
     return out
 
 
+def run_findings(spark: SparkSession, data_dir: str, this_year: int = THIS_YEAR,
+                 last_year: int = LAST_YEAR) -> DataFrame:
+    """Every findings-producing family for the report year."""
+    return findings_from(partial(read_table, spark, data_dir), this_year, last_year)
+
+
 def summary(findings: DataFrame) -> DataFrame:
     """Per (check, status): count and share within the check."""
     per = findings.groupBy("check", "status").agg(F.count(F.lit(1)).alias("n"))

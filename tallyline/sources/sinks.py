@@ -50,18 +50,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+#: What agencies fill in, with types.
+RESPONSE_COLUMNS = {"agency_response": "string", "response_date": "date"}
+
+
 def write_findings_report(findings: DataFrame, root: str, run_date: dt.date,
                           section_col: str = "family") -> None:
     """Publish findings for ``run_date`` partitioned by run date and section.
 
-    Adds blank agency-response columns; rows within a section are written in
+    Adds blank agency-response columns unless the findings bring answers; rows within a section are written in
     agency order (each file sorted, files covering disjoint agency ranges).
     A rewrite replaces everything stored for the run date, and nothing else.
     """
-    report = findings.select(
-        F.col(section_col).alias("section"), "*",
-        F.lit(None).cast("string").alias("agency_response"),
-        F.lit(None).cast("date").alias("response_date"))
+    blank = [F.lit(None).cast(kind).alias(name) for name, kind in RESPONSE_COLUMNS.items() if name not in findings.columns]
+    report = findings.select(F.col(section_col).alias("section"), "*", *blank)
     # Range partitioning splits a large section across tasks, each writing a sorted, disjoint
     # range of agencies, instead of sending a whole section to one task.
     ordered = report.repartitionByRange("section", "org").sortWithinPartitions("section", "org")
