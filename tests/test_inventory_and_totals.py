@@ -28,7 +28,8 @@ def test_statewide_totals_against_sql(spark, data_dir, duck_for):
     want = {r[:2]: r[2:] for r in duck_for(data_dir).sql(statewide_sql.STATEWIDE_SUMMARY_SQL).fetchall()}
     assert got.keys() == want.keys()
     for key, values in want.items():
-        assert got[key] == pytest.approx(values, rel=1e-9, abs=1e-9), key
+        for value, expected in zip(got[key], values, strict=True):
+            assert value == (None if expected is None else pytest.approx(expected, rel=1e-9, abs=1e-9)), key
 
 
 def test_vehicle_leaves_returns_and_changes(spark):
