@@ -22,7 +22,10 @@ PROJECTIONS = 64
 THRESHOLD = 0.7
 #: Windows widen until this share of the block, and at least so many vectors, are to be verified.
 VERIFIED, FEWEST = 0.25, 1_000
-WIDEN = 1.25
+#: Half width of the first windows, and how much they widen at a time.
+FIRST, WIDEN = 0.35, 1.1
+#: Vectors of a block that tell where its queries start.
+SAMPLED = 16
 SEED = 7
 
 
@@ -34,31 +37,34 @@ class CollisionIndex:
         length = np.linalg.norm(vectors, axis=1)
         longest = length.max() or 1.0
         flat = np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - length**2, 0))]) / longest
-        self.lines = np.random.default_rng(SEED).standard_normal((flat.shape[1], PROJECTIONS))
-        values = flat @ self.lines
-        self.order = np.ascontiguousarray(np.argsort(values, axis=0, kind="stable").T)
-        self.sorted = np.take_along_axis(values.T, self.order, axis=1)
         self.n = len(vectors)
-
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Rows that collide with the query in enough projections."""
-        enough = min(self.n, wanted + max(FEWEST, int(VERIFIED * self.n)))
+        self.short = flat[:, :-1].astype(np.float32)
+        self.lines = np.random.default_rng(SEED).standard_normal((flat.shape[1], PROJECTIONS))
+        values = (flat @ self.lines).T
+        order = np.argsort(values, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(values, order, axis=1)
+        # A vector lies in a window if its place in the sorted array does: small numbers, compared many at a time.
+        self.places = np.empty(order.shape, np.uint16 if self.n <= 65_535 else np.uint64)
+        np.put_along_axis(self.places, order, np.arange(self.n, dtype=self.places.dtype)[None], axis=1)
+        # Queries start with windows that were enough for half of some of the block's own vectors.
+        self.first = FIRST
+        self.first = sorted(self.search(v, FEWEST)[1] for v in vectors[:SAMPLED])[min(self.n, SAMPLED) // 2]
+
+    def search(self, query: np.ndarray, wanted: int) -> tuple[np.ndarray, float]:
+        """Rows that collide with the query in enough projections, and the half width of the windows."""
+        enough = min(self.n, max(wanted + FEWEST, int(VERIFIED * self.n)))
         least = int(np.ceil(THRESHOLD * PROJECTIONS))
         at = np.append(query / (np.linalg.norm(query) or 1.0), 0.0) @ self.lines
-        counts = np.zeros(self.n, np.int64)
-        start = [int(np.searchsorted(s, v)) for s, v in zip(self.sorted, at)]
-        low, high, width = start, start, 0.35
+        width = self.first
         while True:
-            lower = [int(np.searchsorted(s, v - width)) for s, v in zip(self.sorted, at)]
-            upper = [int(np.searchsorted(s, v + width, "right")) for s, v in zip(self.sorted, at)]
-            new = [self.order[j, a:b] for j in range(PROJECTIONS)
-                   for a, b in ((lower[j], low[j]), (high[j], upper[j])) if a < b]
-            if new:
-                counts += np.bincount(np.concatenate(new), minlength=self.n)
-            found = np.flatnonzero(counts >= least)
+            ends = [s.searchsorted(window) for s, window in zip(self.sorted, np.column_stack([at - width, at + width]))]
+            low, high = np.array(ends).astype(self.places.dtype).T[:, :, None]
+            # Places before the window wrap around to large numbers.
+            inside = (self.places - low) < high - low
+            found = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= least)
             if len(found) >= enough:
-                return found
-            low, high, width = lower, upper, width * WIDEN
+                return found, width
+            width *= WIDEN
 
 
 def nearest(block: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -69,13 +75,18 @@ def nearest(block: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
         ids, index = block["id"].to_numpy(), CollisionIndex(vectors)
         for own, query in zip(queries["id"], queries["vector"]):
             query = np.asarray(query, float)
-            found = index.candidates(query, k + 1)
+            found, _ = index.search(query, k + 1)
             found = found[ids[found] != own]
+            if len(found) > k:
+                # Single precision errs by less than the slack and leaves few for the exact products.
+                rough = index.short[found] @ (query / np.linalg.norm(query)).astype(np.float32)
+                found = found[rough >= np.partition(rough, -k)[-k] - 1e-4]
             # Summed row by row, so that equal vectors have equal scores.
             scores = (vectors[found] * query).sum(axis=1)
             best = np.lexsort((ids[found], -scores))[:k]
-            out.append(pd.DataFrame({"query_id": own, "vec_id": ids[found][best], "score": scores[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            out.append((np.full(len(best), own), ids[found][best], scores[best]))
+    columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
