@@ -131,3 +131,20 @@ def test_files_that_disagree_on_a_type_fail_with_the_types(spark):
     spark.createDataFrame([("a", "x")], "vin string, n string").write.mode("append").parquet(f"{folder}/fleet.parquet")
     with pytest.raises(Exception, match="(?i)merge"):
         read_table(spark, folder, "fleet", declared=False)
+
+
+def test_exports_are_judged_before_their_rows_are_picked(spark):
+    from tallyline.plans.ingest import HISTORY_COLUMNS, HISTORY_SCHEMA, SERVICE_ROW
+    from tallyline.session import ensure_checkpoint_dir
+    from tallyline.streaming.ingest import STAGE_COLUMNS, revisions_to_append
+
+    ensure_checkpoint_dir(spark)
+    empty = spark.createDataFrame([], HISTORY_SCHEMA)
+    row = empty.select("org", *SERVICE_ROW).schema
+    blank = {f.name: None for f in row}
+    agency = spark.createDataFrame([blank | {"org": o, "fiscal_year": 2023, "mode": m} for o, m in (("a", "MB"), ("b", "DR"))], row)
+    staged = agency.selectExpr("date'2024-03-01' export_date", "*").unionByName(
+        agency.selectExpr("date'2024-04-01' export_date", "*").replace("DR", "MB", "mode")).select(*STAGE_COLUMNS).checkpoint()
+    found = revisions_to_append(staged, agency.where("org = 'a'"), empty.select("org", "uploaded_at"), empty.select(*HISTORY_COLUMNS))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 2
+    assert sorted((r.org, r.mode, r.uploaded_at.month) for r in found.collect()) == [("b", "DR", 3), ("b", "MB", 4)]
