@@ -169,10 +169,18 @@ def current_inventory(vehicles: DataFrame) -> DataFrame:
 
 
 def new_fleet(vehicles: DataFrame, this_year: int) -> DataFrame:
-    """Per agency with inventory rows: publicly owned (OOPA) vehicles put in service this year."""
-    inventory = latest_revision(vehicles, keys=["org"])
+    """Per agency with inventory rows: publicly owned (OOPA) vehicles put in service this year.
+
+    Counts the different rows of the agency's latest upload, or of its unstamped rows if it has no
+    other.  Only new vehicles are told apart, all other rows of an upload are combined before the
+    shuffle, and no task holds an agency's inventory.
+    """
     new = (F.year("in_service_date") == this_year) & F.col("ownership_type").contains("OOPA")
-    return inventory.groupBy("org").agg(F.count_if(F.coalesce(new, F.lit(False))).alias("n_new"))
+    vehicle = F.struct(*[c for c in vehicles.columns if c not in ("org", "uploaded_at")])
+    different = vehicles.select("org", "uploaded_at", F.when(new, vehicle).alias("vehicle")).distinct()
+    uploads = different.groupBy("org", "uploaded_at").agg(F.count("vehicle").alias("n_new"))
+    unstamped = F.max(F.when(F.col("uploaded_at").isNull(), F.col("n_new")))
+    return uploads.groupBy("org").agg(F.coalesce(F.max_by("n_new", "uploaded_at"), unstamped).alias("n_new"))
 
 
 def new_fleet_capital(check: str = "check_new_fleet_capital") -> list[Column]:

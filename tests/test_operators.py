@@ -14,6 +14,7 @@ from tallyline.functions.names import normalize_name
 from tallyline.functions.text import mask_outer, mask_values, numeric_tokens, strip_reporter_prefix, value_tokens
 from tallyline.functions.time import parse_us_time, to_zone
 from tallyline.operators.changes import compare_row_sets
+from tallyline.operators.joins import skew_join
 from tallyline.operators.revisions import latest_revision, latest_rows
 from tallyline.operators.running import running_totals
 
@@ -132,6 +133,13 @@ def test_hot_keys_split_without_changing_results(spark):
     assert len(plain) == 20 + 1 + 1
 
 
+def test_a_key_is_split_into_more_parts_the_more_rows_it_has(spark):
+    big = spark.range(3000).select(F.lit("hot").alias("org"), "id")
+    small = spark.createDataFrame([("hot", 3000)], "org string, n long")
+    parts = skew_join(big, small, ["org"], "n", hot_rows=50, rows_per_task=50, keep_salt=True).groupBy("_salt").count().collect()
+    assert sum(r["count"] for r in parts) == 3000 and max(r["count"] for r in parts) < 100
+
+
 def test_roster_filter_trims_and_never_repeats_rows(spark):
     from tallyline.operators.joins import roster_semi_join
 

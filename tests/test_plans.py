@@ -47,3 +47,20 @@ def test_financial_plan_has_no_row_expansion(spark, data_dir):
     df = financials.validate_financials_frames(read_table(spark, data_dir, "finance"),
                                                read_table(spark, data_dir, "vehicles"))
     assert "Expand" not in _plan(df)
+
+
+def test_vehicle_counts_combine_uploads_before_the_shuffle(spark, data_dir):
+    plan = _plan(financials.new_fleet(read_table(spark, data_dir, "vehicles"), 2023))
+    assert "Join" not in plan
+
+
+def test_vehicle_counts_take_different_rows_of_the_latest_upload(spark):
+    old, new = "2019-03-01 00:00:00", "2023-03-01 00:00:00"
+    rows = [("a", "v1", new, "OOPA", "2024-01-01 00:00:00"), ("a", "v2", new, "OOPA", "2024-02-01 00:00:00"),
+            ("a", "v2", new, "OOPA", "2024-02-01 00:00:00"), ("a", "v3", old, "OOPA", "2024-02-01 00:00:00"),
+            ("a", "v4", new, "OOPA", None), ("b", "v5", new, "OOPA", None), ("b", "v6", new, "OOPA", None),
+            ("c", "v7", new, "OOPA", "2024-01-01 00:00:00"), ("c", "v7", None, None, "2024-02-01 00:00:00")]
+    vehicles = spark.createDataFrame(rows, "org string, vin string, in_service_date string, ownership_type string, uploaded_at string")
+    vehicles = vehicles.selectExpr("org", "vin", "cast(in_service_date as timestamp_ntz) in_service_date", "ownership_type",
+                                   "cast(uploaded_at as timestamp_ntz) uploaded_at")
+    assert {r.org: r.n_new for r in financials.new_fleet(vehicles, 2023).collect()} == {"a": 1, "b": 2, "c": 0}
