@@ -35,6 +35,13 @@ def test_service_shuffles_and_scans_do_not_grow_with_rules(spark, data_dir):
     assert _counts(one) == _counts(every)
 
 
+def test_service_years_are_paired_before_there_is_a_row_for_each_rule(spark, data_dir):
+    panel = service.service_panel(*_inputs(spark, data_dir))
+    plan = _plan(service.period_checks(panel, service.ALL_SERVICE_RULES))
+    # Later steps stand first in a plan.
+    assert plan.index("Generate") < min(plan.index("Window"), plan.index("Aggregate"))
+
+
 def test_financial_shuffles_and_scans_do_not_grow_with_rules(spark, data_dir):
     agg = financials.agency_finance(
         financials.finance_current(read_table(spark, data_dir, "finance"), (2023, 2022)), 2023, 2022)
