@@ -33,7 +33,7 @@ class Table:
 
     def __init__(self, lanes: int, slots: int):
         self.base, self.mask = np.arange(lanes) * slots, slots - 1
-        self.held = np.zeros(lanes * slots, np.int64)
+        self.held = np.zeros(lanes * slots, np.int32)  # small tables stay in the processor's cache
 
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id that order 1 or 2 expects in each block, and its reliability."""
@@ -52,8 +52,8 @@ class Mixer:
     def __init__(self, lanes: int):
         self.one, self.two = Table(lanes, ONE), Table(lanes, TWO)
         # How often order 2, 1 and 0 gave the id, for each pair of reliabilities.
-        self.states = np.arange(lanes) * 64
-        self.given = np.ones((3, lanes * 64), np.int64)
+        self.states, self.size = np.arange(lanes) * 64, lanes * 64
+        self.given = np.ones(3 * self.size, np.int32)
         self.last = self.before = np.zeros(lanes, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,18 +61,25 @@ class Mixer:
         self.second, trust = self.two.predict(self.last * 31 + self.before * 2729)
         self.first, other = self.one.predict(self.last)
         self.state = self.states + (trust << 3) + other
-        return tuple(g.take(self.state) for g in self.given)
+        return tuple(self.given.take(self.state + order * self.size).astype(np.int64) for order in range(3))
 
     def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
         """Take in the next id of each block and which order gave it."""
-        for given, held in zip(self.given, (by_two, by_one, ~(by_two | by_one))):
-            at = self.state[held]
-            given[at] += 2
+        at = self.state + self.size * (2 - by_one - 2 * by_two.view(np.int8))
+        self.given[at] = self.given.take(at) + 2
         self.one.learn(ids, ids == self.first)
         self.two.learn(ids, by_two)
         self.last, self.before = ids, self.last
 
 
+def spans(two: np.ndarray, one: np.ndarray, none: np.ndarray, by_two: np.ndarray, by_one: np.ndarray,
+          starts: np.ndarray, shares: np.ndarray, all_shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each id's part of the range begins, and its size: order 2 comes first, then order 1, then order 0."""
+    first = two * all_shares
+    size = np.where(by_two, first, np.where(by_one, one * all_shares, none * shares))
+    return np.where(by_two, 0, np.where(by_one, first, (two + one) * all_shares + none * starts)), size
+
+
 def encode_lanes(ids: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
     """The coded 32-bit words of each row of ids; order 0 gives id i the ``shares[i]`` from ``starts[i]`` on."""
     lanes, steps = ids.shape
@@ -80,13 +87,11 @@ def encode_lanes(ids: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> lis
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max)
     words, used = np.zeros((lanes, steps + 2), np.uint32), np.zeros(lanes, np.int64)
     for now in np.ascontiguousarray(ids.T):
+        now = now.astype(np.int64)
         two, one, none = mixer.predict()
         by_two = now == mixer.second
         by_one = (now == mixer.first) & ~by_two
-        start = (two + one) * all_shares + none * starts.take(now)
-        start[by_one], start[by_two] = two[by_one] * all_shares, 0
-        size = none * shares.take(now)
-        size[by_one], size[by_two] = one[by_one] * all_shares, two[by_two] * all_shares
+        start, size = spans(two, one, none, by_two, by_one, starts.take(now), shares.take(now), all_shares)
         unit = width // ((two + one + none) * all_shares).view(np.uint64)
         moved = low + unit * start.view(np.uint64)
         over = np.flatnonzero(moved < low)
@@ -110,9 +115,9 @@ def encode_lanes(ids: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> lis
 def decode_lanes(words: np.ndarray, at: np.ndarray, steps: int, starts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The ids of the blocks whose words begin at ``at``: the inverse of ``encode_lanes``."""
     lanes = len(at)
-    mixer, all_shares, by_share = Mixer(lanes), int(shares.sum()), np.repeat(np.arange(len(shares)), shares)
+    mixer, all_shares, by_share = Mixer(lanes), int(shares.sum()), np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     code, at = words[at] << WORD | words[at + 1], at + 2
-    width, ids = np.full(lanes, np.iinfo(np.uint64).max), np.zeros((steps, lanes), np.int64)
+    width, ids = np.full(lanes, np.iinfo(np.uint64).max), np.zeros((steps, lanes), np.int32)
     for step in range(steps):
         two, one, none = mixer.predict()
         known = two + one
@@ -121,10 +126,8 @@ def decode_lanes(words: np.ndarray, at: np.ndarray, steps: int, starts: np.ndarr
         by_two, rest = place < two * all_shares, place - known * all_shares
         by_one = (rest < 0) & ~by_two
         now = by_share.take(np.maximum(rest, 0) // none)
-        start, size = known * all_shares + none * starts.take(now), none * shares.take(now)
-        start[by_one], start[by_two] = two[by_one] * all_shares, 0
-        size[by_one], size[by_two] = one[by_one] * all_shares, two[by_two] * all_shares
-        now[by_one], now[by_two] = mixer.first[by_one], mixer.second[by_two]
+        start, size = spans(two, one, none, by_two, by_one, starts.take(now), shares.take(now), all_shares)
+        now = np.where(by_two, mixer.second, np.where(by_one, mixer.first, now))
         code, width = code - unit * start.view(np.uint64), unit * size.view(np.uint64)
         full = np.flatnonzero(width <= LOWER)
         code[full] = code[full] << WORD | words[at[full]]
@@ -149,15 +152,16 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if len(ids) and ids.min() >= 0 and ids.max() < SHARES:  # counting is faster than sorting
         counts = np.bincount(ids)
         found = np.flatnonzero(counts)
-        places, counts = (np.cumsum(counts > 0) - 1)[ids], counts[found]
+        places, counts = np.cumsum(counts > 0, dtype=np.int32)[ids] - 1, counts[found]
     else:
         found, places, counts = np.unique(ids.astype(np.int64), return_inverse=True, return_counts=True)
     if len(found) and (found[0] < 0 or found[-1] >> 32 or len(found) >= SHARES):
         raise ValueError(f"a section holds fewer than {SHARES} different unsigned 32-bit ids")
     length = min(BLOCK, max(512, -(-len(ids) // LANES)))
-    blocks = np.zeros((-(-len(ids) // length), length), np.int64)
+    blocks = np.zeros((-(-len(ids) // length), length), "<i4")
     blocks.reshape(-1)[: len(ids)] = places
-    sums = [zlib.crc32(b) for b in blocks.astype("<u4")]
+    del places
+    sums = [zlib.crc32(b) for b in blocks]
     words = [w for i in range(0, len(blocks), LANES) for w in encode_lanes(blocks[i: i + LANES], *scaled(counts))]
     table = zlib.compress(np.array([np.diff(found, prepend=0), counts], "<u4").tobytes())
     index = np.array([sums, [len(w) for w in words]], "<u4")
@@ -180,4 +184,4 @@ def decode_ids(section: bytes) -> np.ndarray:
     blocks = [decode_lanes(words, starts[i: i + LANES], length, *scaled(counts)) for i in range(0, number, LANES)]
     if [zlib.crc32(b) for part in blocks for b in np.ascontiguousarray(part, "<u4")] != sums.tolist():
         raise ValueError("a block of token ids is damaged")
-    return np.cumsum(steps)[np.concatenate([*blocks, np.zeros((0, length), np.int64)]).reshape(-1)[:n]]
+    return np.cumsum(steps)[np.concatenate([*blocks, np.zeros((0, length), np.int32)]).reshape(-1)[:n]]

@@ -11,9 +11,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,52 +30,79 @@ from tallyline.session import run_dir
 SECTION = BLOCK * LANES
 #: Encoded words kept between batches; beyond it the table starts anew.
 MOST_WORDS = 300_000
-#: A token of a byte-level vocabulary never reaches over a blank before a visible character.
-CUT, ODD = re.compile(r" (?=\S)"), re.compile(r" (?:\s|$)")
+#: Words given to the tokenizers library at once.
+AT_ONCE = 5_000
+#: Marks the places where texts are cut. Texts that hold it are not cut.
+MARK = "\x01"
+#: A token of a byte-level vocabulary never reaches over a blank before a visible character,
+CUT = re.compile(r" (?=\S)")
+#: from a letter to another kind of character, or from a single line break to a letter.
+AFTER_WORD, AFTER_LINE = r"(\p{L})([\x02-\x1f!-@\[-`{-\x7f])", r"([!-~\x01]\n)(\p{L})"
+#: Finds texts with a blank that isn't before a visible character, or with the mark.
+ODD = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x01"
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> Tokenizer:
+    """The library's tokenizer, read once in each process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def cut(texts: list[str], whole: list[str]) -> pa.ListArray:
+    """The pieces of each text, so cut that each can be encoded alone; ``whole`` are words that must not be cut."""
+    column = pa.array(texts, pa.string())
+    odd = pc.match_substring_regex(column, "|".join([ODD, *map(re.escape, whole)])).to_numpy(zero_copy_only=False)
+    marked = pc.replace_substring(column.filter(pa.array(~odd)), " ", MARK + " ")
+    for place in (AFTER_WORD, AFTER_LINE):
+        marked = pc.replace_substring_regex(marked, place, rf"\1{MARK}\2")
+    pieces = pc.split_pattern(marked, MARK)
+    if not odd.any():
+        return pieces
+    others = [CUT.sub(MARK + " ", text).split(MARK) if MARK not in text else [text] for text in (texts[i] for i in np.flatnonzero(odd))]
+    return pa.concat_arrays([pieces, pa.array(others, pa.list_(pa.string()))]).take(pa.array(np.argsort(np.argsort(odd, kind="stable"))))
 
 
 class WordEncoder:
     """Encodes texts with the tokenizers library, each different word once."""
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = word_tokenizer(vocabulary)
+        self.whole = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[object, int] = {}
-        self.ids = self.starts = self.lengths = np.zeros(0, np.int64)
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where the table of encoded words has each word; new words are encoded first."""
+        new = [*dict.fromkeys(word for word in words if word not in self.known)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        found, counts = [self.ids], []
+        for i in range(0, len(new), AT_ONCE):
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new[i: i + AT_ONCE], add_special_tokens=False)]
+            counts += map(len, ids)
+            found.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        if new:
+            lengths = np.array(counts, np.int64)
+            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
+            self.lengths, self.ids = np.r_[self.lengths, lengths], np.concatenate(found)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         if len(self.known) > MOST_WORDS:
             self.forget()
-        known, new, found = self.known, [], []
-        for text in texts:
-            words: list = CUT.split(text) if ODD.search(text) else text.split(" ")
-            words[0] = (words[0],)  # the only word without a blank before it
-            at = list(map(known.get, words))
-            if None in at:
-                for i, place in enumerate(at):
-                    if place is None:
-                        word = words[i]
-                        if (place := known.get(word)) is None:
-                            place = known[word] = len(known)
-                            new.append(word[0] if i == 0 else " " + word)
-                        at[i] = place
-            found.append(np.array(at, np.int64))
-        if new:
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.array([len(x) for x in ids])
-            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
-            self.lengths = np.r_[self.lengths, lengths]
-            self.ids = np.concatenate([self.ids, *[np.array(x, np.int64) for x in ids]])
-        every = np.concatenate([*found, np.zeros(0, np.int64)])
+        pieces = cut(texts, self.whole)
+        ends = np.cumsum(pc.list_value_length(pieces).to_numpy(), dtype=np.int64)
+        coded = pieces.flatten().dictionary_encode()
+        every = self.places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         lengths = self.lengths[every]
-        ends = np.r_[0, np.cumsum(lengths)][np.cumsum([len(x) for x in found], dtype=np.int64)]
-        return gather(self.ids, self.starts[every], lengths), np.diff(ends, prepend=0)
+        return gather(self.ids, self.starts[every], lengths), np.diff(np.r_[0, np.cumsum(lengths)][ends], prepend=0)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 0,

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyline.llm import rangecoder, tokenfiles
+from tallyline.llm.bpe import read_vocabulary
 from tallyline.session import run_dir
 
 TEXTS = [None, "", " ", "a", "A  b \n c\t d ", " lead", "trail ", "\n \n x", "it's <|endoftext|> here<|endoftext|>",
@@ -66,6 +67,16 @@ def test_files_hold_what_the_tokenizer_gives(spark, section, monkeypatch):
     assert sums == {r.start: (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in rows}
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    words, marks = ["bus", "stop", "café", "route", "漢字"], [",", ".", ";", "!", ".\n", "\n", "1", "'s"]
+    texts = [*[" ".join(w + m + other for w in words for m in marks) for other in words], "a\x01b, c", "x,\n\nB", "\nA", "be.\nHe\n \nA", "a\n\u00a0\nB"]
+    encoder = tokenfiles.WordEncoder(read_vocabulary(None))
+    ids, lengths = encoder.encode(texts)
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(x) for x in want]
+    assert len(encoder.known) < 100  # of 200 different words between blanks
+
+
 def test_no_documents(spark):
     path = f"{run_dir(spark, 'test')}/ids"
     tokenfiles.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path)
