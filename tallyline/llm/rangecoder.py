@@ -5,7 +5,8 @@ be read alone. Order 0 predicts every id by its share of the section. Within a b
 predicts the id that last followed the same id, order 2 the one that last followed the same two.
 The three predictions are mixed by how often each held before, given how reliable the other two
 have been in their contexts. The blocks of a section are coded side by side: numpy takes one id of
-each at a time, and writer and reader run the same model.
+each at a time. The reader runs the model along with that; the writer, who has all ids, finds the
+same predictions beforehand by sorting each block's places by context.
 """
 
 from __future__ import annotations
@@ -17,17 +18,32 @@ import numpy as np
 
 #: Ids in a block at most, and blocks coded side by side at most.
 BLOCK, LANES = 2048, 2048
+#: Blocks whose predictions are found at once.
+AT_ONCE = 32
 #: Slots of a block's tables for the contexts of order 1 and 2.
 ONE, TWO = 1 << 10, 1 << 11
 #: The shares of all ids in a section add up to this at most.
 SHARES = 1 << 18
 #: A prediction's reliability: 0 for none, else 1 and the times it held in a row, up to this.
 SURE = 4
+#: What a prediction that held adds to the reliability 1, by its reliability so far.
+NEXT = np.minimum(np.arange(8, dtype=np.int32), SURE - 1)
+#: The counts of the three orders lie in one number, each in so many bits.
+COUNT = 16
+EVEN = 1 | 1 << COUNT | 1 << 2 * COUNT
+#: What order 0, 1 and 2 add to it when they give an id.
+GIVEN = np.array([2 << 2 * COUNT, 2 << COUNT, 2])
 WORD, LOWER = np.uint64(32), np.uint64(0xFFFFFFFF)
 HEAD = struct.Struct("<4sIQII")
 MAGIC = b"TIDS"
 
 
+def split_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counts of order 2, 1 and 0."""
+    most = (1 << COUNT) - 1
+    return counts & most, counts >> COUNT & most, counts >> 2 * COUNT
+
+
 class Table:
     """What followed each context last in every block, and how reliable that has been, in one number."""
 
@@ -43,7 +59,8 @@ class Table:
         return now >> 3, self.trust
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
-        self.held[self.at] = (ids << 3) + 1 + right * np.minimum(self.trust, SURE - 1)
+        """``ids`` are each id times 8, plus 1."""
+        self.held[self.at] = ids + NEXT.take(self.trust) * right
 
 
 class Mixer:
@@ -52,23 +69,24 @@ class Mixer:
     def __init__(self, lanes: int):
         self.one, self.two = Table(lanes, ONE), Table(lanes, TWO)
         # How often order 2, 1 and 0 gave the id, for each pair of reliabilities.
-        self.states, self.size = np.arange(lanes) * 64, lanes * 64
-        self.given = np.ones(3 * self.size, np.int32)
+        self.states = np.arange(lanes) * (SURE + 1) ** 2
+        self.given = np.full(lanes * (SURE + 1) ** 2, EVEN)
         self.last = self.before = np.zeros(lanes, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shares of order 2, 1 and 0."""
         self.second, trust = self.two.predict(self.last * 31 + self.before * 2729)
         self.first, other = self.one.predict(self.last)
-        self.state = self.states + (trust << 3) + other
-        return tuple(self.given.take(self.state + order * self.size).astype(np.int64) for order in range(3))
+        self.state = self.states + (trust * (SURE + 1) + other)
+        self.counts = self.given.take(self.state)
+        return split_counts(self.counts)
 
     def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
         """Take in the next id of each block and which order gave it."""
-        at = self.state + self.size * (2 - by_one - 2 * by_two.view(np.int8))
-        self.given[at] = self.given.take(at) + 2
-        self.one.learn(ids, ids == self.first)
-        self.two.learn(ids, by_two)
+        self.given[self.state] = self.counts + GIVEN.take(by_one.view(np.int8) + (by_two.view(np.int8) << 1))
+        held = (ids << 3 | 1).astype(np.int32)
+        self.one.learn(held, ids == self.first)
+        self.two.learn(held, by_two)
         self.last, self.before = ids, self.last
 
 
@@ -80,20 +98,65 @@ def spans(two: np.ndarray, one: np.ndarray, none: np.ndarray, by_two: np.ndarray
     return np.where(by_two, 0, np.where(by_one, first, (two + one) * all_shares + none * starts)), size
 
 
+def sorted_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's places in the order of their keys, as places in the flat array, and where a place has the key of the one before."""
+    lanes, steps = keys.shape
+    order = keys.astype(np.uint32) * np.uint32(steps) + np.arange(steps, dtype=np.uint32)
+    order.sort(axis=1)
+    keys = order // np.uint32(steps)
+    again = np.zeros(order.shape, bool)
+    again[:, 1:] = keys[:, 1:] == keys[:, :-1]
+    return order - keys * np.uint32(steps) + np.arange(lanes)[:, None] * steps, again
+
+
+def foreseen(ids: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a ``Table`` predicts at every place of the blocks: the id and its reliability."""
+    places, again = sorted_places(contexts)
+    own = ids.take(places)
+    held = np.zeros_like(own)
+    held[:, 1:] = own[:, :-1] * again[:, 1:]
+    right, trust = again & (own == held), again.astype(np.int32)
+    run = again
+    for back in range(1, SURE):
+        run = run[:, 1:] & right[:, : -back]
+        trust[:, back:] += run
+    found = np.empty_like(own)
+    found.reshape(-1)[places] = held << 3 | trust
+    return found >> 3, found & 7
+
+
+def all_spans(ids: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every id of the blocks, as a ``Mixer`` has it: where its part of the range begins, its size and that of the range."""
+    last, before = np.zeros_like(ids), np.zeros_like(ids)
+    last[:, 1:], before[:, 2:] = ids[:, :-1], ids[:, :-2]
+    second, trust = foreseen(ids, last * 31 + before * 2729 & TWO - 1)
+    first, other = foreseen(ids, last & ONE - 1)
+    by_two = ids == second
+    by_one = (ids == first) & ~by_two
+    # What the orders gave before in the same state: running sums, less those where the state begins.
+    places, again = sorted_places(trust << 3 | other)
+    gives = GIVEN.take(by_one.view(np.int8) + (by_two.view(np.int8) << 1)).take(places)
+    sums = np.cumsum(gives, axis=1) - gives
+    counts = np.empty_like(sums)
+    counts.reshape(-1)[places] = sums - np.maximum.accumulate(np.where(again, 0, sums), axis=1) + EVEN
+    two, one, none = split_counts(counts)
+    all_shares = int(shares.sum())
+    return *spans(two, one, none, by_two, by_one, starts.take(ids), shares.take(ids), all_shares), (two + one + none) * all_shares
+
+
 def encode_lanes(ids: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
     """The coded 32-bit words of each row of ids; order 0 gives id i the ``shares[i]`` from ``starts[i]`` on."""
     lanes, steps = ids.shape
-    mixer, lane, all_shares = Mixer(lanes), np.arange(lanes), int(shares.sum())
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max)
+    parts = np.empty((steps, 3, lanes), np.uint32)
+    for i in range(0, lanes, AT_ONCE):
+        for k, part in enumerate(all_spans(ids[i: i + AT_ONCE], starts, shares)):
+            parts[:, k, i: i + AT_ONCE] = part.T
+    lane, low, width = np.arange(lanes), np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max)
     words, used = np.zeros((lanes, steps + 2), np.uint32), np.zeros(lanes, np.int64)
-    for now in np.ascontiguousarray(ids.T):
-        now = now.astype(np.int64)
-        two, one, none = mixer.predict()
-        by_two = now == mixer.second
-        by_one = (now == mixer.first) & ~by_two
-        start, size = spans(two, one, none, by_two, by_one, starts.take(now), shares.take(now), all_shares)
-        unit = width // ((two + one + none) * all_shares).view(np.uint64)
-        moved = low + unit * start.view(np.uint64)
+    for part in parts:
+        start, size, total = part.astype(np.uint64)
+        unit = width // total
+        moved = low + unit * start
         over = np.flatnonzero(moved < low)
         place = used[over]
         while len(over):  # carry into the words written before
@@ -101,13 +164,12 @@ def encode_lanes(ids: np.ndarray, starts: np.ndarray, shares: np.ndarray) -> lis
             words[over, place] += np.uint32(1)
             more = words[over, place] == 0
             over, place = over[more], place[more]
-        low, width = moved, unit * size.view(np.uint64)
+        low, width = moved, unit * size
         full = np.flatnonzero(width <= LOWER)
         words[full, used[full]] = low[full] >> WORD
         used[full] += 1
         low[full] <<= WORD
         width[full] <<= WORD
-        mixer.learn(now, by_two, by_one)
     words[lane, used], words[lane, used + 1] = low >> WORD, low & LOWER
     return [w[: n + 2] for w, n in zip(words, used)]
 
@@ -125,7 +187,8 @@ def decode_lanes(words: np.ndarray, at: np.ndarray, steps: int, starts: np.ndarr
         place = np.minimum((code // unit).view(np.int64), (known + none) * all_shares - 1)
         by_two, rest = place < two * all_shares, place - known * all_shares
         by_one = (rest < 0) & ~by_two
-        now = by_share.take(np.maximum(rest, 0) // none)
+        # Unsigned numbers are divided faster.
+        now = by_share.take((np.maximum(rest, 0).view(np.uint64) // none.view(np.uint64)).view(np.int64))
         start, size = spans(two, one, none, by_two, by_one, starts.take(now), shares.take(now), all_shares)
         now = np.where(by_two, mixer.second, np.where(by_one, mixer.first, now))
         code, width = code - unit * start.view(np.uint64), unit * size.view(np.uint64)

@@ -12,7 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,12 @@ from tallyline.session import run_dir
 
 #: A section ends with the document that fills it up to so many ids.
 SECTION = BLOCK * LANES
-#: Encoded words kept between batches; beyond it the table starts anew.
-MOST_WORDS = 300_000
+#: Encoded words kept between batches and tasks; beyond it the table starts anew.
+MOST_WORDS = 1_000_000
 #: Words given to the tokenizers library at once.
 AT_ONCE = 5_000
+#: Words of plain letters. A byte-level vocabulary writes these as they are and a blank as BLANK.
+PLAIN, BLANK = re.compile(" ?[A-Za-z]+"), "\u0120"
 #: Marks the places where texts are cut. Texts that hold it are not cut.
 MARK = "\x01"
 #: A token of a byte-level vocabulary never reaches over a blank before a visible character,
@@ -42,9 +44,8 @@ AFTER_WORD, AFTER_LINE = r"(\p{L})([\x02-\x1f!-@\[-`{-\x7f])", r"([!-~\x01]\n)(\
 ODD = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x01"
 
 
-@lru_cache(maxsize=1)
 def word_tokenizer(vocabulary: str) -> Tokenizer:
-    """The library's tokenizer, read once in each process."""
+    """The library's tokenizer."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
@@ -71,27 +72,42 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = word_tokenizer(vocabulary)
+        self.model = self.tokenizer.model
         self.whole = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # The model alone takes half the time, but knows neither added tokens nor a normalizer.
+        self.direct = self.tokenizer.normalizer is None and not any(map(PLAIN.fullmatch, self.whole))
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        tokenize = self.model.tokenize
+        found = [[token.id for token in tokenize(word.replace(" ", BLANK))] if self.direct and PLAIN.fullmatch(word) else None for word in words]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, coded in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            found[i] = coded.ids
+        return found
+
     def places(self, words: list[str]) -> np.ndarray:
-        """Where the table of encoded words has each word; new words are encoded first."""
-        new = [*dict.fromkeys(word for word in words if word not in self.known)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        found, counts = [self.ids], []
-        for i in range(0, len(new), AT_ONCE):
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new[i: i + AT_ONCE], add_special_tokens=False)]
-            counts += map(len, ids)
-            found.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        """Where the table of encoded words has each of the different ``words``; new ones are encoded first."""
+        found = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(found < 0)
+        new = [words[i] for i in at.tolist()]
         if new:
+            coded, counts = [self.ids], []
+            for i in range(0, len(new), AT_ONCE):
+                ids = self.encode_words(new[i: i + AT_ONCE])
+                counts += map(len, ids)
+                coded.append(np.fromiter(chain.from_iterable(ids), np.int32))
             lengths = np.array(counts, np.int64)
             self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
-            self.lengths, self.ids = np.r_[self.lengths, lengths], np.concatenate(found)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.lengths, self.ids = np.r_[self.lengths, lengths], np.concatenate(coded)
+            found[at] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(new, found[at].tolist()))
+        return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
@@ -105,6 +121,12 @@ class WordEncoder:
         return gather(self.ids, self.starts[every], lengths), np.diff(np.r_[0, np.cumsum(lengths)][ends], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a process: a task finds the words that earlier tasks have encoded."""
+    return WordEncoder(vocabulary)
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 0,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append ``end_id`` to each document and write the ids to ``path``.
@@ -124,7 +146,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     names = ["part", "first_id", "n_ids", "doc_ids", "n_tokens", "ids"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first, part = WordEncoder(spec.value), 0, None
+        encoder, first, part = word_encoder(spec.value), 0, None
         docs_of, lengths_of, ids_of, held = [], [], [], 0
 
         def section() -> pa.RecordBatch:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -35,6 +36,22 @@ def test_blocks_coded_side_by_side_in_groups(monkeypatch):
     assert (rangecoder.decode_ids(rangecoder.encode_ids(ids)) == ids).all()
 
 
+def test_writer_foresees_what_the_reader_predicts():
+    rng = np.random.default_rng(8)
+    ids = np.stack([rng.zipf(1.3, 700) % 90, np.tile(rng.integers(0, 90, 35), 20), np.zeros(700, int), np.arange(700) % 90]).astype(np.int32)
+    starts, shares = rangecoder.scaled(np.bincount(ids.ravel(), minlength=90))
+    begin, size, total = rangecoder.all_spans(ids, starts, shares)
+    mixer, all_shares = rangecoder.Mixer(len(ids)), int(shares.sum())
+    for step, now in enumerate(ids.T.astype(np.int64)):
+        two, one, none = mixer.predict()
+        by_two = now == mixer.second
+        by_one = (now == mixer.first) & ~by_two
+        want = rangecoder.spans(two, one, none, by_two, by_one, starts[now], shares[now], all_shares)
+        assert (begin[:, step] == want[0]).all() and (size[:, step] == want[1]).all()
+        assert (total[:, step] == (two + one + none) * all_shares).all()
+        mixer.learn(now, by_two, by_one)
+
+
 def test_damage_is_found():
     section = bytearray(rangecoder.encode_ids(np.arange(9000) % 777))
     section[-4000] ^= 1
@@ -77,6 +94,22 @@ def test_words_are_encoded_once_whatever_follows_them():
     assert len(encoder.known) < 100  # of 200 different words between blanks
 
 
+def test_tasks_of_a_process_share_encoded_words():
+    encoder = tokenfiles.word_encoder(read_vocabulary(None))
+    encoder.encode(["the bus stops"])
+    again = tokenfiles.word_encoder(read_vocabulary(None))
+    assert {"the", " bus", " stops"} <= set(again.known)
+
+
+def test_added_token_of_letters():
+    spec = json.loads(read_vocabulary(None))
+    spec["added_tokens"].append({**spec["added_tokens"][0], "id": 50257, "content": "qzx"})
+    encoder = tokenfiles.WordEncoder(json.dumps(spec))
+    texts = ["a bus qzxs, nonqzx", "qzx", "go on"]
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert 50257 in want[0] and encoder.encode(texts)[0].tolist() == sum(want, [])
+
+
 def test_no_documents(spark):
     path = f"{run_dir(spark, 'test')}/ids"
     tokenfiles.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path)
